@@ -80,9 +80,24 @@ class Study:
 
     # ---- helpers -------------------------------------------------------
     def _keep(self, df: DataFrame) -> DataFrame:
-        if self.persist:
-            df = df.persist(StorageLevel.MEMORY_AND_DISK)
-            self._persisted.append(df)
+        """Materialises a shared stage once and cuts its lineage.
+
+        With a checkpoint directory (``spark.checkpoint.dir``, a shared folder
+        on a cluster) the stage is written there by ``checkpoint()``: later
+        plans start from the written stage, stay small, and survive the loss
+        of executors.  Without one the stage is persisted (memory and disk).
+        """
+        if not self.persist:
+            return df
+        sc = df.sparkSession.sparkContext
+        if sc.getCheckpointDir() is None:
+            conf_dir = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+            if conf_dir:
+                sc.setCheckpointDir(conf_dir)
+        if sc.getCheckpointDir() is not None:
+            return df.checkpoint(eager=True)
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._persisted.append(df)
         return df
 
     def release(self) -> None:
