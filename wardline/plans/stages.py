@@ -69,6 +69,58 @@ def impute_nutrition(df: DataFrame, name: str = "drug_name") -> DataFrame:
     })
 
 
+EPISODE_ORDER = (
+    ("start_datetime", False),
+    ("tfc_code", True),
+    ("tfc_name", True),
+    ("directorate", True),
+    ("consultant_code", True),
+    ("spect_nat_code", True),
+    ("spect_nat_name", True),
+)
+
+
+def episode_order():
+    """Earliest episode first; ties by lowest treatment function code, then name, NULLs last."""
+    return [F.col(c).asc_nulls_last() if nulls_last else F.col(c).asc() for c, nulls_last in EPISODE_ORDER]
+
+
+CLEAN_ADMISSION_COLS = (
+    "encounter_key", "project_id", "start_datetime", "end_datetime", "original_end_date", "is_censored",
+    "hosp_days_adms", "los_minutes", "patient_class", "patient_class_booked", "admission_type",
+    "admission_source", "principal_problem", "tfc_code", "tfc_name", "directorate", "number_of_stays",
+)
+
+
+def build_clean_admissions(admissions: DataFrame, episodes: DataFrame, max_end, short_stay_minutes: float = K.SHORT_STAY_MINUTES) -> DataFrame:
+    """Builds clean stays from raw admission rows and consultant episodes.
+
+    Open ends are censored at ``max_end`` (a column or literal: the latest end
+    time of the whole admissions table); the class follows hospital days;
+    the speciality is that of the first episode; short same-day repeats and
+    then ambiguous duplicates (same patient, dates and speciality; all
+    copies) are dropped.  Every rule is per patient apart from ``max_end``,
+    so any subset holding all rows of its patients gives the same stays.
+    """
+    a = admissions.withColumns({
+        "start_date": date_of("start_datetime"),
+        "original_end_date": date_of("end_datetime"),
+        "patient_class_booked": F.col("patient_class"),
+    })
+    a = add_count(a, ["project_id"], "number_of_stays")
+    a = censor_open_end(a, "end_datetime", max_end if not isinstance(max_end, (dt.datetime, str)) else ntz(max_end))
+    a = classify_stay(a, "start_datetime", "end_datetime")
+    a = a.withColumn("los_minutes", elapsed_minutes("start_datetime", "end_datetime"))
+    ep = episodes.select("project_id", "encounter_key", "start_datetime", "consultant_code", "spect_nat_code", "spect_nat_name", "tfc_code", "tfc_name", "directorate")
+    first = keep_first_of_key(ep, ["project_id", "encounter_key"], episode_order()).select(
+        F.col("project_id").alias("__p"), F.col("encounter_key").alias("__e"), "tfc_code", "tfc_name", "directorate"
+    )
+    a = a.join(first, (F.col("encounter_key") == F.col("__e")) & (F.col("project_id") == F.col("__p")), "left")
+    a = drop_short_repeats(a, ["project_id", "start_date"], "los_minutes", short_stay_minutes)
+    a = drop_ambiguous(a, ["project_id", "start_date", "original_end_date", "tfc_name"])
+    return a.withColumn("number_of_stays", F.col("number_of_stays").cast("bigint")).select(*CLEAN_ADMISSION_COLS)
+
+
 @dataclass
 class Study:
     """Lazily built stage tables of one study run."""
@@ -155,17 +207,6 @@ class Study:
         return o.where(not_in_or_null("drug_therapeutic_class_name", self.params.excluded_order_classes))
 
     # ---- admissions ----------------------------------------------------
-    def episodes_ordered(self):
-        return [
-            F.col("start_datetime").asc(),
-            F.col("tfc_code").asc_nulls_last(),
-            F.col("tfc_name").asc_nulls_last(),
-            F.col("directorate").asc_nulls_last(),
-            F.col("consultant_code").asc_nulls_last(),
-            F.col("spect_nat_code").asc_nulls_last(),
-            F.col("spect_nat_name").asc_nulls_last(),
-        ]
-
     @cached_property
     def first_episodes(self) -> DataFrame:
         """Speciality of each admission's first consultant episode.
@@ -177,7 +218,7 @@ class Study:
         ep = self.extracts.episodes.distinct()
         filled = fill_from_earlier(ep, "consultant_code", "start_datetime", ["spect_nat_code", "spect_nat_name"], "spect_nat_code")
         counted = add_count(filled, ["project_id", "encounter_key"], "n_episodes")
-        first = keep_first_of_key(counted, ["project_id", "encounter_key"], self.episodes_ordered())
+        first = keep_first_of_key(counted, ["project_id", "encounter_key"], episode_order())
         return first.select(
             "project_id", "encounter_key", "start_datetime", "consultant_code", "spect_nat_code", "spect_nat_name",
             "tfc_code", "tfc_name", "directorate", F.col("n_episodes").cast("bigint"),
@@ -185,36 +226,10 @@ class Study:
 
     @cached_property
     def clean_admissions(self) -> DataFrame:
-        """The clean stay table, one row per surviving admission.
-
-        Open ends are censored at the latest end time in the table; the class
-        follows hospital days; short same-day repeats and ambiguous duplicates
-        (same patient, dates and speciality; all copies) are dropped.
-        """
+        """The clean stay table, one row per surviving admission (see :func:`build_clean_admissions`)."""
         a = self.extracts.admissions
         max_end = a.select(F.max("end_datetime")).scalar()
-        a = a.withColumns({
-            "start_date": date_of("start_datetime"),
-            "original_end_date": date_of("end_datetime"),
-            "patient_class_booked": F.col("patient_class"),
-        })
-        a = add_count(a, ["project_id"], "number_of_stays")
-        a = censor_open_end(a, "end_datetime", max_end)
-        a = classify_stay(a, "start_datetime", "end_datetime")
-        a = a.withColumn("los_minutes", elapsed_minutes("start_datetime", "end_datetime"))
-        ep = self.extracts.episodes.select("project_id", "encounter_key", "start_datetime", "consultant_code", "spect_nat_code", "spect_nat_name", "tfc_code", "tfc_name", "directorate")
-        first = keep_first_of_key(ep, ["project_id", "encounter_key"], self.episodes_ordered()).select(
-            F.col("project_id").alias("__p"), F.col("encounter_key").alias("__e"), "tfc_code", "tfc_name", "directorate"
-        )
-        a = a.join(first, (F.col("encounter_key") == F.col("__e")) & (F.col("project_id") == F.col("__p")), "left")
-        a = drop_short_repeats(a, ["project_id", "start_date"], "los_minutes", self.params.short_stay_minutes)
-        a = drop_ambiguous(a, ["project_id", "start_date", "original_end_date", "tfc_name"])
-        return self._keep(a.select(
-            "encounter_key", "project_id", "start_datetime", "end_datetime", "original_end_date", "is_censored",
-            "hosp_days_adms", "los_minutes", "patient_class", "patient_class_booked", "admission_type",
-            "admission_source", "principal_problem", "tfc_code", "tfc_name", "directorate",
-            F.col("number_of_stays").cast("bigint"),
-        ))
+        return self._keep(build_clean_admissions(a, self.extracts.episodes, max_end, self.params.short_stay_minutes))
 
     STAY_DAY_COLS = (
         "encounter_key", "date", "project_id", "start_datetime", "end_datetime", "original_end_date",
