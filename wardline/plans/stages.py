@@ -440,3 +440,190 @@ def study_for(spark: SparkSession, folder: str, params: StudyParams | None = Non
         st = Study(read_extracts(spark, folder), params or StudyParams())
         _STUDIES[key] = st
     return st
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the stage tables, written independently from the
+# DataFrame code above, over the raw extracts registered as views under their
+# names.  The jobs' reference queries start from these CTEs.
+
+def _sql_list(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+_HOLIDAYS_SQL = ", ".join(f"DATE '{h}'" for h in K.HOLIDAYS)
+_ORDER_BLOCK_SQL = " OR ".join(f"contains(drug_name, '{p}')" for p in K.ORDER_BLOCKLIST)
+_ADMIN_BLOCK_SQL = " OR ".join(f"contains(drug_name, '{p}')" for p in K.ADMIN_BLOCKLIST)
+
+
+def working_day_sql(d: str) -> str:
+    return f"CAST(CASE WHEN dayofweek({d}) IN (0, 6) THEN 0 WHEN {d} IN ({_HOLIDAYS_SQL}) THEN 0 ELSE 1 END AS INTEGER)"
+
+
+def _impute_sql(prefix: str = "") -> str:
+    return f"""
+      CASE WHEN {prefix}drug_therapeutic_class_name IS NULL AND (contains({prefix}drug_name, 'PN') OR contains({prefix}drug_name, 'PARENTERAL'))
+           THEN 'Parenteral nutrition' ELSE {prefix}drug_therapeutic_class_name END AS drug_therapeutic_class_name,
+      CASE WHEN {prefix}drug_pharmaceutical_class_name IS NULL AND contains({prefix}drug_name, 'PN')
+           THEN 'Parenteral nutrition' ELSE {prefix}drug_pharmaceutical_class_name END AS drug_pharmaceutical_class_name,
+      CASE WHEN {prefix}drug_pharmaceutical_subclass_name IS NULL AND contains({prefix}drug_name, 'PN')
+           THEN 'Parenteral nutrition' ELSE {prefix}drug_pharmaceutical_subclass_name END AS drug_pharmaceutical_subclass_name"""
+
+
+STAGE_CTES_SQL = f"""
+adm_max AS (SELECT max(end_datetime) AS max_end FROM patient_hospital_admissions),
+ep_first AS (
+  SELECT project_id, encounter_key, tfc_code, tfc_name, directorate FROM (
+    SELECT *, row_number() OVER (PARTITION BY project_id, encounter_key ORDER BY start_datetime, tfc_code NULLS LAST,
+      tfc_name NULLS LAST, directorate NULLS LAST, consultant_code NULLS LAST, spect_nat_code NULLS LAST, spect_nat_name NULLS LAST) AS rn
+    FROM patient_episodes) WHERE rn = 1),
+adm_base AS (
+  SELECT a.encounter_key, a.project_id, a.start_datetime,
+    coalesce(a.end_datetime, m.max_end) AS end_datetime,
+    CAST(a.end_datetime AS DATE) AS original_end_date,
+    a.end_datetime IS NULL AS is_censored,
+    CAST(datediff('day', CAST(a.start_datetime AS DATE), CAST(coalesce(a.end_datetime, m.max_end) AS DATE)) + 1 AS INTEGER) AS hosp_days_adms,
+    (epoch_us(coalesce(a.end_datetime, m.max_end)) - epoch_us(a.start_datetime)) / 60000000.0 AS los_minutes,
+    a.patient_class AS patient_class_booked, a.admission_type, a.admission_source, a.principal_problem,
+    e.tfc_code, e.tfc_name, e.directorate,
+    count(*) OVER (PARTITION BY a.project_id) AS number_of_stays,
+    CAST(a.start_datetime AS DATE) AS start_date
+  FROM patient_hospital_admissions a CROSS JOIN adm_max m
+  LEFT JOIN ep_first e ON e.encounter_key = a.encounter_key AND e.project_id = a.project_id),
+adm_short AS (
+  SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY project_id, start_date) AS n_same_day FROM adm_base)
+  WHERE NOT (n_same_day > 1 AND los_minutes < 60)),
+clean_admissions AS (
+  SELECT encounter_key, project_id, start_datetime, end_datetime, original_end_date, is_censored, hosp_days_adms, los_minutes,
+    CASE WHEN hosp_days_adms = 1 THEN 'Day Case' WHEN hosp_days_adms > 1 THEN 'Inpatient' END AS patient_class,
+    patient_class_booked, admission_type, admission_source, principal_problem, tfc_code, tfc_name, directorate, number_of_stays
+  FROM (SELECT *, count(*) OVER (PARTITION BY project_id, start_date, original_end_date, tfc_name) AS n_dup FROM adm_short)
+  WHERE n_dup = 1),
+max_start AS (SELECT max(CAST(start_datetime AS DATE)) AS ms FROM clean_admissions),
+stay_days AS (
+  SELECT encounter_key, CAST(d AS DATE) AS date, project_id, start_datetime, end_datetime, original_end_date, hosp_days_adms,
+    patient_class, tfc_code, tfc_name, directorate, admission_type, admission_source, principal_problem
+  FROM (SELECT c.*, unnest(generate_series(CAST(CAST(c.start_datetime AS DATE) AS TIMESTAMP),
+                                           CAST(coalesce(c.original_end_date, ms) AS TIMESTAMP), INTERVAL 1 DAY)) AS d
+        FROM clean_admissions c CROSS JOIN max_start
+        WHERE coalesce(c.original_end_date, ms) >= CAST(c.start_datetime AS DATE))),
+spec_kept AS (
+  SELECT tfc_name FROM (SELECT tfc_name, rank() OVER (ORDER BY count(DISTINCT encounter_key) DESC) AS r FROM stay_days GROUP BY tfc_name)
+  WHERE r <= {K.TOP_SPECIALITIES}),
+lumped_stay_days AS (
+  SELECT sd.* REPLACE (CASE WHEN EXISTS (SELECT 1 FROM spec_kept k WHERE k.tfc_name IS NOT DISTINCT FROM sd.tfc_name)
+                            THEN sd.tfc_name ELSE 'Other/missing' END AS tfc_name) FROM stay_days sd),
+lumped_stays AS (
+  SELECT s.* REPLACE (CASE WHEN EXISTS (SELECT 1 FROM spec_kept k WHERE k.tfc_name IS NOT DISTINCT FROM s.tfc_name)
+                           THEN s.tfc_name ELSE 'Other/missing' END AS tfc_name) FROM clean_admissions s),
+orders_cal AS (
+  SELECT *, dayname(start_date) AS start_dow, CAST(weekofyear(start_date) AS INTEGER) AS start_week,
+    CAST(year(start_date) AS INTEGER) AS start_year, CAST(date_trunc('month', start_date) AS DATE) AS start_year_month,
+    {working_day_sql('start_date')} AS working_day
+  FROM (SELECT *, CAST(start_datetime AS DATE) AS start_date FROM patient_medication_orders)),
+clean_orders AS (
+  SELECT DISTINCT order_id, project_id, start_datetime, end_datetime, start_date, start_dow, start_week, start_year, start_year_month,
+    working_day, first_day_of_week, drug_code, drug_name, medication_order_mode_name, drug_therapeutic_class_name,
+    drug_pharmaceutical_class_name, drug_pharmaceutical_subclass_name, admins_this_period
+  FROM (SELECT *, min(start_date) OVER (PARTITION BY start_year, start_week) AS first_day_of_week FROM orders_cal)
+  WHERE drug_name IS NOT NULL AND NOT ({_ORDER_BLOCK_SQL})),
+linkable_orders AS (
+  SELECT * FROM (
+    SELECT order_id, project_id, start_datetime, start_date, drug_code, drug_name, admins_this_period, {_impute_sql()}
+    FROM clean_orders WHERE medication_order_mode_name = 'Inpatient')
+  WHERE drug_therapeutic_class_name IS NULL OR drug_therapeutic_class_name NOT IN ({_sql_list(K.EXCLUDED_ORDER_CLASSES)})),
+clean_theatre AS (
+  SELECT case_id, project_id, start_datetime, end_datetime, start_date, dayname(start_date) AS start_dow,
+    CAST(date_trunc('month', start_date) AS DATE) AS start_year_month, CAST(date_trunc('week', start_date) AS DATE) AS first_day_of_week,
+    {working_day_sql('start_date')} AS working_day, procedure_length, procedure_cancelled, procedure_not_performed, number_of_procedures
+  FROM (SELECT *, CAST(start_datetime AS DATE) AS start_date,
+               (epoch_us(end_datetime) - epoch_us(start_datetime)) / 60000000.0 AS procedure_length
+        FROM (SELECT DISTINCT * FROM patient_theatre_list))
+  WHERE procedure_length <> 0),
+class_lookup AS (
+  SELECT DISTINCT drug_code, drug_therapeutic_class_name, drug_pharmaceutical_class_name, drug_pharmaceutical_subclass_name FROM clean_orders),
+admins_once AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY admin_id ORDER BY recorded_datetime) AS rn FROM patient_medication_admins) WHERE rn = 1),
+clean_admins AS (
+  SELECT a.admin_id, a.project_id, a.start_datetime, a.end_datetime, a.recorded_datetime, a.drug_code, a.drug_name,
+    l.drug_therapeutic_class_name, l.drug_pharmaceutical_class_name, l.drug_pharmaceutical_subclass_name,
+    CAST(a.start_datetime AS DATE) AS start_date, CAST(date_trunc('month', CAST(a.start_datetime AS DATE)) AS DATE) AS start_year_month,
+    CAST(date_trunc('week', CAST(a.start_datetime AS DATE)) AS DATE) AS first_day_of_week
+  FROM admins_once a LEFT JOIN class_lookup l ON l.drug_code = a.drug_code),
+linkable_doses AS (
+  SELECT admin_id, project_id, start_datetime, start_date, drug_code, drug_name, {_impute_sql()}
+  FROM clean_admins WHERE drug_name IS NOT NULL AND NOT ({_ADMIN_BLOCK_SQL})),
+days_age AS (
+  SELECT d.encounter_key, d.date, d.project_id, d.patient_class, d.tfc_name, d.hosp_days_adms, d.start_datetime, d.end_datetime, g.sex,
+    CASE WHEN datediff('day', g.date_of_birth, CAST(d.start_datetime AS DATE)) < 0 THEN 0.0
+         ELSE datediff('day', g.date_of_birth, CAST(d.start_datetime AS DATE)) / 365.25 END AS age_years
+  FROM lumped_stay_days d LEFT JOIN patient_demographics g ON g.project_id = d.project_id),
+stay_day_orders AS (
+  SELECT d.encounter_key, d.date, o.order_id, d.project_id, d.patient_class, d.tfc_name, d.start_datetime AS stay_start_datetime,
+    d.end_datetime AS stay_end_datetime, d.hosp_days_adms, o.start_datetime AS order_start_datetime, o.drug_code, o.drug_name,
+    o.drug_therapeutic_class_name, o.admins_this_period, count(o.order_id) OVER (PARTITION BY d.encounter_key) = 0 AS adm_no_drugs,
+    d.sex, d.age_years
+  FROM days_age d LEFT JOIN linkable_orders o ON o.project_id = d.project_id AND o.start_date = d.date
+  WHERE d.age_years IS NOT NULL AND d.age_years <= {K.MAX_AGE_YEARS}),
+theatre_on_stay_days AS (
+  SELECT d.encounter_key, d.date, t.case_id, d.project_id, d.patient_class, d.tfc_name, t.procedure_length, t.number_of_procedures
+  FROM lumped_stay_days d JOIN clean_theatre t ON t.project_id = d.project_id AND t.start_date = d.date
+  WHERE t.procedure_cancelled = 0 AND t.procedure_not_performed = 0),
+procedures_per_stay AS (
+  SELECT encounter_key, count(*) AS theatre_booked,
+    CAST(CASE WHEN count(*) FILTER (WHERE number_of_procedures IS NULL) > 0 THEN 0 ELSE sum(number_of_procedures) END AS BIGINT) AS theatre_performed
+  FROM theatre_on_stay_days GROUP BY encounter_key),
+linked_admins AS (
+  SELECT d.encounter_key, d.date, o.admin_id, d.project_id, d.patient_class, d.tfc_name, d.hosp_days_adms,
+    d.start_datetime AS stay_start_datetime, d.end_datetime AS stay_end_datetime, o.start_datetime AS dose_start_datetime, o.drug_code,
+    o.drug_therapeutic_class_name, o.drug_pharmaceutical_class_name, o.drug_pharmaceutical_subclass_name,
+    count(o.admin_id) OVER (PARTITION BY d.encounter_key) = 0 AS adm_no_drugs, d.age_years
+  FROM days_age d LEFT JOIN linkable_doses o ON o.project_id = d.project_id AND o.start_date = d.date
+  WHERE o.admin_id IS NULL OR o.start_datetime BETWEEN d.start_datetime AND d.end_datetime),
+per_stay AS (
+  SELECT encounter_key, count(order_id) AS total_drugs_ordered, CAST(coalesce(sum(admins_this_period), 0) AS BIGINT) AS total_drugs_admin,
+    any_value(sex) AS sex, any_value(age_years) AS age_years
+  FROM stay_day_orders GROUP BY encounter_key),
+summary_base AS (
+  SELECT s.encounter_key, s.project_id, s.patient_class, s.tfc_name, s.start_datetime, s.end_datetime, s.original_end_date,
+    s.hosp_days_adms, p.sex, p.age_years, s.principal_problem, s.admission_type AS admission_type_orig,
+    s.admission_source AS admission_source_orig, p.total_drugs_ordered, p.total_drugs_admin,
+    CAST(coalesce(pr.theatre_performed, 0) AS BIGINT) AS theatre_performed_per_adms,
+    (epoch_us(s.end_datetime) - epoch_us(s.start_datetime)) / 86400000000.0 AS los_days,
+    (epoch_us(s.end_datetime) - epoch_us(s.start_datetime)) / 60000000.0 AS los_minutes,
+    s.start_datetime >= TIMESTAMP '{K.CUTOFF} 00:00:00' AS covid
+  FROM per_stay p JOIN lumped_stays s ON s.encounter_key = p.encounter_key
+  LEFT JOIN procedures_per_stay pr ON pr.encounter_key = p.encounter_key),
+stay_summary AS (
+  SELECT encounter_key, project_id, patient_class, tfc_name, start_datetime, end_datetime, original_end_date, hosp_days_adms, sex,
+    age_years, principal_problem,
+    CASE WHEN admission_type_orig IS NULL THEN NULL
+         WHEN count(*) OVER (PARTITION BY admission_type_orig) < {K.MIN_LEVEL_ROWS} THEN 'Other/missing' ELSE admission_type_orig END AS admission_type,
+    CASE WHEN admission_source_orig IS NULL THEN NULL
+         WHEN count(*) OVER (PARTITION BY admission_source_orig) < {K.MIN_LEVEL_ROWS} THEN 'Other/missing' ELSE admission_source_orig END AS admission_source,
+    admission_type_orig, admission_source_orig, total_drugs_ordered, total_drugs_admin, theatre_performed_per_adms,
+    theatre_performed_per_adms > 0 AS theatre_procedure_ever, los_days, los_minutes,
+    CASE WHEN los_days = 0 THEN NULL ELSE total_drugs_ordered / los_days END AS drugs_per_los, covid
+  FROM summary_base),
+study_stays AS (
+  SELECT * FROM stay_summary WHERE patient_class IN ('Inpatient', 'Day Case')
+    AND start_datetime BETWEEN TIMESTAMP '{K.COHORT_START}' AND TIMESTAMP '{K.COHORT_END}'),
+pd_days AS (SELECT date, patient_class, count(*) AS patient_days FROM stay_days GROUP BY ALL)
+"""
+
+
+def with_stages(body: str) -> str:
+    """A reference query: the stage CTEs followed by ``body``."""
+    return "WITH " + STAGE_CTES_SQL.strip() + "\n" + body
+
+
+CLEAN_ADMISSIONS_SQL = with_stages("SELECT * FROM clean_admissions")
+STAY_DAYS_SQL = with_stages("SELECT * FROM stay_days")
+CLEAN_ORDERS_SQL = with_stages("SELECT * FROM clean_orders")
+CLEAN_THEATRE_SQL = with_stages("SELECT * FROM clean_theatre")
+CLEAN_ADMINS_SQL = with_stages("SELECT * FROM clean_admins")
+STAY_DAY_ORDERS_SQL = with_stages("SELECT * FROM stay_day_orders")
+STAY_SUMMARY_SQL = with_stages("SELECT * FROM stay_summary")
+LINKED_ADMINS_SQL = with_stages("SELECT * FROM linked_admins")
+THEATRE_ON_STAY_DAYS_SQL = with_stages("SELECT * FROM theatre_on_stay_days")
+PROCEDURES_PER_STAY_SQL = with_stages("SELECT * FROM procedures_per_stay")
