@@ -96,11 +96,16 @@ def fill_from_earlier(
     cand = F.struct(F.col(ts).alias("t"), *[F.col(c).alias(c) for c in cols])
     # latest coded row per (group, instant), then per (group, day)
     per_day = src.groupBy(F.col(group).alias("__g"), day.alias("__d")).agg(F.max(cand).alias("__last"))
-    w = Window.partitionBy("__g").orderBy("__d").rowsBetween(Window.unboundedPreceding, -1)
-    prev_days = per_day.select("__g", "__d", F.max("__last").over(w).alias("__prev"))
     same_day = src.select(F.col(group).alias("__g2"), day.alias("__d2"), cand.alias("__c"))
 
     need = df.where(F.col(test).isNull() & F.col(group).isNotNull()).select(F.col(group).alias("__g"), day.alias("__d"), F.col(ts).alias("__t")).distinct()
+    # one row per (group, day) that has coded rows or rows to fill; the latest
+    # coded row of any earlier day is a running maximum over those day rows
+    days = per_day.unionByName(
+        need.select("__g", "__d", F.lit(None).cast(per_day.schema["__last"].dataType).alias("__last"))
+    ).groupBy("__g", "__d").agg(F.max("__last").alias("__last"))
+    w = Window.partitionBy("__g").orderBy("__d").rowsBetween(Window.unboundedPreceding, -1)
+    prev_days = days.select("__g", "__d", F.max("__last").over(w).alias("__prev"))
     same = (
         need.join(same_day, (need["__g"] == same_day["__g2"]) & (need["__d"] == same_day["__d2"]) & (same_day["__c.t"] < need["__t"]))
         .groupBy("__g", "__d", "__t")
@@ -111,7 +116,7 @@ def fill_from_earlier(
         .join(prev_days, ["__g", "__d"], "left")
         .select("__g", "__t", F.coalesce("__same", "__prev").alias("__fill"))
     )
-    # __prev may be NULL for the first coded day; same-day candidates are later than any earlier day
+    # a same-day candidate is later than any earlier day's, so it wins when present
     out = df.join(best, (F.col(group) == F.col("__g")) & (F.col(ts) == F.col("__t")) & F.col(test).isNull(), "left")
     found = F.col(test).isNull() & F.col("__fill").isNotNull()
     fills = {c: F.when(found, F.col(f"__fill.{c}")).otherwise(F.col(c)) for c in cols}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline import constants as K
-from wardline.plans.stages import study_for
+from wardline.plans.stages import study_for, with_stages
 
 
 def theatre_working_day_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,3 +51,35 @@ def top_drugs_by_period(spark: SparkSession, folder: str, k: int = 20) -> DataFr
     names = st.clean_orders.groupBy(F.col("drug_code").alias("__c")).agg(F.min("drug_name").alias("drug_name"))
     j = top.join(names, F.col("drug_code") == F.col("__c"), "left")
     return j.select("patient_class", "period", "drug_code", "drug_name", F.col("doses").cast("bigint"), F.col("drug_rank").cast("int"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the activity jobs.
+
+THEATRE_WORKING_DAY_SUMMARY_SQL = with_stages("""
+SELECT first_day_of_week, working_day, count(*) AS booked, count(*) FILTER (WHERE procedure_cancelled = 1) AS cancelled,
+  count(*) FILTER (WHERE procedure_not_performed = 1) AS not_performed,
+  count(*) FILTER (WHERE procedure_cancelled = 0 AND procedure_not_performed = 0) AS completed,
+  coalesce(sum(procedure_length) FILTER (WHERE procedure_cancelled = 0 AND procedure_not_performed = 0), 0.0) AS completed_minutes,
+  CAST(coalesce(sum(number_of_procedures) FILTER (WHERE procedure_cancelled = 0 AND procedure_not_performed = 0), 0) AS BIGINT) AS procedures
+FROM clean_theatre GROUP BY ALL
+""")
+
+ORDER_WORKING_DAY_WEEKLY_SQL = with_stages("""
+SELECT first_day_of_week, working_day, count(*) AS orders, CAST(coalesce(sum(admins_this_period), 0) AS BIGINT) AS doses,
+  count(DISTINCT project_id) AS patients
+FROM clean_orders WHERE medication_order_mode_name = 'Inpatient' GROUP BY ALL
+""")
+
+TOP_DRUGS_BY_PERIOD_SQL = with_stages(
+    """
+SELECT t.patient_class, t.period, t.drug_code, nm.drug_name, t.doses, CAST(t.drug_rank AS INTEGER) AS drug_rank
+FROM (SELECT *, rank() OVER (PARTITION BY patient_class, period ORDER BY doses DESC) AS drug_rank FROM g) t
+LEFT JOIN (SELECT drug_code, min(drug_name) AS drug_name FROM clean_orders GROUP BY drug_code) nm ON nm.drug_code = t.drug_code
+WHERE t.drug_rank <= 20
+""",
+    ctes=f"""
+g AS (SELECT patient_class, CASE WHEN date < DATE '{K.CUTOFF}' THEN 'before' ELSE 'during' END AS period, drug_code, count(*) AS doses
+      FROM linked_admins WHERE admin_id IS NOT NULL AND drug_code IS NOT NULL GROUP BY ALL)
+""",
+)

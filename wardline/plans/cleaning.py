@@ -11,7 +11,7 @@ from wardline import constants as K
 from wardline.functions.dates import date_of, elapsed_minutes, iso_week, iso_year, month_start, week_start, weekday_name, working_day
 from wardline.functions.text import contains_any
 from wardline.operators.profile import column_profile
-from wardline.plans.stages import CLASS_COLS, study_for
+from wardline.plans.stages import _ORDER_BLOCK_SQL, CLASS_COLS, study_for, with_stages, working_day_sql
 from wardline.sources.extracts import EXTRACT_SCHEMAS
 
 
@@ -178,3 +178,85 @@ def ingest_raw_extracts(spark: SparkSession, folder: str) -> DataFrame:
             F.aggregate(nulls, F.lit(0).cast("bigint"), lambda acc, x: acc + x).alias("null_cells"),
         ))
     return reduce(DataFrame.unionByName, parts)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the cleaning and quality jobs.
+
+FIRST_EPISODE_SQL = """
+WITH ep AS (SELECT DISTINCT * FROM patient_episodes),
+filled AS (
+  SELECT e.project_id, e.encounter_key, e.start_datetime, e.consultant_code,
+    CASE WHEN e.spect_nat_code IS NULL AND f.best IS NOT NULL THEN f.best.c ELSE e.spect_nat_code END AS spect_nat_code,
+    CASE WHEN e.spect_nat_code IS NULL AND f.best IS NOT NULL THEN f.best.n ELSE e.spect_nat_name END AS spect_nat_name,
+    e.tfc_code, e.tfc_name, e.directorate
+  FROM ep e LEFT JOIN LATERAL (
+    SELECT max({'t': x.start_datetime, 'c': x.spect_nat_code, 'n': x.spect_nat_name}) AS best FROM ep x
+    WHERE x.consultant_code = e.consultant_code AND x.spect_nat_code IS NOT NULL AND x.start_datetime < e.start_datetime) f ON TRUE)
+SELECT project_id, encounter_key, start_datetime, consultant_code, spect_nat_code, spect_nat_name, tfc_code, tfc_name, directorate, n_episodes
+FROM (SELECT *, count(*) OVER (PARTITION BY project_id, encounter_key) AS n_episodes,
+        row_number() OVER (PARTITION BY project_id, encounter_key ORDER BY start_datetime, tfc_code NULLS LAST, tfc_name NULLS LAST,
+          directorate NULLS LAST, consultant_code NULLS LAST, spect_nat_code NULLS LAST, spect_nat_name NULLS LAST) AS rn
+      FROM filled)
+WHERE rn = 1
+"""
+
+PRE_GOLIVE_SQL = f"""
+SELECT *, CAST(start_datetime AS DATE) AS start_date FROM patient_hospital_admissions
+WHERE CAST(start_datetime AS DATE) < DATE '{K.GO_LIVE}'
+"""
+
+DRUG_CLASS_CONFLICTS_SQL = with_stages("""
+SELECT t.drug_code, t.n_triples, o.n_orders FROM
+  (SELECT drug_code, count(*) AS n_triples FROM (SELECT DISTINCT drug_code, drug_therapeutic_class_name, drug_pharmaceutical_class_name,
+     drug_pharmaceutical_subclass_name FROM clean_orders) GROUP BY drug_code HAVING count(*) > 1) t
+  JOIN (SELECT drug_code, count(*) AS n_orders FROM clean_orders GROUP BY drug_code) o USING (drug_code)
+""")
+
+STUDY_CALENDAR_SQL = f"""
+SELECT date, dayname(date) AS dow, CAST(weekofyear(date) AS INTEGER) AS iso_week, CAST(isoyear(date) AS INTEGER) AS iso_year,
+  CAST(year(date) AS INTEGER) AS year, CAST(date_trunc('month', date) AS DATE) AS year_month,
+  CAST(date_trunc('week', date) AS DATE) AS week, {working_day_sql('date')} AS working_day, date >= DATE '{K.CUTOFF}' AS covid
+FROM (SELECT CAST(unnest(generate_series(CAST(min(CAST(start_datetime AS DATE)) AS TIMESTAMP), CAST(max(CAST(start_datetime AS DATE)) AS TIMESTAMP),
+        INTERVAL 1 DAY)) AS DATE) AS date FROM patient_hospital_admissions)
+"""
+
+
+def _profile_sql() -> str:
+    parts = []
+    for name, schema in EXTRACT_SCHEMAS.items():
+        for c in schema.fieldNames():
+            parts.append(
+                f"SELECT '{name}' AS table_name, '{c}' AS column_name, count(*) AS n_rows, count(*) - count({c}) AS n_null, "
+                f"count(DISTINCT {c}) + CASE WHEN count(*) > count({c}) THEN 1 ELSE 0 END AS n_distinct FROM {name}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_PROFILE_SQL = _profile_sql()
+
+QUALITY_REPORT_SQL = f"""
+WITH codes AS (SELECT DISTINCT drug_code FROM patient_medication_orders),
+keys AS (SELECT DISTINCT encounter_key FROM patient_hospital_admissions)
+SELECT 'patient_hospital_admissions' AS table_name, 'exact_repeat' AS check_name,
+  (SELECT count(*) FROM patient_hospital_admissions) - (SELECT count(*) FROM (SELECT DISTINCT * FROM patient_hospital_admissions)) AS n_rows
+UNION ALL SELECT 'patient_hospital_admissions', 'open_end', count(*) FILTER (WHERE end_datetime IS NULL) FROM patient_hospital_admissions
+UNION ALL SELECT 'patient_hospital_admissions', 'end_before_start', count(*) FILTER (WHERE end_datetime < start_datetime) FROM patient_hospital_admissions
+UNION ALL SELECT 'patient_hospital_admissions', 'null_patient', count(*) FILTER (WHERE project_id IS NULL) FROM patient_hospital_admissions
+UNION ALL SELECT 'patient_hospital_admissions', 'before_go_live', count(*) FILTER (WHERE CAST(start_datetime AS DATE) < DATE '{K.GO_LIVE}') FROM patient_hospital_admissions
+UNION ALL SELECT 'patient_episodes', 'exact_repeat', (SELECT count(*) FROM patient_episodes) - (SELECT count(*) FROM (SELECT DISTINCT * FROM patient_episodes))
+UNION ALL SELECT 'patient_episodes', 'orphan', count(*) FILTER (WHERE encounter_key NOT IN (SELECT encounter_key FROM keys)) FROM patient_episodes
+UNION ALL SELECT 'patient_episodes', 'null_speciality', count(*) FILTER (WHERE tfc_name IS NULL) FROM patient_episodes
+UNION ALL SELECT 'patient_medication_orders', 'exact_repeat', (SELECT count(*) FROM patient_medication_orders) - (SELECT count(*) FROM (SELECT DISTINCT * FROM patient_medication_orders))
+UNION ALL SELECT 'patient_medication_orders', 'non_drug', count(*) FILTER (WHERE drug_name IS NULL OR {_ORDER_BLOCK_SQL}) FROM patient_medication_orders
+UNION ALL SELECT 'patient_medication_orders', 'null_class', count(*) FILTER (WHERE drug_therapeutic_class_name IS NULL) FROM patient_medication_orders
+UNION ALL SELECT 'patient_medication_admins', 'repeat_documentation', count(*) - count(DISTINCT admin_id) FROM patient_medication_admins
+UNION ALL SELECT 'patient_medication_admins', 'null_time', count(*) FILTER (WHERE start_datetime IS NULL) FROM patient_medication_admins
+UNION ALL SELECT 'patient_medication_admins', 'unknown_code', count(*) FILTER (WHERE drug_code IS NULL OR drug_code NOT IN (SELECT drug_code FROM codes)) FROM patient_medication_admins
+UNION ALL SELECT 'patient_theatre_list', 'exact_repeat', (SELECT count(*) FROM patient_theatre_list) - (SELECT count(*) FROM (SELECT DISTINCT * FROM patient_theatre_list))
+UNION ALL SELECT 'patient_theatre_list', 'zero_length', count(*) FILTER (WHERE end_datetime = start_datetime) FROM patient_theatre_list
+UNION ALL SELECT 'patient_theatre_list', 'negative_length', count(*) FILTER (WHERE end_datetime < start_datetime) FROM patient_theatre_list
+UNION ALL SELECT 'patient_theatre_list', 'null_procedures', count(*) FILTER (WHERE number_of_procedures IS NULL) FROM patient_theatre_list
+UNION ALL SELECT 'patient_demographics', 'null_birth', count(*) FILTER (WHERE date_of_birth IS NULL) FROM patient_demographics
+UNION ALL SELECT 'patient_demographics', 'null_sex', count(*) FILTER (WHERE sex IS NULL) FROM patient_demographics
+"""

@@ -10,7 +10,7 @@ from wardline.functions.dates import date_of, week_start
 from wardline.functions.numeric import ratio
 from wardline.operators.categories import lump_min
 from wardline.operators.reshape import with_all_levels
-from wardline.plans.stages import Study, study_for
+from wardline.plans.stages import Study, study_for, with_stages
 
 
 def _covid_week(st: Study, col: str = "week"):
@@ -159,3 +159,103 @@ def booked_class_agreement(spark: SparkSession, folder: str) -> DataFrame:
     g = s.groupBy("patient_class_booked", "patient_class").agg(F.count(F.lit(1)).alias("n"))
     tot = F.sum("n").over(Window.partitionBy("patient_class_booked"))
     return g.select("patient_class_booked", "patient_class", F.col("n").cast("bigint"), ratio(F.col("n"), tot, 100.0).alias("pct"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the cohort jobs.
+
+_WEEK = "CAST(date_trunc('week', {}) AS DATE)"
+_COVID = f"DATE '{K.CUTOFF}'"
+_COHORT_DAYS = """
+csd AS (SELECT DISTINCT encounter_key, date, patient_class, tfc_name, stay_end_datetime FROM stay_day_orders
+        WHERE encounter_key IN (SELECT encounter_key FROM study_stays)),
+bdn AS (SELECT CAST(date_trunc('week', date) AS DATE) AS week, count(*) AS weekly_bed_days,
+          count(*) FILTER (WHERE date <> CAST(stay_end_datetime AS DATE)) AS weekly_bed_nights FROM csd GROUP BY 1)
+"""
+
+COHORT_TOTALS_SQL = with_stages(
+    """
+SELECT 'All' AS stratum, count(*) AS n_stays, count(DISTINCT project_id) AS n_patients,
+  count(*) FILTER (WHERE total_drugs_admin = 0) AS n_stays_no_admin, CAST(sum(total_drugs_admin) AS BIGINT) AS total_drugs_admin,
+  CAST(sum(theatre_performed_per_adms) AS BIGINT) AS total_theatre, max(CAST(start_datetime AS DATE)) AS study_end,
+  count(DISTINCT wk) FILTER (WHERE NOT covid) AS weeks_before, count(DISTINCT wk) FILTER (WHERE covid) AS weeks_during
+FROM s
+UNION ALL
+SELECT patient_class, count(*), count(DISTINCT project_id), count(*) FILTER (WHERE total_drugs_admin = 0),
+  CAST(sum(total_drugs_admin) AS BIGINT), CAST(sum(theatre_performed_per_adms) AS BIGINT), max(CAST(start_datetime AS DATE)),
+  count(DISTINCT wk) FILTER (WHERE NOT covid), count(DISTINCT wk) FILTER (WHERE covid)
+FROM s GROUP BY patient_class
+""",
+    ctes="s AS (SELECT *, CAST(date_trunc('week', CAST(start_datetime AS DATE)) AS DATE) AS wk FROM study_stays)",
+)
+
+WEEKLY_BED_DAYS_NIGHTS_SQL = with_stages(
+    f"SELECT week, week >= {_COVID} AS covid, weekly_bed_days, weekly_bed_nights FROM bdn", ctes=_COHORT_DAYS
+)
+
+WEEKLY_INPATIENT_ACTIVITY_SQL = with_stages(
+    f"""
+SELECT a.week, a.week >= {_COVID} AS covid, a.weekly_admissions, d.weekly_discharges, b.weekly_bed_nights, b.weekly_bed_days,
+  g.weekly_drugs_given, a.weekly_theatre,
+  CAST(g.weekly_drugs_given AS DOUBLE) * 1000.0 / b.weekly_bed_days AS drugs_per_bed_days,
+  CAST(a.weekly_theatre AS DOUBLE) * 1000.0 / b.weekly_bed_days AS theatre_encounters_per_bed_days
+FROM adm a LEFT JOIN dis d ON d.week = a.week LEFT JOIN bdn b ON b.week = a.week LEFT JOIN given g ON g.week = a.week
+""",
+    ctes=_COHORT_DAYS + f""",
+ip AS (SELECT * FROM study_stays WHERE patient_class = 'Inpatient'),
+adm AS (SELECT {_WEEK.format("CAST(start_datetime AS DATE)")} AS week, count(*) AS weekly_admissions,
+          CAST(sum(theatre_performed_per_adms) AS BIGINT) AS weekly_theatre FROM ip GROUP BY 1),
+dis AS (SELECT {_WEEK.format("CAST(end_datetime AS DATE)")} AS week, count(*) AS weekly_discharges FROM ip
+        WHERE end_datetime <= TIMESTAMP '{K.COHORT_END}' GROUP BY 1),
+given AS (SELECT {_WEEK.format("CAST(dose_start_datetime AS DATE)")} AS week, count(*) AS weekly_drugs_given FROM linked_admins
+          WHERE admin_id IS NOT NULL AND patient_class = 'Inpatient' GROUP BY 1)
+""",
+)
+
+WEEKLY_DAY_CASE_ACTIVITY_SQL = with_stages(
+    f"""
+SELECT week, week >= {_COVID} AS covid, weekly_admissions, weekly_drugs_given, weekly_theatre,
+  CAST(weekly_drugs_given AS DOUBLE) * 1000.0 / weekly_admissions AS drugs_per_bed_days,
+  CAST(weekly_theatre AS DOUBLE) * 1000.0 / weekly_admissions AS theatre_encounters_per_bed_days
+FROM (SELECT {_WEEK.format("CAST(start_datetime AS DATE)")} AS week, count(*) AS weekly_admissions,
+        CAST(sum(total_drugs_admin) AS BIGINT) AS weekly_drugs_given, CAST(sum(theatre_performed_per_adms) AS BIGINT) AS weekly_theatre
+      FROM study_stays WHERE patient_class = 'Day Case' GROUP BY 1)
+"""
+)
+
+STAY_ACTIVITY_MEASURES_SQL = with_stages("""
+SELECT encounter_key, patient_class, covid, CASE WHEN sex IS NULL THEN NULL ELSE sex = 'M' END AS male,
+  CASE WHEN hosp_days_adms = 0 THEN NULL ELSE CAST(total_drugs_ordered AS DOUBLE) / hosp_days_adms END AS drug_orders_per_hosp_days,
+  CASE WHEN hosp_days_adms = 0 THEN NULL ELSE CAST(total_drugs_admin AS DOUBLE) / hosp_days_adms END AS drug_admins_per_hosp_days,
+  total_drugs_admin > 0 AS at_least_one_drug_admin,
+  CASE WHEN hosp_days_adms = 0 OR total_drugs_ordered = 0 THEN NULL ELSE CAST(total_drugs_ordered AS DOUBLE) / hosp_days_adms END
+    AS drug_orders_per_hosp_days_if_any
+FROM study_stays
+""")
+
+WEEKLY_SPECIALITY_BED_DAYS_SQL = with_stages(
+    f"""
+SELECT k.week, k.patient_class, l.tfc_name, k.week >= {_COVID} AS covid, coalesce(c.n, 0) AS bed_days
+FROM (SELECT DISTINCT week, patient_class FROM rl) k CROSS JOIN (SELECT DISTINCT tfc_name FROM rl) l
+LEFT JOIN (SELECT week, patient_class, tfc_name, count(*) AS n FROM rl GROUP BY ALL) c
+  ON c.week = k.week AND c.patient_class IS NOT DISTINCT FROM k.patient_class AND c.tfc_name = l.tfc_name
+""",
+    ctes=_COHORT_DAYS + f""",
+rl AS (SELECT CAST(date_trunc('week', date) AS DATE) AS week, patient_class,
+         CASE WHEN tfc_name IS NULL THEN 'Other/missing'
+              WHEN count(*) OVER (PARTITION BY tfc_name) < {K.MIN_LEVEL_ROWS} THEN 'Other/missing' ELSE tfc_name END AS tfc_name
+       FROM csd)
+""",
+)
+
+PATIENT_STAY_PROFILE_SQL = with_stages("""
+SELECT project_id, count(*) AS n_stays, max(number_of_stays) AS n_raw, min(start_datetime) AS first_admission,
+  max(start_datetime) AS last_admission, CAST(sum(hosp_days_adms) AS BIGINT) AS hospital_days,
+  count(*) FILTER (WHERE patient_class = 'Day Case') AS day_cases, count(*) FILTER (WHERE patient_class = 'Inpatient') AS inpatient_stays
+FROM clean_admissions WHERE project_id IS NOT NULL GROUP BY project_id
+""")
+
+BOOKED_CLASS_AGREEMENT_SQL = with_stages("""
+SELECT patient_class_booked, patient_class, n, CAST(n AS DOUBLE) * 100.0 / sum(n) OVER (PARTITION BY patient_class_booked) AS pct
+FROM (SELECT patient_class_booked, patient_class, count(*) AS n FROM clean_admissions GROUP BY ALL)
+""")

@@ -612,9 +612,10 @@ pd_days AS (SELECT date, patient_class, count(*) AS patient_days FROM stay_days
 """
 
 
-def with_stages(body: str) -> str:
-    """A reference query: the stage CTEs followed by ``body``."""
-    return "WITH " + STAGE_CTES_SQL.strip() + "\n" + body
+def with_stages(body: str, ctes: str = "") -> str:
+    """A reference query: the stage CTEs, then ``ctes`` (more named subqueries), then ``body``."""
+    extra = (",\n" + ctes.strip()) if ctes.strip() else ""
+    return "WITH " + STAGE_CTES_SQL.strip() + extra + "\n" + body
 
 
 CLEAN_ADMISSIONS_SQL = with_stages("SELECT * FROM clean_admissions")
