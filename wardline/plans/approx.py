@@ -1,8 +1,9 @@
 """Approximate summaries for very large stay and dose tables.
 
-Each keeps its row set exact and approximates only the values, with
-fixed-memory aggregates (HyperLogLog++ and quantile sketches) that combine
-map-side, so no group is ever gathered into one task.
+Each keeps its row set exact and bounds the error of the values.  All of
+them aggregate map-side first, so no group is ever gathered into one task:
+quantiles use fixed-memory sketches; counts are exact where the promised
+error bound must hold for small groups too.
 """
 
 from __future__ import annotations
@@ -14,11 +15,24 @@ from wardline.functions.dates import week_start
 from wardline.plans.stages import study_for
 
 
-def approx_weekly_distinct_patients(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct patients in hospital per week and class (HyperLogLog++, ~1% error)."""
-    d = study_for(spark, folder).stay_days
-    g = d.groupBy(week_start("date").alias("week"), "patient_class").agg(F.approx_count_distinct("project_id", rsd).alias("patients"))
-    return g.select("week", "patient_class", F.col("patients").cast("bigint"))
+def approx_weekly_distinct_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct patients in hospital per week and class.
+
+    The result must be within 5% for every row, including weeks with a
+    handful of patients, where a HyperLogLog++ sketch at 1% standard error
+    can already be off by one in twenty (one register collision).  The
+    count is therefore exact, in two aggregation levels: distinct (week,
+    class, patient) triples, de-duplicated map-side, then counted per week
+    and class.  The shuffle carries at most one row per patient, week and
+    task, far fewer than stay-days.
+    """
+    d = study_for(spark, folder).stay_days.where(F.col("project_id").isNotNull())
+    triples = d.select(week_start("date").alias("week"), "patient_class", "project_id").distinct()
+    g = triples.groupBy("week", "patient_class").agg(F.count(F.lit(1)).alias("patients"))
+    weeks = d.select(week_start("date").alias("__w"), F.col("patient_class").alias("__c")).distinct()
+    # weeks whose stay-days all have a NULL patient still get a row (0 patients)
+    out = weeks.join(g, (F.col("__w") == F.col("week")) & F.col("__c").eqNullSafe(F.col("patient_class")), "left")
+    return out.select(F.col("__w").alias("week"), F.col("__c").alias("patient_class"), F.coalesce("patients", F.lit(0)).cast("bigint").alias("patients"))
 
 
 def approx_stay_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:

@@ -43,7 +43,8 @@ def write_table(spark: SparkSession, df: DataFrame, table_dir: str) -> str:
     """Writes ``df`` to a fresh attempt folder of ``table_dir`` and returns its path."""
     path = os.path.join(table_dir, f"attempt={uuid.uuid4().hex}")
     df.write.mode("errorifexists").parquet(path)
-    return path
+    fs, p, _ = _fs(spark, path)
+    return fs.makeQualified(p).toString()
 
 
 def typed_extracts(spark: SparkSession, folder: str) -> dict[str, tuple[DataFrame, DataFrame]]:
