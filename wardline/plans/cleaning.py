@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline import constants as K
-from wardline.functions.dates import date_of, elapsed_minutes, iso_week, iso_year, month_start, week_start, weekday_name, working_day
+from wardline.functions.dates import date_of, elapsed_minutes, ntz, iso_week, iso_year, month_start, week_start, weekday_name, working_day
 from wardline.functions.text import contains_any
 from wardline.operators.profile import column_profile
 from wardline.plans.stages import _ORDER_BLOCK_SQL, CLASS_COLS, study_for, with_stages, working_day_sql
@@ -54,7 +54,8 @@ def pre_golive_admissions(spark: SparkSession, folder: str) -> DataFrame:
     """Raw admissions that started before the record system went live (repeats included)."""
     st = study_for(spark, folder)
     a = st.extracts.admissions
-    return a.withColumn("start_date", date_of("start_datetime")).where(F.col("start_date") < F.lit(st.params.go_live))
+    # the timestamp bound is equivalent to the date test and reaches the Parquet scan
+    return a.where(F.col("start_datetime") < ntz(st.params.go_live)).withColumn("start_date", date_of("start_datetime"))
 
 
 def drug_class_conflicts(spark: SparkSession, folder: str) -> DataFrame:

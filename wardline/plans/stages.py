@@ -12,7 +12,6 @@ import datetime as dt
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +26,7 @@ from wardline.operators.cleaning import (
     fill_from_earlier, keep_first_of_key,
 )
 from wardline.operators.intervals import expand_to_days
+from wardline.operators.materialize import materialize
 from wardline.operators.linking import link_on_date
 from wardline.sources.extracts import Extracts, read_extracts
 
@@ -132,25 +132,13 @@ class Study:
 
     # ---- helpers -------------------------------------------------------
     def _keep(self, df: DataFrame) -> DataFrame:
-        """Materialises a shared stage once and cuts its lineage.
-
-        With a checkpoint directory (``spark.checkpoint.dir``, a shared folder
-        on a cluster) the stage is written there by ``checkpoint()``: later
-        plans start from the written stage, stay small, and survive the loss
-        of executors.  Without one the stage is persisted (memory and disk).
-        """
+        """Materialises a shared stage once and cuts its lineage (see :func:`materialize`)."""
         if not self.persist:
             return df
-        sc = df.sparkSession.sparkContext
-        if sc.getCheckpointDir() is None:
-            conf_dir = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-            if conf_dir:
-                sc.setCheckpointDir(conf_dir)
-        if sc.getCheckpointDir() is not None:
-            return df.checkpoint(eager=True)
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._persisted.append(df)
-        return df
+        out = materialize(df)
+        if out.is_cached:
+            self._persisted.append(out)
+        return out
 
     def release(self) -> None:
         """Drops persisted stages."""
