@@ -125,7 +125,7 @@ def weekly_speciality_bed_days(spark: SparkSession, folder: str) -> DataFrame:
     """Zero-filled weekly bed days per relumped speciality and class of the cohort."""
     st = study_for(spark, folder)
     sd = cohort_stay_days(st).select("encounter_key", "date", "patient_class", "tfc_name")
-    sd = materialize(lump_min(sd, "tfc_name", st.params.min_level_rows, null_as_other=True).withColumn("week", week_start("date")))
+    sd = materialize(lump_min(sd, "tfc_name", st.params.min_level_rows, null_as_other=True).withColumn("week", week_start("date")), columnar=False)
     counts = sd.groupBy(
         F.col("week").alias("__w"), F.col("patient_class").alias("__c"), F.col("tfc_name").alias("__t")
     ).agg(F.count(F.lit(1)).alias("__n"))
