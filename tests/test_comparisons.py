@@ -49,3 +49,20 @@ def test_categorical_comparison_counts_and_percentages(spark):
             assert total == pytest.approx(100.0)
     for r in rows:
         assert r.test in ("chisq", "fisher")
+
+
+def test_weekly_activity_table_lays_out_the_comparison(spark):
+    from wardline.plans.tables import weekly_activity_table
+
+    folder = data_dir("sf0.01")
+    comp = {(r.stratum, r.variable): r for r in comparisons.weekly_activity_comparison(spark, folder).collect()}
+    table = {r.variable: r for r in weekly_activity_table(spark, folder).collect()}
+    assert set(table) == {v for _, v in comp}
+    r = comp[("Inpatient", "weekly_admissions")]
+    t = table["weekly_admissions"]
+    assert t.label == "Weekly admissions" and t.row_order == 1
+    assert t.inpatient_before == f"{r.median_before:,.1f} ({r.p25_before:,.1f}, {r.p75_before:,.1f})"
+    assert t.day_case_during is not None
+    assert table["weekly_discharges"].day_case_before is None
+    p = r.p_value
+    assert t.inpatient_p_value == ("<0.001" if p < 0.001 else f"{p:.3f}")

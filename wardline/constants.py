@@ -72,3 +72,15 @@ INPATIENT = "Inpatient"
 
 # English weekday names, Sunday first (the order of Spark's dayofweek, 1..7).
 WEEKDAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
+
+# Display labels of the weekly activity measures.
+WEEKLY_LABELS = {
+    "weekly_admissions": "Weekly admissions",
+    "weekly_discharges": "Weekly discharges",
+    "weekly_bed_nights": "Weekly bed nights",
+    "weekly_bed_days": "Weekly bed days",
+    "weekly_drugs_given": "Weekly medication administrations",
+    "weekly_theatre": "Weekly surgical encounters",
+    "drugs_per_bed_days": "Weekly medication administrations per patient bed days",
+    "theatre_encounters_per_bed_days": "Weekly surgical encounters per patient bed days",
+}
