@@ -33,19 +33,36 @@ def test_dose_linking_and_counts_with_late_and_repeated_records(spark, scratch_d
         [_dose(4, 11, T(2020, 1, 6, 10), T(2020, 1, 12, 10)), _dose(5, 10, T(2020, 1, 6, 11), T(2020, 1, 12, 11))],
     ]
     src = os.path.join(scratch_dir, "arrivals")
-    sink, counts = os.path.join(scratch_dir, "linked"), os.path.join(scratch_dir, "counts")
+    counts = os.path.join(scratch_dir, "counts")
+    linker = doses.DoseLinker(spark, st.stay_days, st.class_lookup, os.path.join(scratch_dir, "table"))
+    schema = EXTRACT_SCHEMAS["patient_medication_admins"]
     for i, b in enumerate(batches):
         _arrive(spark, b, "patient_medication_admins", src, i)
-        doses.start_dose_linking(spark.readStream.schema(EXTRACT_SCHEMAS["patient_medication_admins"]).parquet(src + "/*"),
-                                 st.stay_days, st.class_lookup, sink, os.path.join(scratch_dir, "ck1")).awaitTermination()
-        doses.start_daily_dose_counts(spark.readStream.schema(EXTRACT_SCHEMAS["patient_medication_admins"]).parquet(src + "/*"),
-                                      st.stay_days, counts, os.path.join(scratch_dir, "ck2")).awaitTermination()
-    linked = sorted((r.encounter_key, r.admin_id) for r in spark.read.parquet(sink).collect())
-    assert linked == [(1, 1), (1, 3), (1, 5), (2, 4)]
+        linker.start(spark.readStream.schema(schema).parquet(src + "/*"), os.path.join(scratch_dir, "ck1")).awaitTermination()
+        doses.start_daily_dose_counts(linker.linked_stream(), counts, os.path.join(scratch_dir, "ck2")).awaitTermination()
+    linked = sorted((r.encounter_key, r.admin_id, r.dose_start_datetime) for r in linker.table().collect())
+    assert linked == [(1, 1, T(2020, 1, 6, 9)), (1, 3, T(2020, 1, 7, 9)), (1, 5, T(2020, 1, 6, 11)), (2, 4, T(2020, 1, 6, 10))]
     got = {(r.date, r.patient_class): r.n for r in doses.read_daily_counts(spark, counts).collect()}
     assert got == {(T(2020, 1, 6).date(), "Inpatient"): 2, (T(2020, 1, 7).date(), "Inpatient"): 1, (T(2020, 1, 6).date(), "Day Case"): 1}
 
 
+def test_dose_repeats_in_one_batch_keep_the_earliest_record(spark, scratch_dir):
+    folder = write_extracts(
+        spark, os.path.join(scratch_dir, "raw"),
+        admissions=[adm(1, 10, T(2020, 1, 6, 8), T(2020, 1, 9, 12))],
+        demographics=[dem(10)],
+    )
+    st = study_for(spark, folder)
+    # two records of one dose that disagree on the dose time, in one arrival file
+    rows = [_dose(1, 10, T(2020, 1, 8, 9), T(2020, 1, 8, 9, 30)), _dose(1, 10, T(2020, 1, 7, 9), T(2020, 1, 7, 9, 5))]
+    src = os.path.join(scratch_dir, "arrivals")
+    _arrive(spark, rows, "patient_medication_admins", src, 0)
+    linker = doses.DoseLinker(spark, st.stay_days, st.class_lookup, os.path.join(scratch_dir, "table"))
+    schema = EXTRACT_SCHEMAS["patient_medication_admins"]
+    linker.start(spark.readStream.schema(schema).parquet(src + "/*"), os.path.join(scratch_dir, "ck")).awaitTermination()
+    assert [(r.admin_id, r.dose_start_datetime) for r in linker.table().collect()] == [(1, T(2020, 1, 7, 9))]
+
+
 def test_theatre_daily_stream_matches_batch(spark, scratch_dir):
     case = {"project_id": 10, "procedure_cancelled": 0, "procedure_not_performed": 0, "number_of_procedures": 1}
     cases = [

@@ -6,6 +6,7 @@ from wardline.functions.dates import (
     elapsed_days,
     elapsed_minutes,
     elapsed_seconds,
+    epoch_micros,
     iso_week,
     iso_year,
     month_start,
@@ -18,7 +19,7 @@ from wardline.functions.text import contains_any, fill_by_keyword, not_in_or_nul
 from wardline.functions.numeric import ratio
 
 __all__ = [
-    "add_calendar", "date_of", "elapsed_days", "elapsed_minutes", "elapsed_seconds", "iso_week",
+    "add_calendar", "date_of", "elapsed_days", "elapsed_minutes", "elapsed_seconds", "epoch_micros", "iso_week",
     "iso_year", "month_start", "ntz", "weekday_name", "week_start", "working_day",
     "contains_any", "fill_by_keyword", "not_in_or_null", "snake_case", "ratio",
 ]

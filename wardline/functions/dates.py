@@ -46,6 +46,18 @@ def elapsed_seconds(start: str | Column, end: str | Column) -> Column:
     return secs.cast("double")
 
 
+def epoch_micros(ts: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp, exact (decimal arithmetic)."""
+    iv = _col(ts) - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    secs = (
+        F.extract(F.lit("DAY"), iv) * 86400
+        + F.extract(F.lit("HOUR"), iv) * 3600
+        + F.extract(F.lit("MINUTE"), iv) * 60
+        + F.extract(F.lit("SECOND"), iv)
+    )
+    return (secs * 1000000).cast("long")
+
+
 def elapsed_minutes(start: str | Column, end: str | Column) -> Column:
     return elapsed_seconds(start, end) / 60.0
 

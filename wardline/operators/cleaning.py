@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.constants import DAY_CASE, INPATIENT
-from wardline.functions.dates import date_of, elapsed_minutes
+from wardline.functions.dates import date_of, elapsed_minutes, epoch_micros
 
 
 def add_count(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -87,37 +87,27 @@ def fill_from_earlier(
     """Fills NULL ``cols`` from the latest strictly earlier row of the same ``group`` whose ``test`` is set.
 
     The group (e.g. a consultant) can be very large, so the look-back is done
-    in two levels instead of one window over the whole group: same-day
-    candidates by an equi-join on (group, day), earlier days through a running
-    maximum over one row per (group, day).  Rows with a NULL group are not filled.
+    in two levels instead of one window over the whole group: within a day,
+    a running maximum over the group's rows of that day ordered by time;
+    across days, a running maximum over one row per (group, day).  Rows with
+    a NULL group are not filled.  When several candidates share the latest
+    instant, the largest value wins.
     """
     day = date_of(ts)
-    src = df.where(F.col(group).isNotNull() & F.col(test).isNotNull())
-    cand = F.struct(F.col(ts).alias("t"), *[F.col(c).alias(c) for c in cols])
-    # latest coded row per (group, instant), then per (group, day)
-    per_day = src.groupBy(F.col(group).alias("__g"), day.alias("__d")).agg(F.max(cand).alias("__last"))
-    same_day = src.select(F.col(group).alias("__g2"), day.alias("__d2"), cand.alias("__c"))
-
-    need = df.where(F.col(test).isNull() & F.col(group).isNotNull()).select(F.col(group).alias("__g"), day.alias("__d"), F.col(ts).alias("__t")).distinct()
-    # one row per (group, day) that has coded rows or rows to fill; the latest
-    # coded row of any earlier day is a running maximum over those day rows
-    days = per_day.unionByName(
-        need.select("__g", "__d", F.lit(None).cast(per_day.schema["__last"].dataType).alias("__last"))
-    ).groupBy("__g", "__d").agg(F.max("__last").alias("__last"))
-    w = Window.partitionBy("__g").orderBy("__d").rowsBetween(Window.unboundedPreceding, -1)
-    prev_days = days.select("__g", "__d", F.max("__last").over(w).alias("__prev"))
-    same = (
-        need.join(same_day, (need["__g"] == same_day["__g2"]) & (need["__d"] == same_day["__d2"]) & (same_day["__c.t"] < need["__t"]))
-        .groupBy("__g", "__d", "__t")
-        .agg(F.max("__c").alias("__same"))
-    )
-    best = (
-        need.join(same, ["__g", "__d", "__t"], "left")
-        .join(prev_days, ["__g", "__d"], "left")
-        .select("__g", "__t", F.coalesce("__same", "__prev").alias("__fill"))
+    micros = epoch_micros(ts)
+    cand = F.when(
+        F.col(group).isNotNull() & F.col(test).isNotNull(),
+        F.struct(F.col(ts).alias("t"), *[F.col(c).alias(c) for c in cols]),
     )
+    base = df.withColumns({"__g": F.col(group), "__d": day, "__us": micros, "__cand": cand})
+    within = Window.partitionBy("__g", "__d").orderBy("__us").rangeBetween(Window.unboundedPreceding, -1)
+    base = base.withColumn("__same", F.max("__cand").over(within))
+    per_day = base.where(F.col("__g").isNotNull()).groupBy("__g", "__d").agg(F.max("__cand").alias("__last"))
+    across = Window.partitionBy("__g").orderBy("__d").rowsBetween(Window.unboundedPreceding, -1)
+    prev = per_day.select(F.col("__g").alias("__pg"), F.col("__d").alias("__pd"), F.max("__last").over(across).alias("__prev"))
+    out = base.join(prev, (F.col("__g") == F.col("__pg")) & (F.col("__d") == F.col("__pd")), "left")
     # a same-day candidate is later than any earlier day's, so it wins when present
-    out = df.join(best, (F.col(group) == F.col("__g")) & (F.col(ts) == F.col("__t")) & F.col(test).isNull(), "left")
-    found = F.col(test).isNull() & F.col("__fill").isNotNull()
-    fills = {c: F.when(found, F.col(f"__fill.{c}")).otherwise(F.col(c)) for c in cols}
-    return out.withColumns(fills).drop("__g", "__t", "__fill")
+    fill = F.coalesce(F.col("__same"), F.col("__prev"))
+    found = F.col(test).isNull() & F.col("__g").isNotNull() & fill.isNotNull()
+    out = out.withColumns({c: F.when(found, fill[c]).otherwise(F.col(c)) for c in cols})
+    return out.drop("__g", "__d", "__us", "__cand", "__same", "__pg", "__pd", "__prev")

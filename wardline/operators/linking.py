@@ -21,10 +21,24 @@ def link_on_date(
     No time test: a date shared by two stays links to both.  ``events`` must
     not carry other columns named like ``days``'s (rename first).  NULL
     patients never match.
+
+    With ``how="left"`` a stay-day without events keeps one row with NULL
+    event columns.  It is planned as an inner join plus those placeholder
+    rows, found by an anti join against the distinct (patient, day) keys of
+    the events: a patient-day with very many events can then be split by
+    adaptive skew handling on either side of the inner join, and the anti
+    join's right side holds one row per key.
     """
     ev = events.withColumnRenamed(patient, "__p").withColumnRenamed(event_day, "__ed")
     cond = (F.col(patient) == F.col("__p")) & (F.col(day) == F.col("__ed"))
-    return days.join(ev, cond, how).drop("__p", "__ed")
+    linked = days.join(ev, cond, "inner").drop("__p", "__ed")
+    if how == "inner":
+        return linked
+    if how != "left":
+        raise ValueError(f"unsupported join type {how!r}")
+    keys = ev.select("__p", "__ed").distinct()
+    empty = days.join(keys, cond, "left_anti")
+    return linked.unionByName(empty, allowMissingColumns=True)
 
 
 def link_in_interval(

@@ -111,7 +111,8 @@ def build_clean_admissions(admissions: DataFrame, episodes: DataFrame, max_end,
     a = censor_open_end(a, "end_datetime", max_end if not isinstance(max_end, (dt.datetime, str)) else ntz(max_end))
     a = classify_stay(a, "start_datetime", "end_datetime")
     a = a.withColumn("los_minutes", elapsed_minutes("start_datetime", "end_datetime"))
-    ep = episodes.select("project_id", "encounter_key", "start_datetime", "consultant_code", "spect_nat_code", "spect_nat_name", "tfc_code", "tfc_name", "directorate")
+    # whole-row repeats collapse map-side before the per-encounter window
+    ep = episodes.select("project_id", "encounter_key", "start_datetime", "consultant_code", "spect_nat_code", "spect_nat_name", "tfc_code", "tfc_name", "directorate").distinct()
     first = keep_first_of_key(ep, ["project_id", "encounter_key"], episode_order()).select(
         F.col("project_id").alias("__p"), F.col("encounter_key").alias("__e"), "tfc_code", "tfc_name", "directorate"
     )

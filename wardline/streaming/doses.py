@@ -2,13 +2,16 @@
 
 Administrations arrive in documentation order, so a dose given on one day
 may be documented days later, and some doses are documented twice.  Each
-``admin_id`` is kept once (streaming de-duplication keyed by ``admin_id``,
-whatever its arrival time), then joined to the fixed stay-day table on
-patient and dose date, keeping doses inside the stay's times.
+``admin_id`` is kept once, with its earliest-documented record, whatever its
+arrival time, then joined to the fixed stay-day table on patient and dose
+date, keeping doses inside the stay's times.  Running daily counts stream
+over the linked table.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,9 +19,11 @@ from pyspark.sql.streaming import StreamingQuery
 from wardline import constants as K
 from wardline.functions.dates import date_of
 from wardline.functions.text import keep_not_matching
+from wardline.operators.cleaning import earliest_record
+from wardline.operators.materialize import materialize
 from wardline.plans.stages import CLASS_COLS, impute_nutrition
 from wardline.sources.extracts import EXTRACT_SCHEMAS
-from wardline.streaming.sinks import partition_overwriter
+from wardline.streaming.sinks import overwrite_partitions, partition_overwriter
 
 LINK_COLS = (
     "encounter_key", "date", "admin_id", "project_id", "patient_class", "dose_start_datetime", "drug_code", *CLASS_COLS,
@@ -34,22 +39,17 @@ def read_admin_stream(spark: SparkSession, source_dir: str, files_per_batch: int
     )
 
 
-def _once(admins: DataFrame, blocklist) -> DataFrame:
-    """Each admin_id once across all micro-batches; non-drug products dropped."""
-    return admins.dropDuplicates(["admin_id"]).where(keep_not_matching("drug_name", blocklist))
-
-
-def link_dose_stream(admins: DataFrame, stay_days: DataFrame, class_lookup: DataFrame, blocklist=K.ADMIN_BLOCKLIST) -> DataFrame:
-    """Streaming stay-day by dose rows: doses inside their stay, with drug classes.
+def link_doses(doses: DataFrame, stay_days: DataFrame, class_lookup: DataFrame, blocklist=K.ADMIN_BLOCKLIST) -> DataFrame:
+    """Stay-day by dose rows for doses (one record per admin_id) inside their stay, with drug classes.
 
     ``stay_days`` (encounter_key, date, project_id, patient_class,
     start_datetime, end_datetime) and ``class_lookup`` (drug_code and the
-    three class names) are static tables joined to each micro-batch.
+    three class names) are the fixed batch inputs.
     """
-    doses = _once(admins, blocklist)
+    d = doses.where(keep_not_matching("drug_name", blocklist))
     lk = class_lookup.withColumnRenamed("drug_code", "__code")
-    doses = impute_nutrition(doses.join(lk, F.col("drug_code") == F.col("__code"), "left").drop("__code"))
-    doses = doses.select(
+    d = impute_nutrition(d.join(lk, F.col("drug_code") == F.col("__code"), "left").drop("__code"))
+    d = d.select(
         "admin_id", F.col("project_id").alias("__p"), date_of("start_datetime").alias("__d"),
         F.col("start_datetime").alias("dose_start_datetime"), "drug_code", *CLASS_COLS,
     )
@@ -59,56 +59,88 @@ def link_dose_stream(admins: DataFrame, stay_days: DataFrame, class_lookup: Data
         & (F.col("__d") == F.col("date"))
         & F.col("dose_start_datetime").between(F.col("start_datetime"), F.col("end_datetime"))
     )
-    return doses.join(days, cond, "inner").select(*LINK_COLS)
+    return d.join(days, cond, "inner").select(*LINK_COLS)
 
 
-def start_dose_linking(
-    admins: DataFrame, stay_days: DataFrame, class_lookup: DataFrame, sink_dir: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    """Appends linked doses to the Parquet table ``sink_dir`` (exactly once through ``checkpoint``)."""
-    w = (
-        link_dose_stream(admins, stay_days, class_lookup)
-        .writeStream.format("parquet")
-        .option("path", sink_dir)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+class DoseLinker:
+    """Appends linked doses to ``<table_dir>/linked`` as administrations arrive.
 
+    Each micro-batch keeps, per ``admin_id``, its earliest-documented record,
+    drops ids already seen in earlier batches (an anti join against
+    ``<table_dir>/seen``, which records every id once, linked or not), and
+    links the rest.  Both tables are partitioned by batch id and each batch
+    overwrites only its own partitions, so a batch replayed after a stop
+    writes the same rows again: no dose is lost or repeated.
+    """
 
-def stay_spans(stay_days: DataFrame) -> DataFrame:
-    """Per patient, date and class: the time spans of the stays covering that date.
+    def __init__(self, spark: SparkSession, stay_days: DataFrame, class_lookup: DataFrame, table_dir: str,
+                 blocklist=K.ADMIN_BLOCKLIST):
+        self.spark = spark
+        self.stay_days = stay_days
+        self.class_lookup = class_lookup
+        self.blocklist = blocklist
+        self.linked_dir = os.path.join(table_dir, "linked")
+        self.seen_dir = os.path.join(table_dir, "seen")
+
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        first = earliest_record(batch, "admin_id", "recorded_datetime")
+        if self._exists(self.seen_dir):
+            prior = self.spark.read.parquet(self.seen_dir).where(F.col("batch_id") < batch_id).select("admin_id")
+            first = first.join(prior, "admin_id", "left_anti")
+        # cut the read of the seen table before overwriting one of its partitions
+        first = materialize(first, "new-doses", columnar=False)
+        tag = F.lit(batch_id).cast("long").alias("batch_id")
+        overwrite_partitions(first.select("admin_id", tag), self.seen_dir, ["batch_id"])
+        linked = link_doses(first, self.stay_days, self.class_lookup, self.blocklist)
+        overwrite_partitions(linked.select("*", tag), self.linked_dir, ["batch_id"])
+
+    def start(self, admins: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+        w = admins.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
+        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+        return w.start()
+
+    def table(self) -> DataFrame:
+        """All linked doses so far."""
+        return self.spark.read.parquet(self.linked_dir).select(*LINK_COLS)
+
+    def linked_stream(self) -> DataFrame:
+        """The linked table as a stream of newly appended rows (for downstream running counts)."""
+        schema = self.table().schema.add("batch_id", "long")
+        return self.spark.readStream.schema(schema).parquet(self.linked_dir)
 
-    One dose is counted once per class even when two stays of that class
-    share the date, so the count needs the spans per class, not per stay.
-    """
-    return stay_days.groupBy("project_id", "date", "patient_class").agg(
-        F.collect_list(F.struct(F.col("start_datetime").alias("s"), F.col("end_datetime").alias("e"))).alias("spans")
-    )
+
+def start_dose_linking(
+    admins: DataFrame, stay_days: DataFrame, class_lookup: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True
+) -> tuple[DoseLinker, StreamingQuery]:
+    """Starts linking arriving administrations into ``table_dir``; returns the linker and its query."""
+    linker = DoseLinker(admins.sparkSession, stay_days, class_lookup, table_dir)
+    return linker, linker.start(admins, checkpoint, available_now)
 
 
-def daily_dose_count_stream(admins: DataFrame, stay_days: DataFrame, blocklist=K.ADMIN_BLOCKLIST) -> DataFrame:
-    """Running count of distinct linked doses per dose date and stay class (streaming aggregate)."""
-    doses = _once(admins, blocklist).select(
-        F.col("project_id").alias("__p"), date_of("start_datetime").alias("__d"), F.col("start_datetime").alias("__t")
-    )
-    spans = stay_spans(stay_days)
-    j = doses.join(spans, (F.col("__p") == F.col("project_id")) & (F.col("__d") == F.col("date")), "inner")
-    inside = j.where(F.exists("spans", lambda x: (x["s"] <= F.col("__t")) & (F.col("__t") <= x["e"])))
-    return inside.groupBy("date", "patient_class").agg(F.count(F.lit(1)).alias("n"))
+def daily_dose_count_stream(linked: DataFrame) -> DataFrame:
+    """Running count of distinct linked doses per dose date and stay class.
+
+    ``linked`` is the stream of linked rows (see :meth:`DoseLinker.linked_stream`).
+    A dose appears once per class triple and once per stay sharing its date;
+    de-duplication on (admin_id, patient_class) counts it once per class.
+    """
+    once = linked.dropDuplicates(["admin_id", "patient_class"])
+    return once.groupBy("date", "patient_class").agg(F.count(F.lit(1)).alias("n"))
 
 
-def start_daily_dose_counts(
-    admins: DataFrame, stay_days: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
+def start_daily_dose_counts(linked: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keeps ``table_dir`` (partitioned by date and class) updated in place with running counts.
 
     Late records update the counts of earlier days: update mode emits the new
     total of every changed (date, class), whose partition is overwritten.
     """
     w = (
-        daily_dose_count_stream(admins, stay_days)
+        daily_dose_count_stream(linked)
         .writeStream.outputMode("update")
         .foreachBatch(partition_overwriter(table_dir, ["date", "patient_class"]))
         .option("checkpointLocation", checkpoint)
