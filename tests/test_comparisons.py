@@ -66,3 +66,21 @@ def test_weekly_activity_table_lays_out_the_comparison(spark):
     assert table["weekly_discharges"].day_case_before is None
     p = r.p_value
     assert t.inpatient_p_value == ("<0.001" if p < 0.001 else f"{p:.3f}")
+
+
+def test_class_matrix_marks_exactly_the_classes_given(spark):
+    from wardline.functions.text import snake_case
+    from wardline.operators.categories import lump_min
+    from wardline.plans import rates
+    from wardline.plans.stages import study_for
+
+    folder = data_dir("sf0.01")
+    st = study_for(spark, folder)
+    la = lump_min(st.linked_admins, "drug_therapeutic_class_name", 1000, null_as_other=True)
+    expected = {}
+    for r in la.select("encounter_key", "date", "drug_therapeutic_class_name").distinct().collect():
+        expected.setdefault((r.encounter_key, r.date), set()).add(snake_case(r.drug_therapeutic_class_name))
+    m = rates.stay_day_class_matrix(spark, folder)
+    classes = [c for c in m.columns if c not in ("encounter_key", "date", "patient_class")]
+    got = {(r.encounter_key, r.date): {c for c in classes if r[c] == 1} for r in m.collect()}
+    assert got == expected

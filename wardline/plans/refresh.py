@@ -53,6 +53,7 @@ def typed_extracts(spark: SparkSession, folder: str) -> dict[str, tuple[DataFram
     parquet = None
     quarantine_schema = T.StructType([
         T.StructField("table_name", T.StringType()), T.StructField("source_file", T.StringType()), T.StructField("raw_line", T.StringType()),
+        T.StructField("parsed_fields", T.StringType()),
     ])
     for name in EXTRACT_SCHEMAS:
         csv = os.path.join(folder, f"{name}.csv")

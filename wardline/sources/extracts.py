@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardline.operators.materialize import materialize
+
 _TS = T.TimestampNTZType()
 
 EXTRACT_SCHEMAS: dict[str, T.StructType] = {
@@ -157,9 +159,13 @@ def ingest_csv_extract(spark: SparkSession, path: str, name: str) -> tuple[DataF
         .csv(path)
         .withColumn("_source_file", F.col("_metadata.file_path"))
     )
+    # parse once: typed rows and quarantine both come from the written result
+    raw = materialize(raw, f"ingest-{name}")
     typed = raw.where(F.col(CORRUPT).isNull()).drop(CORRUPT, "_source_file")
+    # the fields that did parse travel with the raw line, for diagnosis
     quarantine = raw.where(F.col(CORRUPT).isNotNull()).select(
-        F.lit(name).alias("table_name"), F.col("_source_file").alias("source_file"), F.col(CORRUPT).alias("raw_line")
+        F.lit(name).alias("table_name"), F.col("_source_file").alias("source_file"), F.col(CORRUPT).alias("raw_line"),
+        F.to_json(F.struct(*[F.col(f.name) for f in schema.fields])).alias("parsed_fields"),
     )
     return typed, quarantine
 
