@@ -16,8 +16,7 @@ WINDOW_START = _dt.date(2019, 4, 23)
 COHORT_START = _dt.datetime(2019, 4, 23, 0, 0, 0)
 COHORT_END = _dt.datetime(2020, 9, 6, 0, 0, 0)
 
-# Public holidays of England for 2019 and 2020 as used by the study (2020-05-08
-# is listed once; the source lists it twice).
+# Public holidays of England for 2019 and 2020.
 HOLIDAYS = (
     "2019-01-01", "2019-04-19", "2019-04-22", "2019-05-06",
     "2019-05-27", "2019-08-26", "2019-12-25", "2019-12-26",

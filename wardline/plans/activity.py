@@ -54,7 +54,7 @@ def top_drugs_by_period(spark: SparkSession, folder: str, k: int = 20) -> DataFr
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the activity jobs.
+# Independent DuckDB SQL for the activity jobs, compared with them in the tests.
 
 THEATRE_WORKING_DAY_SUMMARY_SQL = with_stages("""
 SELECT first_day_of_week, working_day, count(*) AS booked, count(*) FILTER (WHERE procedure_cancelled = 1) AS cancelled,

@@ -182,7 +182,7 @@ def ingest_raw_extracts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the cleaning and quality jobs.
+# Independent DuckDB SQL for the cleaning and quality jobs, compared with them in the tests.
 
 FIRST_EPISODE_SQL = """
 WITH ep AS (SELECT DISTINCT * FROM patient_episodes),

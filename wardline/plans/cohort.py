@@ -163,7 +163,7 @@ def booked_class_agreement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the cohort jobs.
+# Independent DuckDB SQL for the cohort jobs, compared with them in the tests.
 
 _WEEK = "CAST(date_trunc('week', {}) AS DATE)"
 _COVID = f"DATE '{K.CUTOFF}'"

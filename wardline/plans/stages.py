@@ -332,7 +332,7 @@ class Study:
 
         Stay-days and doses are joined on patient and date (an equi-join), and
         the time test is applied after: a stay-day whose joined doses all fall
-        outside the stay vanishes, as in the study.
+        outside the stay vanishes.
         """
         days = self.with_age(self.lumped_stay_days.select(
             "encounter_key", "date", "project_id", "patient_class", "tfc_name", "hosp_days_adms",
@@ -432,9 +432,9 @@ def study_for(spark: SparkSession, folder: str, params: StudyParams | None = Non
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the stage tables, written independently from the
+# Independent DuckDB SQL for the stage tables, written separately from the
 # DataFrame code above, over the raw extracts registered as views under their
-# names.  The jobs' reference queries start from these CTEs.
+# names.  The jobs' DuckDB queries start from these CTEs.
 
 def _sql_list(values) -> str:
     return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
@@ -602,7 +602,7 @@ pd_days AS (SELECT date, patient_class, count(*) AS patient_days FROM stay_days
 
 
 def with_stages(body: str, ctes: str = "") -> str:
-    """A reference query: the stage CTEs, then ``ctes`` (more named subqueries), then ``body``."""
+    """A DuckDB query: the stage CTEs, then ``ctes`` (more named subqueries), then ``body``."""
     extra = (",\n" + ctes.strip()) if ctes.strip() else ""
     return "WITH " + STAGE_CTES_SQL.strip() + extra + "\n" + body
 
