@@ -83,3 +83,9 @@ WEEKLY_LABELS = {
     "drugs_per_bed_days": "Weekly medication administrations per patient bed days",
     "theatre_encounters_per_bed_days": "Weekly surgical encounters per patient bed days",
 }
+
+# English month names, January first.
+MONTH_NAMES = (
+    "January", "February", "March", "April", "May", "June",
+    "July", "August", "September", "October", "November", "December",
+)

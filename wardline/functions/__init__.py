@@ -2,6 +2,7 @@
 
 from wardline.functions.dates import (
     add_calendar,
+    date_text,
     date_of,
     elapsed_days,
     elapsed_minutes,
@@ -15,11 +16,12 @@ from wardline.functions.dates import (
     week_start,
     working_day,
 )
-from wardline.functions.text import contains_any, fill_by_keyword, not_in_or_null, snake_case
+from wardline.functions.text import contains_any, fill_by_keyword, not_in_or_null, remove_all, remove_first, sentence_case, snake_case
 from wardline.functions.numeric import ratio
 
 __all__ = [
-    "add_calendar", "date_of", "elapsed_days", "elapsed_minutes", "elapsed_seconds", "epoch_micros", "iso_week",
+    "add_calendar", "date_text", "date_of", "elapsed_days", "elapsed_minutes", "elapsed_seconds", "epoch_micros", "iso_week",
     "iso_year", "month_start", "ntz", "weekday_name", "week_start", "working_day",
-    "contains_any", "fill_by_keyword", "not_in_or_null", "snake_case", "ratio",
+    "contains_any", "fill_by_keyword", "not_in_or_null", "remove_all", "remove_first", "sentence_case", "snake_case",
+    "ratio",
 ]

@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.constants import HOLIDAYS, WEEKDAY_NAMES
+from wardline.constants import HOLIDAYS, MONTH_NAMES, WEEKDAY_NAMES
 
 
 def _col(c: str | Column) -> Column:
@@ -119,3 +119,10 @@ def add_calendar(df: DataFrame, ts: str, prefix: str = "start", parts=("date", "
         "first_day_of_week": ("first_day_of_week", week_start(d)),
     }
     return df.withColumns({exprs[p][0]: exprs[p][1] for p in parts})
+
+
+def date_text(d: str | Column) -> Column:
+    """A date as text, e.g. ``"23 March 2020"`` (day, English month name, year)."""
+    d = _col(d)
+    months = F.array(*[F.lit(m) for m in MONTH_NAMES])
+    return F.concat_ws(" ", F.lpad(F.dayofmonth(d).cast("string"), 2, "0"), F.element_at(months, F.month(d)), F.year(d).cast("string"))

@@ -44,3 +44,23 @@ def snake_case(name: str) -> str:
     """Column-name form of a category: lower case, non-alphanumerics to ``_``."""
     s = re.sub(r"[^0-9a-zA-Z]+", "_", name.strip().lower()).strip("_")
     return s or "blank"
+
+
+def sentence_case(text: str | Column) -> Column:
+    """First letter upper case, the rest lower case (unlike ``initcap``, which capitalises every word)."""
+    text = _col(text)
+    return F.concat(F.upper(F.substring(text, 1, 1)), F.lower(F.substring(text, 2, 1 << 30)))
+
+
+def remove_first(text: str | Column, literal: str) -> Column:
+    """Removes the first occurrence of ``literal`` (a plain string, not a pattern)."""
+    text = _col(text)
+    pos = F.instr(text, literal)
+    head = F.substring(text, 1, pos - 1)
+    tail = F.substring(text, pos + len(literal), 1 << 30)
+    return F.when(pos > 0, F.concat(head, tail)).otherwise(text)
+
+
+def remove_all(text: str | Column, literal: str) -> Column:
+    """Removes every occurrence of ``literal``."""
+    return F.regexp_replace(_col(text), re.escape(literal), "")

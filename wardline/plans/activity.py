@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline import constants as K
-from wardline.plans.stages import study_for, with_stages
+from wardline.plans.stages import StudyParams, study_for, with_stages
 
 
-def theatre_working_day_summary(spark: SparkSession, folder: str) -> DataFrame:
+def theatre_working_day_summary(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
     """Weekly theatre workload split by working and non-working days."""
-    t = study_for(spark, folder).clean_theatre
+    t = study_for(spark, folder, params).clean_theatre
     done = (F.col("procedure_cancelled") == 0) & (F.col("procedure_not_performed") == 0)
     g = t.groupBy("first_day_of_week", "working_day").agg(
         F.count(F.lit(1)).alias("booked"),
@@ -27,9 +27,9 @@ def theatre_working_day_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def order_working_day_weekly(spark: SparkSession, folder: str) -> DataFrame:
+def order_working_day_weekly(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
     """Weekly inpatient orders by working day, grouped by the order table's own first day of week."""
-    o = study_for(spark, folder).orders_of_mode(K.INPATIENT)
+    o = study_for(spark, folder, params).orders_of_mode(K.INPATIENT)
     return o.groupBy("first_day_of_week", "working_day").agg(
         F.count(F.lit(1)).cast("bigint").alias("orders"),
         F.coalesce(F.sum("admins_this_period"), F.lit(0)).cast("bigint").alias("doses"),
@@ -41,9 +41,9 @@ def _period(st):
     return F.when(F.col("date") < F.lit(st.params.cutoff), F.lit("before")).otherwise(F.lit("during")).alias("period")
 
 
-def top_drugs_by_period(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+def top_drugs_by_period(spark: SparkSession, folder: str, k: int = 20, params: StudyParams | None = None) -> DataFrame:
     """The k most administered drugs per class and period (ties kept), named from the cleaned orders."""
-    st = study_for(spark, folder)
+    st = study_for(spark, folder, params)
     la = st.linked_admins.where(F.col("admin_id").isNotNull() & F.col("drug_code").isNotNull())
     g = la.groupBy("patient_class", _period(st), "drug_code").agg(F.count(F.lit(1)).alias("doses"))
     w = Window.partitionBy("patient_class", "period").orderBy(F.desc("doses"))

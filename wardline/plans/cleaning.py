@@ -11,65 +11,65 @@ from wardline import constants as K
 from wardline.functions.dates import date_of, elapsed_minutes, ntz, iso_week, iso_year, month_start, week_start, weekday_name, working_day
 from wardline.functions.text import contains_any
 from wardline.operators.profile import column_profile
-from wardline.plans.stages import _ORDER_BLOCK_SQL, CLASS_COLS, study_for, with_stages, working_day_sql
+from wardline.plans.stages import CLASS_COLS, StudyParams, _ORDER_BLOCK_SQL, study_for, with_stages, working_day_sql
 from wardline.sources.extracts import EXTRACT_SCHEMAS
 
 
-def clean_admissions(spark: SparkSession, folder: str) -> DataFrame:
+def clean_admissions(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
     """The clean stay table: censored ends, derived class, first-episode speciality, duplicates removed."""
-    return study_for(spark, folder).clean_admissions
+    return study_for(spark, folder, params).clean_admissions
 
 
-def first_episode_speciality(spark: SparkSession, folder: str) -> DataFrame:
+def first_episode_speciality(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
     """Each admission's first consultant episode, with national specialities filled per consultant."""
-    return study_for(spark, folder).first_episodes
+    return study_for(spark, folder, params).first_episodes
 
 
-def expand_stay_days(spark: SparkSession, folder: str) -> DataFrame:
+def expand_stay_days(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
     """One row per clean stay and calendar date it covers."""
-    return study_for(spark, folder).stay_days
+    return study_for(spark, folder, params).stay_days
 
 
-def clean_medication_orders(spark: SparkSession, folder: str) -> DataFrame:
+def clean_medication_orders(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
     """Calendar-enriched drug orders without non-drug products (all order modes)."""
-    return study_for(spark, folder).clean_orders
+    return study_for(spark, folder, params).clean_orders
 
 
-def inpatient_medication_orders(spark: SparkSession, folder: str) -> DataFrame:
+def inpatient_medication_orders(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
     """The Inpatient-mode subset of the cleaned orders."""
-    return study_for(spark, folder).orders_of_mode(K.INPATIENT)
+    return study_for(spark, folder, params).orders_of_mode(K.INPATIENT)
 
 
-def clean_medication_administrations(spark: SparkSession, folder: str) -> DataFrame:
+def clean_medication_administrations(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
     """Each dose once, with the class triples of its drug code and calendar fields."""
-    return study_for(spark, folder).clean_admins
+    return study_for(spark, folder, params).clean_admins
 
 
-def clean_theatre_cases(spark: SparkSession, folder: str) -> DataFrame:
+def clean_theatre_cases(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
     """Theatre cases with calendar fields, working-day flag and length; zero-length cases dropped."""
-    return study_for(spark, folder).clean_theatre
+    return study_for(spark, folder, params).clean_theatre
 
 
-def pre_golive_admissions(spark: SparkSession, folder: str) -> DataFrame:
+def pre_golive_admissions(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
     """Raw admissions that started before the record system went live (repeats included)."""
-    st = study_for(spark, folder)
+    st = study_for(spark, folder, params)
     a = st.extracts.admissions
     # the timestamp bound is equivalent to the date test and reaches the Parquet scan
     return a.where(F.col("start_datetime") < ntz(st.params.go_live)).withColumn("start_date", date_of("start_datetime"))
 
 
-def drug_class_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def drug_class_conflicts(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
     """Drug codes whose cleaned orders carry more than one class triple (NULL is a value)."""
-    o = study_for(spark, folder).clean_orders
+    o = study_for(spark, folder, params).clean_orders
     triple = F.struct(*[F.col(c) for c in CLASS_COLS])
     # count_distinct skips NULL values, but a struct with NULL fields is itself not NULL
     g = o.groupBy("drug_code").agg(F.count_distinct(triple).alias("n_triples"), F.count(F.lit(1)).alias("n_orders"))
     return g.where(F.col("n_triples") > 1).select("drug_code", F.col("n_triples").cast("bigint"), F.col("n_orders").cast("bigint"))
 
 
-def extract_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+def extract_column_profile(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
     """Rows, NULLs and distinct values (NULL counted as a value) of every column of the six extracts."""
-    ex = study_for(spark, folder).extracts.by_name()
+    ex = study_for(spark, folder, params).extracts.by_name()
     return reduce(DataFrame.unionByName, [column_profile(df.select(*EXTRACT_SCHEMAS[n].fieldNames()), n) for n, df in ex.items()])
 
 
@@ -90,9 +90,9 @@ def _repeat_count(table: str, df: DataFrame) -> DataFrame:
     )
 
 
-def extract_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+def extract_quality_report(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
     """Counts of rows breaking basic expectations in each raw extract, one row per check (0 included)."""
-    st = study_for(spark, folder)
+    st = study_for(spark, folder, params)
     ex, p = st.extracts, st.params
     adm, ep, orders, admins, th, dem = ex.admissions, ex.episodes, ex.orders, ex.admins, ex.theatre, ex.demographics
     parts = []
@@ -138,9 +138,9 @@ def extract_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def study_calendar(spark: SparkSession, folder: str) -> DataFrame:
+def study_calendar(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
     """Calendar dimension from the earliest to the latest raw admission date."""
-    st = study_for(spark, folder)
+    st = study_for(spark, folder, params)
     span = st.extracts.admissions.agg(F.min(date_of("start_datetime")).alias("lo"), F.max(date_of("start_datetime")).alias("hi"))
     d = F.col("date")
     return span.select(F.explode(F.sequence("lo", "hi")).alias("date")).select(
@@ -156,7 +156,7 @@ def study_calendar(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def ingest_raw_extracts(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_raw_extracts(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
     """Typed-ingest summary of the delivered extract files: rows kept and quarantined per table.
 
     Parquet extracts are read with the declared schema; CSV extracts

@@ -11,16 +11,16 @@ from wardline.functions.numeric import ratio
 from wardline.operators.categories import lump_min
 from wardline.operators.materialize import materialize
 from wardline.operators.reshape import with_all_levels
-from wardline.plans.stages import Study, study_for, with_stages
+from wardline.plans.stages import Study, StudyParams, study_for, with_stages
 
 
 def _covid_week(st: Study, col: str = "week"):
     return (F.col(col) >= F.lit(st.params.cutoff)).alias("covid")
 
 
-def cohort_totals(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_totals(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
     """Headline counts of the study cohort, for all stays and per class (one rollup)."""
-    st = study_for(spark, folder)
+    st = study_for(spark, folder, params)
     s = st.study_stays.withColumn("__week", week_start(date_of("start_datetime")))
     g = s.rollup("patient_class").agg(
         F.grouping("patient_class").alias("__total"),
@@ -49,9 +49,9 @@ def cohort_stay_days(st: Study) -> DataFrame:
     return sd.join(ids, "encounter_key", "left_semi")
 
 
-def weekly_bed_days_nights(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_bed_days_nights(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
     """Weekly bed days and bed nights of the cohort (classes pooled)."""
-    st = study_for(spark, folder)
+    st = study_for(spark, folder, params)
     sd = cohort_stay_days(st).withColumn("week", week_start("date"))
     g = sd.groupBy("week").agg(
         F.count(F.lit(1)).alias("weekly_bed_days"),
@@ -60,9 +60,9 @@ def weekly_bed_days_nights(spark: SparkSession, folder: str) -> DataFrame:
     return g.select("week", _covid_week(st), F.col("weekly_bed_days").cast("bigint"), F.col("weekly_bed_nights").cast("bigint"))
 
 
-def weekly_inpatient_activity(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_inpatient_activity(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
     """Weekly inpatient admissions, discharges, bed days and nights, doses and procedures with rates."""
-    st = study_for(spark, folder)
+    st = study_for(spark, folder, params)
     ip = st.study_stays.where(F.col("patient_class") == K.INPATIENT)
     weeks = ip.groupBy(week_start(date_of("start_datetime")).alias("week")).agg(
         F.count(F.lit(1)).alias("weekly_admissions"), F.sum("theatre_performed_per_adms").alias("weekly_theatre")
@@ -70,7 +70,7 @@ def weekly_inpatient_activity(spark: SparkSession, folder: str) -> DataFrame:
     dis = ip.where(F.col("end_datetime") <= F.lit(st.params.cohort_end.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")).groupBy(
         week_start(date_of("end_datetime")).alias("__w1")
     ).agg(F.count(F.lit(1)).alias("weekly_discharges"))
-    bd = weekly_bed_days_nights(spark, folder).select(F.col("week").alias("__w2"), "weekly_bed_days", "weekly_bed_nights")
+    bd = weekly_bed_days_nights(spark, folder, params=params).select(F.col("week").alias("__w2"), "weekly_bed_days", "weekly_bed_nights")
     drugs = st.linked_admins.where(F.col("admin_id").isNotNull() & (F.col("patient_class") == K.INPATIENT)).groupBy(
         week_start(date_of("dose_start_datetime")).alias("__w3")
     ).agg(F.count(F.lit(1)).alias("weekly_drugs_given"))
@@ -89,9 +89,9 @@ def weekly_inpatient_activity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def weekly_day_case_activity(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_day_case_activity(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
     """Weekly day-case admissions, ordered doses and procedures, with rates per 1000 day cases."""
-    st = study_for(spark, folder)
+    st = study_for(spark, folder, params)
     dc = st.study_stays.where(F.col("patient_class") == K.DAY_CASE)
     g = dc.groupBy(week_start(date_of("start_datetime")).alias("week")).agg(
         F.count(F.lit(1)).alias("weekly_admissions"),
@@ -106,9 +106,9 @@ def weekly_day_case_activity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def stay_activity_measures(spark: SparkSession, folder: str) -> DataFrame:
+def stay_activity_measures(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
     """Per-stay casemix measures of the cohort."""
-    st = study_for(spark, folder)
+    st = study_for(spark, folder, params)
     s = st.study_stays
     orders_per_day = ratio("total_drugs_ordered", "hosp_days_adms")
     return s.select(
@@ -121,9 +121,9 @@ def stay_activity_measures(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def weekly_speciality_bed_days(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_speciality_bed_days(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
     """Zero-filled weekly bed days per relumped speciality and class of the cohort."""
-    st = study_for(spark, folder)
+    st = study_for(spark, folder, params)
     sd = cohort_stay_days(st).select("encounter_key", "date", "patient_class", "tfc_name")
     sd = materialize(lump_min(sd, "tfc_name", st.params.min_level_rows, null_as_other=True).withColumn("week", week_start("date")), columnar=False)
     counts = sd.groupBy(
@@ -138,9 +138,9 @@ def weekly_speciality_bed_days(spark: SparkSession, folder: str) -> DataFrame:
     return j.select("week", "patient_class", "tfc_name", _covid_week(st), F.coalesce("__n", F.lit(0)).cast("bigint").alias("bed_days"))
 
 
-def patient_stay_profile(spark: SparkSession, folder: str) -> DataFrame:
+def patient_stay_profile(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
     """Per-patient history of clean stays, to find frequent attenders."""
-    s = study_for(spark, folder).clean_admissions.where(F.col("project_id").isNotNull())
+    s = study_for(spark, folder, params).clean_admissions.where(F.col("project_id").isNotNull())
     return s.groupBy("project_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_stays"),
         F.max("number_of_stays").cast("bigint").alias("n_raw"),
@@ -152,11 +152,11 @@ def patient_stay_profile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def booked_class_agreement(spark: SparkSession, folder: str) -> DataFrame:
+def booked_class_agreement(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
     """Booked class against the class derived from length of stay."""
     from pyspark.sql import Window
 
-    s = study_for(spark, folder).clean_admissions
+    s = study_for(spark, folder, params).clean_admissions
     g = s.groupBy("patient_class_booked", "patient_class").agg(F.count(F.lit(1)).alias("n"))
     tot = F.sum("n").over(Window.partitionBy("patient_class_booked"))
     return g.select("patient_class_booked", "patient_class", F.col("n").cast("bigint"), ratio(F.col("n"), tot, 100.0).alias("pct"))

@@ -17,7 +17,7 @@ from wardline.functions.numeric import ratio
 from wardline.operators.stats import compare_periods, independence_tests
 from wardline.plans.cohort import weekly_day_case_activity, weekly_inpatient_activity, weekly_speciality_bed_days
 from wardline.plans.rates import doses_by_therapeutic_class
-from wardline.plans.stages import study_for
+from wardline.plans.stages import StudyParams, study_for
 
 
 def _long(df: DataFrame, ids: list[str], measures: list[str], extra: dict | None = None) -> DataFrame:
@@ -26,19 +26,19 @@ def _long(df: DataFrame, ids: list[str], measures: list[str], extra: dict | None
     return out.withColumns(extra) if extra else out
 
 
-def weekly_activity_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_activity_comparison(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
     """Weekly activity before and during the cutoff period, for inpatients and day cases."""
     parts = []
-    for stratum, df in ((K.INPATIENT, weekly_inpatient_activity(spark, folder)), (K.DAY_CASE, weekly_day_case_activity(spark, folder))):
+    for stratum, df in ((K.INPATIENT, weekly_inpatient_activity(spark, folder, params=params)), (K.DAY_CASE, weekly_day_case_activity(spark, folder, params=params))):
         measures = [c for c in df.columns if c not in ("week", "covid")]
         parts.append(_long(df, ["week", "covid"], measures, {"stratum": F.lit(stratum)}))
     long = reduce(DataFrame.unionByName, parts).withColumn("__before", ~F.col("covid"))
     return compare_periods(long, ["stratum", "variable"], "value", "__before")
 
 
-def casemix_continuous_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def casemix_continuous_comparison(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
     """Age, hospital days and doses per hospital day of cohort stays, before against during, per class."""
-    s = study_for(spark, folder).study_stays.withColumn(
+    s = study_for(spark, folder, params).study_stays.withColumn(
         "drug_admins_per_hosp_days", ratio("total_drugs_admin", "hosp_days_adms")
     ).withColumn("__before", ~F.col("covid"))
     long = _long(s, ["patient_class", "__before"], ["age_years", "hosp_days_adms", "drug_admins_per_hosp_days"])
@@ -49,9 +49,9 @@ CATEGORICAL = ("male", "at_least_one_drug_admin", "theatre_procedure_ever", "adm
 BOOLEAN = ("male", "at_least_one_drug_admin", "theatre_procedure_ever")
 
 
-def casemix_categorical_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def casemix_categorical_comparison(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
     """Sex, any dose, any surgery, admission type and source, before against during, per class."""
-    s = study_for(spark, folder).study_stays
+    s = study_for(spark, folder, params).study_stays
     s = s.select(
         "patient_class",
         F.when(F.col("covid"), F.lit("during")).otherwise(F.lit("before")).alias("period"),
@@ -82,15 +82,15 @@ def casemix_categorical_comparison(spark: SparkSession, folder: str) -> DataFram
     return out.select("patient_class", "variable", "level", "period", "n", "pct", "test", "statistic", "df", "p_value")
 
 
-def speciality_bed_day_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def speciality_bed_day_comparison(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
     """Weekly bed days per relumped speciality before against during, per class; empty weeks count as 0."""
-    w = weekly_speciality_bed_days(spark, folder).withColumn("__before", ~F.col("covid"))
+    w = weekly_speciality_bed_days(spark, folder, params=params).withColumn("__before", ~F.col("covid"))
     return compare_periods(w, ["patient_class", "tfc_name"], "bed_days", "__before")
 
 
-def drug_class_rate_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def drug_class_rate_comparison(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
     """Daily dose rates per therapeutic class before against during, per class, from the window start."""
-    st = study_for(spark, folder)
-    d = doses_by_therapeutic_class(spark, folder).where(F.col("date") >= F.lit(st.params.window_start))
+    st = study_for(spark, folder, params)
+    d = doses_by_therapeutic_class(spark, folder, params=params).where(F.col("date") >= F.lit(st.params.window_start))
     d = d.withColumn("__before", ~F.col("covid"))
     return compare_periods(d, ["patient_class", "drug_class"], "rate", "__before")

@@ -82,7 +82,7 @@ def ingest_extracts(spark: SparkSession, folder: str, out_dir: str) -> dict[str,
     return paths
 
 
-def _stage_plan(st, spark, folder) -> list[tuple[str, str | None, Callable[[], DataFrame]]]:
+def _stage_plan(st, spark, folder, params=None) -> list[tuple[str, str | None, Callable[[], DataFrame]]]:
     """(table name, Study attribute it replaces or None, builder) in dependency order."""
     from wardline.plans import cohort, linking, rates, series
 
@@ -94,24 +94,24 @@ def _stage_plan(st, spark, folder) -> list[tuple[str, str | None, Callable[[], D
         ("stay_days", "stay_days", lambda: st.stay_days),
         ("clean_theatre_cases", "clean_theatre", lambda: st.clean_theatre),
         ("clean_medication_administrations", "clean_admins", lambda: st.clean_admins),
-        ("occupancy_by_speciality", None, lambda: linking.occupancy_by_speciality(spark, folder)),
+        ("occupancy_by_speciality", None, lambda: linking.occupancy_by_speciality(spark, folder, params=params)),
         ("theatre_on_stay_days", "theatre_on_stay_days", lambda: st.theatre_on_stay_days),
-        ("theatre_daily", None, lambda: linking.theatre_daily(spark, folder)),
+        ("theatre_daily", None, lambda: linking.theatre_daily(spark, folder, params=params)),
         ("stay_day_orders", "stay_day_orders", lambda: st.stay_day_orders),
         ("stay_summary", "stay_summary", lambda: st.stay_summary),
         ("linked_administrations", "linked_admins", lambda: st.linked_admins),
-        ("doses_per_patient_day", None, lambda: rates.doses_per_patient_day(spark, folder)),
-        ("therapy_days_by_therapeutic_class", None, lambda: rates.therapy_days_by_therapeutic_class(spark, folder)),
-        ("doses_by_therapeutic_class", None, lambda: rates.doses_by_therapeutic_class(spark, folder)),
-        ("therapy_days_by_pharmaceutical_class", None, lambda: rates.therapy_days_by_pharmaceutical_class(spark, folder)),
-        ("weekly_inpatient_activity", None, lambda: cohort.weekly_inpatient_activity(spark, folder)),
-        ("weekly_day_case_activity", None, lambda: cohort.weekly_day_case_activity(spark, folder)),
-        ("patient_flow_series", None, lambda: series.patient_flow_series(spark, folder)),
-        ("inpatient_census_series", None, lambda: series.inpatient_census_series(spark, folder)),
+        ("doses_per_patient_day", None, lambda: rates.doses_per_patient_day(spark, folder, params=params)),
+        ("therapy_days_by_therapeutic_class", None, lambda: rates.therapy_days_by_therapeutic_class(spark, folder, params=params)),
+        ("doses_by_therapeutic_class", None, lambda: rates.doses_by_therapeutic_class(spark, folder, params=params)),
+        ("therapy_days_by_pharmaceutical_class", None, lambda: rates.therapy_days_by_pharmaceutical_class(spark, folder, params=params)),
+        ("weekly_inpatient_activity", None, lambda: cohort.weekly_inpatient_activity(spark, folder, params=params)),
+        ("weekly_day_case_activity", None, lambda: cohort.weekly_day_case_activity(spark, folder, params=params)),
+        ("patient_flow_series", None, lambda: series.patient_flow_series(spark, folder, params=params)),
+        ("inpatient_census_series", None, lambda: series.inpatient_census_series(spark, folder, params=params)),
     ]
 
 
-def refresh(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+def refresh(spark: SparkSession, folder: str, out_dir: str, params=None) -> DataFrame:
     """Rebuilds every stage and analysis table from the raw extracts in ``folder`` into ``out_dir``.
 
     Returns one row per table: name, path, rows and whether it was built now
@@ -119,9 +119,9 @@ def refresh(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """
     from wardline.plans.stages import study_for
 
-    st = study_for(spark, folder)
+    st = study_for(spark, folder, params)
     log = []
-    for name, attr, build in _stage_plan(st, spark, folder):
+    for name, attr, build in _stage_plan(st, spark, folder, params):
         table = os.path.join(out_dir, name)
         done = finished_attempt(spark, table)
         status = "resumed"
@@ -142,9 +142,9 @@ def refresh(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     return summary.join(counts, F.col("table_name") == F.col("__t"), "left").select("table_name", "path", "status", F.col("rows").cast("bigint"))
 
 
-def study_refresh(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def study_refresh(spark: SparkSession, folder: str, out_dir: str | None = None, params=None) -> DataFrame:
     """Runs :func:`refresh` into ``out_dir`` (default: a folder below the session's checkpoint directory)."""
     if out_dir is None:
         tag = uuid.uuid5(uuid.NAMESPACE_URL, os.path.abspath(folder) if "://" not in folder else folder).hex[:12]
         out_dir = os.path.join(checkpoint_dir(spark), f"study_refresh-{tag}")
-    return refresh(spark, folder, out_dir)
+    return refresh(spark, folder, out_dir, params)
