@@ -201,3 +201,16 @@ def test_census_equals_expanded_stay_days(spark, scratch_dir):
     census = sorted(tuple(r) for r in series.daily_census_by_class(spark, folder).collect())
     days = study_for(spark, folder).stay_days.groupBy("date", "patient_class").agg(F.count(F.lit(1)).alias("n"))
     assert census == sorted(tuple(r) for r in days.collect())
+
+
+def test_null_procedure_counts_can_be_skipped(spark, scratch_dir):
+    from wardline.plans.stages import StudyParams
+
+    case = {"project_id": 10, "start_datetime": T(2020, 1, 6, 11), "end_datetime": T(2020, 1, 6, 12), "procedure_cancelled": 0, "procedure_not_performed": 0}
+    folder = write_extracts(
+        spark, scratch_dir,
+        admissions=[adm(1, 10, T(2020, 1, 6, 10), T(2020, 1, 8, 12))],
+        theatre=[{**case, "case_id": 1, "number_of_procedures": 2}, {**case, "case_id": 2, "number_of_procedures": None}],
+    )
+    r = linking.procedures_per_stay(spark, folder, params=StudyParams(null_procedures_zero=False)).collect()[0]
+    assert (r.theatre_booked, r.theatre_performed) == (2, 2)

@@ -51,6 +51,10 @@ class StudyParams:
     max_age_years: float = K.MAX_AGE_YEARS
     short_stay_minutes: float = K.SHORT_STAY_MINUTES
     rolling_rows: int = K.ROLLING_ROWS
+    # a NULL procedure count makes the stay's procedure total 0 (True) or is skipped (False)
+    null_procedures_zero: bool = True
+    # per-class dose rates are per this many patient-days
+    dose_rate_scale: float = 100.0
 
 
 def impute_nutrition(df: DataFrame, name: str = "drug_name") -> DataFrame:
@@ -291,14 +295,18 @@ class Study:
 
     @cached_property
     def procedures_per_stay(self) -> DataFrame:
-        """Linked theatre cases and procedures per stay; a NULL procedure count makes the sum 0."""
+        """Linked theatre cases and procedures per stay.
+
+        By default one NULL procedure count makes the stay's total 0;
+        ``StudyParams(null_procedures_zero=False)`` skips NULL counts instead.
+        """
         t = self.theatre_on_stay_days
+        total = F.coalesce(F.sum("number_of_procedures"), F.lit(0))
+        if self.params.null_procedures_zero:
+            total = F.when(F.count_if(F.col("number_of_procedures").isNull()) > 0, F.lit(0)).otherwise(F.sum("number_of_procedures"))
         return t.groupBy("encounter_key").agg(
             F.count(F.lit(1)).alias("theatre_booked"),
-            F.when(F.count_if(F.col("number_of_procedures").isNull()) > 0, F.lit(0))
-            .otherwise(F.sum("number_of_procedures"))
-            .cast("bigint")
-            .alias("theatre_performed"),
+            total.cast("bigint").alias("theatre_performed"),
         )
 
     # ---- administrations -----------------------------------------------
