@@ -221,8 +221,23 @@ class Study:
     def clean_admissions(self) -> DataFrame:
         """The clean stay table, one row per surviving admission (see :func:`build_clean_admissions`)."""
         a = self.extracts.admissions
-        max_end = a.select(F.max("end_datetime")).scalar()
-        return self._keep(build_clean_admissions(a, self.extracts.episodes, max_end, self.params.short_stay_minutes))
+        return self._keep(build_clean_admissions(a, self.extracts.episodes, self.latest_end, self.params.short_stay_minutes))
+
+    @cached_property
+    def latest_end(self):
+        """The latest end time of the whole admissions table, which censors open stays.
+
+        A one-row aggregate (combined map-side) fetched once and used as a
+        literal, so plans that use it stay free of subqueries.
+        """
+        v = self.extracts.admissions.agg(F.max("end_datetime")).first()[0]
+        return F.lit(v).cast("timestamp_ntz")
+
+    @cached_property
+    def latest_start(self):
+        """The latest start date among clean stays, which ends the stay-days of open stays."""
+        v = self.clean_admissions.agg(F.max(date_of("start_datetime"))).first()[0]
+        return F.lit(v).cast("date")
 
     STAY_DAY_COLS = (
         "encounter_key", "date", "project_id", "start_datetime", "end_datetime", "original_end_date",
@@ -235,11 +250,10 @@ class Study:
         """One row per stay and calendar date it covers, both ends included.
 
         The end date is the original end date, or for open stays the latest
-        start date among clean stays (a scalar subquery, not a join).
+        start date among clean stays.
         """
         s = self.clean_admissions
-        max_start = s.select(F.max(date_of("start_datetime"))).scalar()
-        s = s.withColumns({"__s": date_of("start_datetime"), "__e": F.coalesce(F.col("original_end_date"), max_start)})
+        s = s.withColumns({"__s": date_of("start_datetime"), "__e": F.coalesce(F.col("original_end_date"), self.latest_start)})
         return self._keep(expand_to_days(s, "__s", "__e").select(*self.STAY_DAY_COLS))
 
     @cached_property
