@@ -73,7 +73,7 @@ def extract_column_profile(spark: SparkSession, folder: str, params: StudyParams
     return reduce(DataFrame.unionByName, [column_profile(df.select(*EXTRACT_SCHEMAS[n].fieldNames()), n) for n, df in ex.items()])
 
 
-def _checks(table: str, df: DataFrame, checks: dict) -> DataFrame:
+def _count_checks(table: str, df: DataFrame, checks: dict) -> DataFrame:
     """One aggregate per table: each check is a boolean row condition counted with count_if."""
     agg = df.agg(*[F.count_if(cond).alias(name) for name, cond in checks.items()])
     return agg.select(F.explode(F.array(*[
@@ -97,7 +97,7 @@ def extract_quality_report(spark: SparkSession, folder: str, params: StudyParams
     adm, ep, orders, admins, th, dem = ex.admissions, ex.episodes, ex.orders, ex.admins, ex.theatre, ex.demographics
     parts = []
     parts.append(_repeat_count("patient_hospital_admissions", adm))
-    parts.append(_checks("patient_hospital_admissions", adm, {
+    parts.append(_count_checks("patient_hospital_admissions", adm, {
         "open_end": F.col("end_datetime").isNull(),
         "end_before_start": F.col("end_datetime") < F.col("start_datetime"),
         "null_patient": F.col("project_id").isNull(),
@@ -106,12 +106,12 @@ def extract_quality_report(spark: SparkSession, folder: str, params: StudyParams
     parts.append(_repeat_count("patient_episodes", ep))
     keys = adm.select(F.col("encounter_key").alias("__k")).distinct()
     ep_flag = ep.join(keys.withColumn("__known", F.lit(True)), F.col("encounter_key") == F.col("__k"), "left")
-    parts.append(_checks("patient_episodes", ep_flag, {
+    parts.append(_count_checks("patient_episodes", ep_flag, {
         "orphan": F.col("__known").isNull(),
         "null_speciality": F.col("tfc_name").isNull(),
     }))
     parts.append(_repeat_count("patient_medication_orders", orders))
-    parts.append(_checks("patient_medication_orders", orders, {
+    parts.append(_count_checks("patient_medication_orders", orders, {
         "non_drug": F.col("drug_name").isNull() | contains_any("drug_name", p.order_blocklist),
         "null_class": F.col("drug_therapeutic_class_name").isNull(),
     }))
@@ -120,18 +120,18 @@ def extract_quality_report(spark: SparkSession, folder: str, params: StudyParams
     per_id = admins.groupBy("admin_id").agg(F.count(F.lit(1)).alias("__n"))
     parts.append(per_id.agg(F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).cast("bigint").alias("n_rows")).select(
         F.lit("patient_medication_admins").alias("table_name"), F.lit("repeat_documentation").alias("check_name"), "n_rows"))
-    parts.append(_checks("patient_medication_admins", ad, {
+    parts.append(_count_checks("patient_medication_admins", ad, {
         "null_time": F.col("start_datetime").isNull(),
         "unknown_code": F.col("drug_code").isNull() | F.col("__known").isNull(),
     }))
     parts.append(_repeat_count("patient_theatre_list", th))
     length = elapsed_minutes("start_datetime", "end_datetime")
-    parts.append(_checks("patient_theatre_list", th, {
+    parts.append(_count_checks("patient_theatre_list", th, {
         "zero_length": length == 0,
         "negative_length": length < 0,
         "null_procedures": F.col("number_of_procedures").isNull(),
     }))
-    parts.append(_checks("patient_demographics", dem, {
+    parts.append(_count_checks("patient_demographics", dem, {
         "null_birth": F.col("date_of_birth").isNull(),
         "null_sex": F.col("sex").isNull(),
     }))
