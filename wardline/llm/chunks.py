@@ -24,12 +24,12 @@ def chunk_count(docs: DataFrame) -> int:
     return int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def in_chunks(docs: DataFrame, chunks: int, text: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """``chunk, owner, doc_id, text``: whole texts as binary, empty where null."""
+def in_chunks(docs: DataFrame, chunks: int, text: str = "text", id_col: str = "doc_id", carry: list[str] | None = None) -> DataFrame:
+    """``chunk, owner, doc_id, text``: whole texts as binary, empty where null; ``row`` has the columns ``carry``, if any."""
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
     doc_id = F.col(id_col).cast("long")
     chunk = F.pmod(F.xxhash64(id_col, F.octet_length(body)), F.lit(chunks)).cast("int")
-    return docs.select(chunk.alias("chunk"), F.coalesce(doc_id, F.lit(int(NO_OWNER))).alias("owner"), doc_id.alias("doc_id"), body.alias("text"))
+    return docs.select(chunk.alias("chunk"), F.coalesce(doc_id, F.lit(int(NO_OWNER))).alias("owner"), doc_id.alias("doc_id"), body.alias("text"), *([F.struct(*carry).alias("row")] if carry else []))
 
 
 def least_owners(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardline.llm.chunks import KEYS, chunk_count, found_in, in_chunks, least_owners, meet, received, text_slices, to_buckets
 from wardline.llm.common import read_table
@@ -26,6 +27,7 @@ from wardline.llm.grams import joined, mixed, word_hashes
 
 WINDOW_WORDS = 13
 LEVELS = 2
+KEPT = ["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"]
 
 
 @dataclass
@@ -109,17 +111,21 @@ def _windows(texts: list[bytes], size: int) -> tuple[list[list[bytes]], np.ndarr
     return split, word_hashes([w for words in split for w in words]), text, np.flatnonzero(left >= size)
 
 
-def repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS, keep_text: bool = False, text: str = "text", id_col: str = "doc_id") -> DataFrame:
+def repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS, keep_text: bool = False, text: str = "text", id_col: str = "doc_id", carry: list[str] | None = None) -> DataFrame:
     """Removes words in windows of ``size`` words that also start in a document with a smaller id.
 
     Returns ``doc_id, n_words, n_removed, kept_sha256, kept_text`` for every
-    row; ``kept_text`` holds the kept words joined by spaces if ``keep_text``
-    is set, else null.  A row without an id counts as the last of all, rows of
-    equal id do not count as earlier than one another, and a null text has no
-    words.
+    row, and the columns ``carry``, if any, in the struct ``row``.  If
+    ``keep_text`` is set, ``kept_text`` holds the kept words joined by spaces,
+    or the text as it was where nothing is removed; else it is null.  A row
+    without an id counts as the last of all, rows of equal id do not count as
+    earlier than one another, and a null text has no words.
     """
     count = chunk_count(docs)
-    texts = in_chunks(docs, count, text, id_col)
+    texts = in_chunks(docs, count, text, id_col, carry)
+    result = "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"
+    if carry:
+        result += f", row {texts.schema['row'].dataType.simpleString()}"
 
     def symbols(table: pa.Table) -> pa.Table:
         keys, owners = [], []
@@ -154,9 +160,9 @@ def repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS, keep_text: bool
         parts, rows = [], []
         for owner, ids, bodies in text_slices(table):
             split, words, number, starts = _windows(bodies, size)
-            parts.append((ids, split, number, starts, joined(words, size)[starts] if len(starts) else words[:0], owner[number[starts]]))
-        here, least = least_owners(np.concatenate([p[4] for p in parts]), np.concatenate([p[5] for p in parts]))
-        for ids, split, number, starts, names, own in parts:
+            parts.append((ids, bodies, split, number, starts, joined(words, size)[starts] if len(starts) else words[:0], owner[number[starts]]))
+        here, least = least_owners(np.concatenate([p[5] for p in parts]), np.concatenate([p[6] for p in parts]))
+        for ids, bodies, split, number, starts, names, own in parts:
             earlier = least[found_in(names, here)] < own if len(names) else np.zeros(0, bool)
             at = found_in(names, known)
             earlier[at >= 0] |= first[at[at >= 0]] < own[at >= 0]
@@ -164,21 +170,19 @@ def repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS, keep_text: bool
             change[starts[earlier]] += 1
             change[starts[earlier] + size] -= 1
             gone, begin = np.cumsum(change)[: len(number)] > 0, 0
-            for doc_id, words in zip(ids, split, strict=True):
+            for doc_id, body, words in zip(ids, bodies, split, strict=True):
                 mask = gone[begin : begin + len(words)]
                 begin += len(words)
                 kept = b" ".join([w for w, g in zip(words, mask.tolist(), strict=True) if not g] if mask.any() else words)
-                rows.append((doc_id, len(words), int(mask.sum()), hashlib.sha256(kept).hexdigest(), kept.decode() if keep_text else None))
+                rows.append((doc_id, len(words), int(mask.sum()), hashlib.sha256(kept).hexdigest(), (kept if mask.any() else body).decode() if keep_text else None))
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()]
-        return pa.table([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)] if rows else [pa.array([], k) for k in kinds], KEPT)
+        found = pa.table([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], KEPT)
+        return found.append_column("row", table["row"]) if carry else found
 
     by_chunk = texts.groupBy("chunk")
     shared = meet(by_chunk.applyInArrow(symbols, KEYS))
     first = meet(by_chunk.cogroup(shared.groupBy("chunk")).applyInArrow(windows, KEYS))
-    return by_chunk.cogroup(first.groupBy("chunk")).applyInArrow(keep, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string")
-
-
-KEPT = ["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"]
+    return by_chunk.cogroup(first.groupBy("chunk")).applyInArrow(keep, result)
 
 
 def _sent(table: pa.Table, keys: list[np.ndarray], owners: list[np.ndarray], count: int) -> pa.Table:
@@ -198,6 +202,15 @@ def _several(parts: list[tuple]) -> np.ndarray:
     return np.unique(keys[1:][(keys[1:] == keys[:-1]) & (owners[1:] != owners[:-1])])
 
 
+def cut_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
+    """The rows with their repeated passages removed from ``text``, and ``n_chars``, if there, brought up to date."""
+    others = [c for c in docs.columns if c != "text"]
+    kept = repeated_passages(docs, size, keep_text=True, carry=others).select("row.*", F.col("kept_text").alias("text"))
+    if "n_chars" in others:
+        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return kept.select(*docs.columns)
+
+
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document of ``documents`` without 13-word passages that an earlier one has."""
     return repeated_passages(read_table(spark, folder, "documents")).drop("kept_text")
