@@ -55,3 +55,17 @@ def test_heavy_drugs_bounds(spark):
             assert abs(got[(r.period, r.drug_code)] - r["count"]) <= 0.001 * totals[r.period]
         if share < 0.009:
             assert (r.period, r.drug_code) not in got
+
+
+def test_weeks_with_only_unknown_patients_are_kept(spark, monkeypatch):
+    import datetime as dt
+    from types import SimpleNamespace
+
+    from wardline.plans import approx
+
+    days = spark.createDataFrame(
+        [(None, dt.date(2020, 1, 7), "Inpatient"), (5, dt.date(2020, 1, 15), "Inpatient")], "project_id long, date date, patient_class string"
+    )
+    monkeypatch.setattr(approx, "study_for", lambda *_: SimpleNamespace(stay_days=days))
+    found = {r.patients for r in approx.approx_weekly_distinct_patients(spark, "").collect()}
+    assert found == {0, 1}

@@ -60,7 +60,7 @@ def test_weekly_activity_table_lays_out_the_comparison(spark):
     assert set(table) == {v for _, v in comp}
     r = comp[("Inpatient", "weekly_admissions")]
     t = table["weekly_admissions"]
-    assert t.label == "Weekly admissions" and t.row_order == 1
+    assert t.label == "Admissions in the week" and t.row_order == 1
     assert t.inpatient_before == f"{r.median_before:,.1f} ({r.p25_before:,.1f}, {r.p75_before:,.1f})"
     assert t.day_case_during is not None
     assert table["weekly_discharges"].day_case_before is None

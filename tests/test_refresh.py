@@ -1,16 +1,68 @@
-"""The study refresh writes every table once and resumes from finished tables."""
+"""The study refresh rebuilds when inputs or parameters change, resumes otherwise, and keeps to itself."""
 
+import datetime as dt
 import os
+import shutil
 
 from tests.conftest import data_dir
+from wardline.plans import cleaning
 from wardline.plans.refresh import refresh
+from wardline.plans.stages import StudyParams, study_for
 
 
-def test_refresh_resumes_from_finished_tables(spark, scratch_dir):
+def _copy(scratch_dir):
+    folder = os.path.join(scratch_dir, "extracts")
+    shutil.copytree(data_dir("sf0.001"), folder, ignore=lambda _, names: [n for n in names if not n.startswith("patient_")])
+    return folder
+
+
+def _by_name(df):
+    return {r.table_name: r for r in df.collect()}
+
+
+def test_refresh_follows_inputs_and_parameters(spark, scratch_dir):
+    folder, out = _copy(scratch_dir), os.path.join(scratch_dir, "study")
+    shared = study_for(spark, folder)
+    first = _by_name(refresh(spark, folder, out))
+    assert {r.status for r in first.values()} == {"built"}
+    assert {"weekly_activity_comparison", "casemix_categorical_comparison", "cohort_totals", "dose_series"} <= set(first)
+    assert study_for(spark, folder) is shared and "stay_days" not in shared.__dict__
+    again = _by_name(refresh(spark, folder, out))
+    assert {r.status for r in again.values()} == {"resumed"}
+    assert {k: (r.rows, r.path) for k, r in first.items()} == {k: (r.rows, r.path) for k, r in again.items()}
+
+    # one more stay, made up for this test, arrives in a file of its own
+    name = os.path.join(folder, "patient_hospital_admissions.parquet")
+    old = spark.read.parquet(name)
+    new = old.limit(1).selectExpr("-1L as encounter_key", "-1L as project_id", *[c for c in old.columns if c not in ("encounter_key", "project_id")])
+    rows = old.unionByName(new.select(old.columns)).toPandas()
+    os.chmod(name, 0o644)
+    rows.to_parquet(name, coerce_timestamps="us")
+    changed = _by_name(refresh(spark, folder, out))
+    assert {r.status for r in changed.values()} == {"built"}
+    assert changed["clean_admissions"].rows == first["clean_admissions"].rows + 1
+    assert cleaning.clean_admissions(spark, folder).count() == changed["clean_admissions"].rows
+
+
+def test_jobs_write_their_tables(spark, scratch_dir):
     folder = data_dir("sf0.001")
-    out = os.path.join(scratch_dir, "study")
-    first = {r.table_name: (r.status, r.rows, r.path) for r in refresh(spark, folder, out).collect()}
-    assert first and all(s == "built" for s, _, _ in first.values())
-    second = {r.table_name: (r.status, r.rows, r.path) for r in refresh(spark, folder, out).collect()}
-    assert all(s == "resumed" for s, _, _ in second.values())
-    assert {k: (n, p) for k, (_, n, p) in first.items()} == {k: (n, p) for k, (_, n, p) in second.items()}
+    orders = cleaning.clean_medication_orders(spark, folder, out_dir=scratch_dir)
+    (run,) = os.listdir(scratch_dir)
+    assert set(os.listdir(os.path.join(scratch_dir, run))) == {"clean_medication_orders", "inpatient_meds_orders", "outpatient_meds_orders"}
+    modes = spark.read.parquet(os.path.join(scratch_dir, run, "outpatient_meds_orders", "*"))
+    assert modes.count() == orders.where("medication_order_mode_name = 'Outpatient'").count()
+    cleaning.clean_medication_orders(spark, folder, params=StudyParams(cutoff=dt.date(2020, 1, 6)), out_dir=scratch_dir)
+    assert len(os.listdir(scratch_dir)) == 2
+
+
+def test_censoring_ignores_the_session_time_zone(spark):
+    folder = data_dir("sf0.01")
+    latest = spark.read.parquet(os.path.join(folder, "patient_hospital_admissions.parquet")).selectExpr("max(end_datetime)").first()[0]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        params = StudyParams(cutoff=dt.date(2020, 1, 7))
+        censored = study_for(spark, folder, params).clean_admissions.where("original_end_date is null").selectExpr("max(cast(end_datetime as string))").first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert censored == str(latest)

@@ -13,3 +13,5 @@ arrive.
 """
 
 __all__ = ["constants", "functions", "operators", "plans", "sources", "streaming"]
+
+__version__ = "0.2.0"

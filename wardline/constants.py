@@ -74,14 +74,14 @@ WEEKDAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday
 
 # Display labels of the weekly activity measures.
 WEEKLY_LABELS = {
-    "weekly_admissions": "Weekly admissions",
-    "weekly_discharges": "Weekly discharges",
-    "weekly_bed_nights": "Weekly bed nights",
-    "weekly_bed_days": "Weekly bed days",
-    "weekly_drugs_given": "Weekly medication administrations",
-    "weekly_theatre": "Weekly surgical encounters",
-    "drugs_per_bed_days": "Weekly medication administrations per patient bed days",
-    "theatre_encounters_per_bed_days": "Weekly surgical encounters per patient bed days",
+    "weekly_admissions": "Admissions in the week",
+    "weekly_discharges": "Discharges in the week",
+    "weekly_bed_nights": "Nights spent in hospital",
+    "weekly_bed_days": "Days spent in hospital",
+    "weekly_drugs_given": "Doses given",
+    "weekly_theatre": "Theatre cases",
+    "drugs_per_bed_days": "Doses per 1,000 bed days or day cases",
+    "theatre_encounters_per_bed_days": "Theatre cases per 1,000 bed days or day cases",
 }
 
 # English month names, January first.

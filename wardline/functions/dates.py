@@ -20,10 +20,10 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def ntz(value: str | _dt.date | _dt.datetime) -> Column:
-    """A wall-clock timestamp literal (``timestamp_ntz``)."""
+def ntz(value: str | _dt.date | _dt.datetime | None) -> Column:
+    """A wall-clock timestamp literal (``timestamp_ntz``), the same in every session time zone."""
     if isinstance(value, _dt.datetime):
-        value = value.strftime("%Y-%m-%d %H:%M:%S")
+        value = value.isoformat(sep=" ", timespec="microseconds")
     elif isinstance(value, _dt.date):
         value = value.isoformat() + " 00:00:00"
     return F.lit(value).cast("timestamp_ntz")

@@ -26,8 +26,8 @@ def approx_weekly_distinct_patients(spark: SparkSession, folder: str, params: St
     and class.  The shuffle carries at most one row per patient, week and
     task, far fewer than stay-days.
     """
-    d = study_for(spark, folder, params).stay_days.where(F.col("project_id").isNotNull())
-    triples = d.select(week_start("date").alias("week"), "patient_class", "project_id").distinct()
+    d = study_for(spark, folder, params).stay_days
+    triples = d.where(F.col("project_id").isNotNull()).select(week_start("date").alias("week"), "patient_class", "project_id").distinct()
     g = triples.groupBy("week", "patient_class").agg(F.count(F.lit(1)).alias("patients"))
     weeks = d.select(week_start("date").alias("__w"), F.col("patient_class").alias("__c")).distinct()
     # weeks whose stay-days all have a NULL patient still get a row (0 patients)

@@ -11,10 +11,12 @@ from wardline import constants as K
 from wardline.functions.dates import date_of, elapsed_minutes, ntz, iso_week, iso_year, month_start, week_start, weekday_name, working_day
 from wardline.functions.text import contains_any
 from wardline.operators.profile import column_profile
+from wardline.plans.outputs import written
 from wardline.plans.stages import CLASS_COLS, StudyParams, _ORDER_BLOCK_SQL, study_for, with_stages, working_day_sql
 from wardline.sources.extracts import EXTRACT_SCHEMAS
 
 
+@written()
 def clean_admissions(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
     """The clean stay table: censored ends, derived class, first-episode speciality, duplicates removed."""
     return study_for(spark, folder, params).clean_admissions
@@ -25,11 +27,16 @@ def first_episode_speciality(spark: SparkSession, folder: str, params: StudyPara
     return study_for(spark, folder, params).first_episodes
 
 
+@written()
 def expand_stay_days(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
     """One row per clean stay and calendar date it covers."""
     return study_for(spark, folder, params).stay_days
 
 
+@written(
+    ("inpatient_meds_orders", lambda orders: orders.where(F.col("medication_order_mode_name") == K.INPATIENT)),
+    ("outpatient_meds_orders", lambda orders: orders.where(F.col("medication_order_mode_name") == "Outpatient")),
+)
 def clean_medication_orders(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
     """Calendar-enriched drug orders without non-drug products (all order modes)."""
     return study_for(spark, folder, params).clean_orders
@@ -40,11 +47,13 @@ def inpatient_medication_orders(spark: SparkSession, folder: str, params: StudyP
     return study_for(spark, folder, params).orders_of_mode(K.INPATIENT)
 
 
+@written()
 def clean_medication_administrations(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
     """Each dose once, with the class triples of its drug code and calendar fields."""
     return study_for(spark, folder, params).clean_admins
 
 
+@written()
 def clean_theatre_cases(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
     """Theatre cases with calendar fields, working-day flag and length; zero-length cases dropped."""
     return study_for(spark, folder, params).clean_theatre

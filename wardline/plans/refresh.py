@@ -1,50 +1,24 @@
 """The full study refresh: every stage and analysis table rebuilt in order, resumable.
 
-Each table is written as Parquet to ``<out_dir>/<name>/attempt=<id>/``.  A
-table counts as done when an attempt holds Spark's ``_SUCCESS`` marker; a
-rerun after a stop skips finished tables and reads them back, so later stages
-continue from the written tables instead of recomputing.  Nothing is ever
-deleted: an unfinished attempt is simply ignored.
+Tables are laid out as :mod:`wardline.plans.outputs` describes.  A rerun over
+the same input files and parameters skips finished tables and reads them back,
+so a stopped run continues where it was; changed files or parameters lead to a
+full rebuild in a folder of their own.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardline import __version__
 from wardline import constants as K
-from wardline.sources.extracts import EXTRACT_SCHEMAS, checkpoint_dir, ingest_csv_extract, read_extracts
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
-def finished_attempt(spark: SparkSession, table_dir: str) -> str | None:
-    """The first attempt folder of a table that holds ``_SUCCESS``, if any."""
-    fs, p, jvm = _fs(spark, table_dir)
-    if not fs.exists(p):
-        return None
-    for st in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):
-        if st.isDirectory() and st.getPath().getName().startswith("attempt="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                return st.getPath().toString()
-    return None
-
-
-def write_table(spark: SparkSession, df: DataFrame, table_dir: str) -> str:
-    """Writes ``df`` to a fresh attempt folder of ``table_dir`` and returns its path."""
-    path = os.path.join(table_dir, f"attempt={uuid.uuid4().hex}")
-    df.write.mode("errorifexists").parquet(path)
-    fs, p, _ = _fs(spark, path)
-    return fs.makeQualified(p).toString()
+from wardline.plans.outputs import finished_attempt, run_folder, write_table
+from wardline.sources.extracts import EXTRACT_SCHEMAS, checkpoint_dir, file_system, ingest_csv_extract, read_extracts
 
 
 def typed_extracts(spark: SparkSession, folder: str) -> dict[str, tuple[DataFrame, DataFrame]]:
@@ -57,7 +31,7 @@ def typed_extracts(spark: SparkSession, folder: str) -> dict[str, tuple[DataFram
     ])
     for name in EXTRACT_SCHEMAS:
         csv = os.path.join(folder, f"{name}.csv")
-        fs, p, _ = _fs(spark, csv)
+        fs, p, _ = file_system(spark, csv)
         if fs.exists(p):
             out[name] = ingest_csv_extract(spark, csv, name)
         else:
@@ -84,7 +58,7 @@ def ingest_extracts(spark: SparkSession, folder: str, out_dir: str) -> dict[str,
 
 def _stage_plan(st, spark, folder, params=None) -> list[tuple[str, str | None, Callable[[], DataFrame]]]:
     """(table name, Study attribute it replaces or None, builder) in dependency order."""
-    from wardline.plans import cohort, linking, rates, series
+    from wardline.plans import cohort, comparisons, linking, rates, series, tables
 
     return [
         ("clean_medication_orders", "clean_orders", lambda: st.clean_orders),
@@ -94,20 +68,29 @@ def _stage_plan(st, spark, folder, params=None) -> list[tuple[str, str | None, C
         ("stay_days", "stay_days", lambda: st.stay_days),
         ("clean_theatre_cases", "clean_theatre", lambda: st.clean_theatre),
         ("clean_medication_administrations", "clean_admins", lambda: st.clean_admins),
-        ("occupancy_by_speciality", None, lambda: linking.occupancy_by_speciality(spark, folder, params=params)),
+        ("occupancy_by_speciality", None, lambda: linking.occupancy_by_speciality.__wrapped__(spark, folder, params=params)),
         ("theatre_on_stay_days", "theatre_on_stay_days", lambda: st.theatre_on_stay_days),
-        ("theatre_daily", None, lambda: linking.theatre_daily(spark, folder, params=params)),
+        ("theatre_daily", None, lambda: linking.theatre_daily.__wrapped__(spark, folder, params=params)),
         ("stay_day_orders", "stay_day_orders", lambda: st.stay_day_orders),
         ("stay_summary", "stay_summary", lambda: st.stay_summary),
         ("linked_administrations", "linked_admins", lambda: st.linked_admins),
-        ("doses_per_patient_day", None, lambda: rates.doses_per_patient_day(spark, folder, params=params)),
-        ("therapy_days_by_therapeutic_class", None, lambda: rates.therapy_days_by_therapeutic_class(spark, folder, params=params)),
-        ("doses_by_therapeutic_class", None, lambda: rates.doses_by_therapeutic_class(spark, folder, params=params)),
-        ("therapy_days_by_pharmaceutical_class", None, lambda: rates.therapy_days_by_pharmaceutical_class(spark, folder, params=params)),
+        ("doses_per_patient_day", None, lambda: rates.doses_per_patient_day.__wrapped__(spark, folder, params=params)),
+        ("therapy_days_by_therapeutic_class", None, lambda: rates.therapy_days_by_therapeutic_class.__wrapped__(spark, folder, params=params)),
+        ("doses_by_therapeutic_class", None, lambda: rates.doses_by_therapeutic_class.__wrapped__(spark, folder, params=params)),
+        ("therapy_days_by_pharmaceutical_class", None, lambda: rates.therapy_days_by_pharmaceutical_class.__wrapped__(spark, folder, params=params)),
         ("weekly_inpatient_activity", None, lambda: cohort.weekly_inpatient_activity(spark, folder, params=params)),
         ("weekly_day_case_activity", None, lambda: cohort.weekly_day_case_activity(spark, folder, params=params)),
         ("patient_flow_series", None, lambda: series.patient_flow_series(spark, folder, params=params)),
         ("inpatient_census_series", None, lambda: series.inpatient_census_series(spark, folder, params=params)),
+        *[
+            (job.__name__, None, lambda job=job: job(spark, folder, params=params))
+            for job in (
+                series.dose_series, series.theatre_series, series.daily_census_by_class, cohort.cohort_totals, cohort.weekly_bed_days_nights,
+                cohort.weekly_speciality_bed_days, comparisons.weekly_activity_comparison, comparisons.casemix_continuous_comparison,
+                comparisons.casemix_categorical_comparison, comparisons.speciality_bed_day_comparison, comparisons.drug_class_rate_comparison,
+                tables.weekly_activity_table,
+            )
+        ],
     ]
 
 
@@ -117,21 +100,23 @@ def refresh(spark: SparkSession, folder: str, out_dir: str, params=None) -> Data
     Returns one row per table: name, path, rows and whether it was built now
     or resumed from an earlier run.
     """
-    from wardline.plans.stages import study_for
+    from wardline.plans.stages import Study, StudyParams, using_study
 
-    st = study_for(spark, folder, params)
+    base = run_folder(spark, folder, out_dir, params)
+    st = Study(read_extracts(spark, folder), params or StudyParams())
     log = []
-    for name, attr, build in _stage_plan(st, spark, folder, params):
-        table = os.path.join(out_dir, name)
-        done = finished_attempt(spark, table)
-        status = "resumed"
-        if done is None:
-            done = write_table(spark, build(), table)
-            status = "built"
-        written = spark.read.parquet(done)
-        if attr is not None:
-            st.__dict__[attr] = written
-        log.append((name, done, status))
+    # the jobs below read this run's tables; jobs outside keep their own study
+    with using_study(spark, folder, params, st):
+        for name, attr, build in _stage_plan(st, spark, folder, params):
+            table = os.path.join(base, name)
+            done = finished_attempt(spark, table)
+            status = "resumed"
+            if done is None:
+                done = write_table(spark, build(), table)
+                status = "built"
+            if attr is not None:
+                st.__dict__[attr] = spark.read.parquet(done)
+            log.append((name, done, status))
     rows = [(n, p, s) for n, p, s in log]
     schema = "table_name string, path string, status string"
     summary = spark.createDataFrame(rows, schema)
@@ -144,7 +129,4 @@ def refresh(spark: SparkSession, folder: str, out_dir: str, params=None) -> Data
 
 def study_refresh(spark: SparkSession, folder: str, out_dir: str | None = None, params=None) -> DataFrame:
     """Runs :func:`refresh` into ``out_dir`` (default: a folder below the session's checkpoint directory)."""
-    if out_dir is None:
-        tag = uuid.uuid5(uuid.NAMESPACE_URL, os.path.abspath(folder) if "://" not in folder else folder).hex[:12]
-        out_dir = os.path.join(checkpoint_dir(spark), f"study_refresh-{tag}")
-    return refresh(spark, folder, out_dir, params)
+    return refresh(spark, folder, out_dir or os.path.join(checkpoint_dir(spark), "study_refresh", f"version={__version__}"), params)

@@ -9,6 +9,8 @@ Persisted data is recomputed from lineage if an executor is lost.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -28,7 +30,7 @@ from wardline.operators.cleaning import (
 from wardline.operators.intervals import expand_to_days
 from wardline.operators.materialize import materialize
 from wardline.operators.linking import link_on_date
-from wardline.sources.extracts import Extracts, read_extracts
+from wardline.sources.extracts import Extracts, input_state, read_extracts
 
 CLASS_COLS = ("drug_therapeutic_class_name", "drug_pharmaceutical_class_name", "drug_pharmaceutical_subclass_name")
 
@@ -231,7 +233,7 @@ class Study:
         literal, so plans that use it stay free of subqueries.
         """
         v = self.extracts.admissions.agg(F.max("end_datetime")).first()[0]
-        return F.lit(v).cast("timestamp_ntz")
+        return ntz(v)
 
     @cached_property
     def latest_start(self):
@@ -443,9 +445,27 @@ class Study:
 _STUDIES: dict = {}
 
 
+def _study_key(spark: SparkSession, folder: str, params: StudyParams | None) -> tuple:
+    return id(spark), folder, params or StudyParams(), input_state(spark, folder)
+
+
+@contextmanager
+def using_study(spark: SparkSession, folder: str, params: StudyParams | None, study: Study) -> Iterator[None]:
+    """Lets the jobs called meanwhile read ``study`` instead of the session's shared one."""
+    key = _study_key(spark, folder, params)
+    shared = _STUDIES.get(key)
+    _STUDIES[key] = study
+    try:
+        yield
+    finally:
+        _STUDIES.pop(key)
+        if shared:
+            _STUDIES[key] = shared
+
+
 def study_for(spark: SparkSession, folder: str, params: StudyParams | None = None) -> Study:
-    """The study over the extracts in ``folder``, shared by the jobs of one session."""
-    key = (id(spark), folder, params)
+    """The study over the extracts in ``folder``, shared by the jobs of one session until an input file changes."""
+    key = _study_key(spark, folder, params)
     st = _STUDIES.get(key)
     if st is None:
         st = Study(read_extracts(spark, folder), params or StudyParams())

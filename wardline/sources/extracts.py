@@ -170,6 +170,27 @@ def ingest_csv_extract(spark: SparkSession, path: str, name: str) -> tuple[DataF
     return typed, quarantine
 
 
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, the path as Hadoop's own object, and the JVM."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def input_state(spark: SparkSession, folder: str) -> str:
+    """Names, sizes and times of the extracts' files in ``folder``; it changes whenever one of them does."""
+    found = []
+    for name in EXTRACT_SCHEMAS:
+        for ending in ("parquet", "csv"):
+            fs, p, _ = file_system(spark, os.path.join(folder, f"{name}.{ending}"))
+            if fs.exists(p):
+                files = fs.listFiles(p, True)
+                while files.hasNext():
+                    f = files.next()
+                    found.append(f"{f.getPath().toString()}:{f.getLen()}:{f.getModificationTime()}")
+    return " ".join(sorted(found))
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardline import constants as K
+from wardline.functions.dates import ntz
 from wardline.plans.stages import CLEAN_ADMISSION_COLS, build_clean_admissions
 from wardline.sources.extracts import EXTRACT_SCHEMAS
 from wardline.streaming.sinks import overwrite_partitions
@@ -84,7 +85,7 @@ class StayMerge:
         if not affected:
             return
         subset = raw.where(F.col("bucket").isin(affected)).drop("batch_id", "bucket")
-        stays = build_clean_admissions(subset, self.episodes, F.lit(latest).cast("timestamp_ntz"), self.short)
+        stays = build_clean_admissions(subset, self.episodes, ntz(latest), self.short)
         stays = stays.withColumn("bucket", bucket_of(buckets=self.buckets))
         markers = spark.createDataFrame([(b,) for b in affected], "bucket int").select(
             *[F.lit(None).cast(stays.schema[c].dataType).alias(c) for c in CLEAN_ADMISSION_COLS], "bucket"
