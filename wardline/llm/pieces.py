@@ -61,8 +61,9 @@ class PieceCodec:
         ends = [*starts[1:].tolist(), len(flat)]
         found = dict(zip(plain, zip([flat[a:b] for a, b in zip(starts.tolist(), ends, strict=False)], [" " + d for d in decoded], strict=True), strict=True))
         for word in set(words) - set(plain):
-            ids = self.model.encode(word[1:])
-            found[word] = (np.array(ids, "<u4").tobytes(), " " + self.model.decode(ids))
+            # a mark at the end of a text has no word that the library would put it in front of
+            ids = self.model.encode("a ")[len(self.model.encode("a")) :] if word == " " else self.model.encode(word[1:])
+            found[word] = (np.array(ids, "<u4").tobytes(), " " + self.model.decode(ids) if word != " " else " ")
         return [found[w] for w in words]
 
     def split(self, text: str) -> list[str]:
