@@ -24,7 +24,9 @@ EDGE_BYTES = 48
 
 def name_distinct(rows: DataFrame, *cols: str) -> DataFrame:
     """The distinct values of ``cols``, sorted across the cluster and named by integers in column ``name``."""
-    return rows.select(*cols).distinct().repartitionByRange(*cols).sortWithinPartitions(*cols).withColumn("name", F.monotonically_increasing_id())
+    # ranges follow the first bytes, so that the sample which sets their bounds stays small
+    ranges = [F.substring(c, 1, 32) if dict(rows.dtypes)[c] == "binary" else F.col(c) for c in cols]
+    return rows.select(*cols).distinct().repartitionByRange(*ranges).sortWithinPartitions(*cols).withColumn("name", F.monotonically_increasing_id())
 
 
 def text_identities(rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
