@@ -62,6 +62,8 @@ def frequent_grams(docs: DataFrame, size: int) -> np.ndarray:
             for part in slices(batch):
                 found = [shingles(t or b"", size) for t in part.column("text").to_pylist()]
                 grams, n = np.unique(np.concatenate(found), return_counts=True)
+                # an n-gram that many texts share comes up again within a slice
+                grams, n = grams[n > 1], n[n > 1]
                 yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], ["gram", "n"])
 
     counts = drawn.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).filter("n > 3")
