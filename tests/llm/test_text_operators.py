@@ -114,6 +114,20 @@ def test_repeated_strings_equal_a_search_of_all_strings(spark, docs, texts):
     assert suffixes.repeated_strings(_empty(spark)).count() == 0
 
 
+@pytest.mark.parametrize("like", [similar.Similarity(), similar.Similarity(4, 85)])
+@pytest.mark.parametrize("union", [5, 7, 10, 15, 40, 150, 170, 900])
+def test_sets_at_the_limit_share_a_fragment_key(like, union):
+    rng = np.random.default_rng(union)
+    common = np.unique(rng.integers(0, 2**64, 5000, dtype=np.uint64))
+    frequent = np.stack([common, rng.integers(4, 5000, len(common)).astype(np.uint64)])
+    apart = union * (100 - like.percent) // 100
+    for _ in range(300):
+        grams = rng.permutation(np.append(rng.choice(common, union // 2, replace=False), rng.integers(0, 2**64, union - union // 2, dtype=np.uint64)))
+        cut = rng.integers(0, apart + 1)
+        a, b = (similar.fragment_keys(np.sort(g), frequent, like) for g in (grams[cut:], np.append(grams[:cut], grams[apart:])))
+        assert np.intersect1d(a, b).size
+
+
 def test_merging_runs_sorts_and_knows_common_prefixes():
     rng = random.Random(1)
     for _ in range(200):

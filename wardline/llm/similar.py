@@ -1,12 +1,17 @@
 """Near duplicates by a set similarity join on word n-grams with vertical partitioning.
 
 All n-grams have one global order, rare ones before frequent ones, which is
-cut into fragments.  Two similar sets begin some fragment with the same
-n-gram: at a similarity of 0.8 each fragment fails to with a chance of 0.2, so
-all of them do with a chance below 1e-16, like that of two fingerprints being
-equal.  Sets that begin a fragment alike and are similar in size form
-clusters.  Within a cluster the overlap of a pair is counted fragment by
-fragment and summed, until the rest can no longer decide it.
+cut into fragments of three sections.  A fragment's key is made of the n-grams
+that its sections begin with.  An n-gram that only one of two sets has changes
+one key at most, and at a similarity of 0.8 over half of all keys stay equal in
+large sets, so similar sets share a key even without their most frequent ones,
+which are left out: the chance to miss a pair is below 1e-9 at the limit and
+far less above it.  Texts that merely share a passage or some common phrases
+seldom share a rare key, so clusters do not grow together with the corpus.
+
+Sets that share a key and are similar in size form clusters.  Within a cluster
+the overlap of a pair is counted fragment by fragment and summed, until the
+rest can no longer decide it.
 
 Only links that join two groups are kept, so a large group of copies costs as
 many rows as it has members.
@@ -25,13 +30,17 @@ from xxhash import xxh3_128_digest
 
 from wardline.llm.common import read_table, slices
 from wardline.llm.components import connected_components
-from wardline.llm.grams import shingles
+from wardline.llm.grams import joined, mixed, shingles
 from wardline.operators.materialize import materialize
 
-FRAGMENTS = 24
-#: Texts whose n-grams are counted to put frequent ones last; any order gives the same links.
-ORDER_TEXTS = 20_000
+FRAGMENTS = 40
+SECTIONS = 3
+#: Keys that two similar sets of more than a few n-grams per fragment have in common at least.
+COMMON_KEYS = 3
+#: N-grams that the global order puts last, which bounds what tasks are sent; any order gives the same links.
 FREQUENT_GRAMS = 200_000
+#: Sets of up to this size may lie in so few fragments that one n-gram touches them all.
+SMALL_SET = 9
 BLOCK_SETS = 1024
 SKETCH_BITS = 2048
 
@@ -48,14 +57,12 @@ class Similarity:
         return total * (100 - self.percent) // (100 + self.percent)
 
 
-def _fragment(grams: np.ndarray) -> np.ndarray:
-    return ((grams >> np.uint64(32)) * np.uint64(FRAGMENTS) >> np.uint64(32)).astype(np.int64)
+def _fragment(grams: np.ndarray, sections: int = 1) -> np.ndarray:
+    return ((grams >> np.uint64(32)) * np.uint64(FRAGMENTS * sections) >> np.uint64(32)).astype(np.int64)
 
 
 def frequent_grams(docs: DataFrame, size: int) -> np.ndarray:
-    """N-grams that several of a bounded number of texts share, the rarest first, as an array sorted by n-gram with their ranks."""
-    rows = docs.count()
-    drawn = docs.filter(F.pmod(F.xxhash64("doc_id", "n_bytes"), F.lit(1 << 20)) < min(1.0, ORDER_TEXTS / max(rows, 1)) * (1 << 20))
+    """The n-grams that most texts share, as an array sorted by n-gram with their counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,43 +73,55 @@ def frequent_grams(docs: DataFrame, size: int) -> np.ndarray:
                 grams, n = grams[n > 1], n[n > 1]
                 yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], ["gram", "n"])
 
-    counts = drawn.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).filter("n > 3")
+    counts = docs.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).filter("n > 3")
     top = counts.orderBy(F.desc("n"), "gram").limit(FREQUENT_GRAMS).toArrow()
     grams, n = top["gram"].to_numpy().view(np.uint64), top["n"].to_numpy()
     order = np.argsort(grams)
     return np.stack([grams[order], n[order].astype(np.uint64)])
 
 
-def fragment_heads(grams: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """The first n-gram of each fragment that a set has, in the global order."""
-    rank = np.zeros(len(grams), np.uint64)
+def fragment_keys(grams: np.ndarray, frequent: np.ndarray, like: Similarity) -> np.ndarray:
+    """The rarest keys of a set's fragments, as many as it takes to have one in common with any similar set."""
+    rank, n = np.zeros(len(grams), np.uint64), len(grams)
     if frequent.shape[1]:
         at = np.minimum(np.searchsorted(frequent[0], grams), frequent.shape[1] - 1)
         rank = np.where(frequent[0][at] == grams, frequent[1][at], rank)
-    fragment = _fragment(grams)
-    order = np.lexsort((grams, rank, fragment))
-    fragment = fragment[order]
-    return grams[order][np.append(True, fragment[1:] != fragment[:-1])] if len(grams) else grams
+    section = _fragment(grams, SECTIONS)
+    order = np.lexsort((rank, section))
+    first = order[np.append(True, np.diff(section[order]) > 0)[:n]]
+    heads, ranks = np.zeros(FRAGMENTS * SECTIONS, np.uint64), np.full(FRAGMENTS * SECTIONS, 2**64 - 1, np.uint64)
+    heads[section[first]], ranks[section[first]] = grams[first], rank[first]
+    used = heads.reshape(FRAGMENTS, SECTIONS).any(axis=1)
+    keys, ranks = joined(heads, SECTIONS)[::SECTIONS][used], ranks.reshape(FRAGMENTS, SECTIONS).min(axis=1)[used]
+    apart = int(like.most_apart(n + 100 * n // like.percent))
+    needed = len(keys) + 1 - COMMON_KEYS if n >= 4 * FRAGMENTS else apart + 1
+    keys = keys[np.lexsort((keys, ranks))][:needed]
+    if 0 < n <= SMALL_SET:
+        scrambled = mixed(grams)
+        keys = np.append(keys, scrambled.sum(dtype=np.uint64))
+        if 100 * (n - 1) >= like.percent * n:
+            keys = np.append(keys, keys[-1] - scrambled)
+    return keys
 
 
 def _sketches(docs: DataFrame, like: Similarity, frequent: np.ndarray) -> DataFrame:
-    """For each text the size and a fingerprint of its set, and the heads of its fragments."""
+    """For each text the size and a fingerprint of its set, and the keys of its fragments."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 sets = [shingles(t or b"", like.words) for t in part.column("text").to_pylist()]
-                heads = [fragment_heads(s, frequent) for s in sets]
-                ends = np.cumsum([0] + [len(h) for h in heads])
-                flat = np.concatenate(heads).view(np.int64)
+                keys = [fragment_keys(s, frequent, like) for s in sets]
+                ends = np.cumsum([0] + [len(k) for k in keys])
+                flat = np.concatenate(keys).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in names), pa.array([len(s) for s in sets], pa.int64()), pa.array([xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))],
-                    [*names, "n", "same", "heads"],
+                    [*names, "n", "same", "keys"],
                 )
 
     names = ["row", "doc_id", "text_hash"]
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select(*names, "text").mapInArrow(run, f"row long, doc_id {kind}, text_hash long, n long, same binary, heads array<long>")
+    return docs.select(*names, "text").mapInArrow(run, f"row long, doc_id {kind}, text_hash long, n long, same binary, keys array<long>")
 
 
 def _overlap(a: list[np.ndarray], b: list[np.ndarray], apart: int) -> bool:
@@ -196,12 +215,12 @@ def similar_groups(docs: DataFrame, like: Similarity, text: str = "text", id_col
     numbered = rows.withColumn("row", F.monotonically_increasing_id())
     sketches = materialize(_sketches(numbered, like, frequent_grams(rows, like.words)), "sketches")
     first = sketches.filter("n > 0").groupBy("same").agg(F.min("row").alias("row"), F.min("doc_id").alias("least_id"))
-    heads = sketches.join(first.select("row"), "row", "left_semi").select("row", "n", F.explode("heads").alias("head"))
-    by_size = Window.partitionBy("head").orderBy("n", "row")
-    # sets of one head whose sizes can match follow one another
+    keys = sketches.join(first.select("row"), "row", "left_semi").select("row", "n", F.explode("keys").alias("key"))
+    by_size = Window.partitionBy("key").orderBy("n", "row")
+    # sets of one key whose sizes can match follow one another
     gap = F.coalesce((100 * F.lag("n").over(by_size) < like.percent * F.col("n")).cast("int"), F.lit(0))
-    runs = heads.withColumn("gap", gap).withColumn("run", F.sum("gap").over(by_size))
-    pairs = runs.withColumn("a", F.first("row").over(Window.partitionBy("head", "run").orderBy("n", "row"))).select("a", F.col("row").alias("b")).filter("a <> b")
+    runs = keys.withColumn("gap", gap).withColumn("run", F.sum("gap").over(by_size))
+    pairs = runs.withColumn("a", F.first("row").over(Window.partitionBy("key", "run").orderBy("n", "row"))).select("a", F.col("row").alias("b")).filter("a <> b")
     clusters = connected_components(pairs).withColumnRenamed("node", "row").withColumnRenamed("component", "cluster")
     members = sketches.select("row", "doc_id", "text_hash").join(clusters, "row")
     links = materialize(_links(members, rows, like), "links")
