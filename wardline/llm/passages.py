@@ -159,10 +159,11 @@ def repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS, keep_text: bool
         known, first = received(back)
         parts, rows = [], []
         for owner, ids, bodies in text_slices(table):
-            split, words, number, starts = _windows(bodies, size)
-            parts.append((ids, bodies, split, number, starts, joined(words, size)[starts] if len(starts) else words[:0], owner[number[starts]]))
-        here, least = least_owners(np.concatenate([p[5] for p in parts]), np.concatenate([p[6] for p in parts]))
-        for ids, bodies, split, number, starts, names, own in parts:
+            _, words, number, starts = _windows(bodies, size)
+            # words are split again below: those of a whole chunk would take many times the memory of its text
+            parts.append((ids, bodies, number, starts, joined(words, size)[starts] if len(starts) else words[:0], owner[number[starts]]))
+        here, least = least_owners(np.concatenate([p[4] for p in parts]), np.concatenate([p[5] for p in parts]))
+        for ids, bodies, number, starts, names, own in parts:
             earlier = least[found_in(names, here)] < own if len(names) else np.zeros(0, bool)
             at = found_in(names, known)
             earlier[at >= 0] |= first[at[at >= 0]] < own[at >= 0]
@@ -170,7 +171,8 @@ def repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS, keep_text: bool
             change[starts[earlier]] += 1
             change[starts[earlier] + size] -= 1
             gone, begin = np.cumsum(change)[: len(number)] > 0, 0
-            for doc_id, body, words in zip(ids, bodies, split, strict=True):
+            for doc_id, body in zip(ids, bodies, strict=True):
+                words = body.split()
                 mask = gone[begin : begin + len(words)]
                 begin += len(words)
                 kept = b" ".join([w for w, g in zip(words, mask.tolist(), strict=True) if not g] if mask.any() else words)

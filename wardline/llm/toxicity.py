@@ -29,6 +29,8 @@ THRESHOLD = 0.3
 FRAME = b"\x01\x02\x03\x04\x05\x06\x07\x08 "
 BEGINNINGS = range(3, 11)
 DICTIONARY_BYTES = 8000
+#: Distinct words whose lengths a task keeps; workers hold on to that memory in later stages.
+REMEMBERED_WORDS = 250_000
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,7 @@ class WindowScorer:
     def __init__(self, model: ToxicityModel):
         self.model = model
         self.toxic, self.ordinary = self._compressor(model.toxic), self._compressor(model.ordinary)
-        self.saved = Remembered(self._compress, 1_000_000)
+        self.saved = Remembered(self._compress, REMEMBERED_WORDS)
 
     @staticmethod
     def _compressor(content: bytes):
