@@ -46,6 +46,20 @@ def snake_case(name: str) -> str:
     return s or "blank"
 
 
+def column_names(levels, taken=()) -> dict[str, str]:
+    """A column name of its own for each level: the snake-cased level, numbered from 2 where the name is taken."""
+    used, names = {t.lower() for t in taken}, {}
+    for level in levels:
+        base = name = snake_case(level)
+        n = 1
+        while name in used:
+            n += 1
+            name = f"{base}_{n}"
+        used.add(name)
+        names[level] = name
+    return names
+
+
 def sentence_case(text: str | Column) -> Column:
     """First letter upper case, the rest lower case (unlike ``initcap``, which capitalises every word)."""
     text = _col(text)
