@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline import constants as K
@@ -367,8 +367,7 @@ class Study:
         )
         j = link_on_date(days, doses, how="left")
         kept = j.where(F.col("admin_id").isNull() | F.col("dose_start_datetime").between(F.col("start_datetime"), F.col("end_datetime")))
-        flags = kept.groupBy(F.col("encounter_key").alias("__e")).agg((F.count("admin_id") == 0).alias("adm_no_drugs"))
-        out = kept.join(flags, F.col("encounter_key") == F.col("__e"), "inner")
+        out = kept.where(F.col("encounter_key").isNotNull()).withColumn("adm_no_drugs", F.count("admin_id").over(Window.partitionBy("encounter_key")) == 0)
         return self._keep(out.select(
             "encounter_key", "date", "admin_id", "project_id", "patient_class", "tfc_name", "hosp_days_adms",
             F.col("start_datetime").alias("stay_start_datetime"), F.col("end_datetime").alias("stay_end_datetime"),
@@ -392,8 +391,7 @@ class Study:
             "drug_code", "drug_name", "drug_therapeutic_class_name", "admins_this_period",
         )
         j = link_on_date(days, orders, how="left")
-        flags = j.groupBy(F.col("encounter_key").alias("__e")).agg((F.count("order_id") == 0).alias("adm_no_drugs"))
-        out = j.join(flags, F.col("encounter_key") == F.col("__e"), "inner")
+        out = j.where(F.col("encounter_key").isNotNull()).withColumn("adm_no_drugs", F.count("order_id").over(Window.partitionBy("encounter_key")) == 0)
         return self._keep(out.select(
             "encounter_key", "date", "order_id", "project_id", "patient_class", "tfc_name",
             F.col("start_datetime").alias("stay_start_datetime"), F.col("end_datetime").alias("stay_end_datetime"),
