@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wardline.llm import exact_dedup, html, language, merging, neighbours, packing, passages, pieces, similar, suffixes, toxicity
+from wardline.llm import chunks, exact_dedup, html, language, merging, neighbours, packing, passages, pieces, similar, suffixes, toxicity
 from wardline.llm.common import tokenizer_path
 from wardline.llm.components import connected_components
 
@@ -94,6 +94,23 @@ def test_repeated_passages_equal_a_search_of_all_windows(spark, docs, texts):
     assert passages.repeated_passages(_empty(spark)).count() == 0
 
 
+def test_chunks_do_not_grow_with_the_table(spark):
+    docs = spark.range(4000).selectExpr("id as doc_id", "repeat('word ', 1 + id % 40) as text")
+    count = chunks.chunk_count(docs, most_bytes=10_000)
+    sizes = chunks.in_chunks(docs, count).groupBy("chunk").agg(F.sum(F.octet_length("text")).alias("n"))
+    assert sizes.agg(F.max("n")).first()[0] < 25_000
+    assert chunks.chunk_count(_empty(spark)) == 8
+
+
+def test_window_symbols_fill_all_key_ranges_alike():
+    words = np.random.default_rng(1).integers(1 << 62, size=60_000, dtype=np.uint64)
+    symbols = np.unique(passages.window_symbols(words, np.zeros(len(words), np.int64)))
+    sent = chunks.to_buckets(0, symbols, np.zeros(len(symbols), np.int64), 8)
+    sizes = [len(k.as_py()) for k in sent["keys"]]
+    assert len(sizes) == 8
+    assert max(sizes) < 1.2 * min(sizes)
+
+
 def test_repeated_strings_equal_a_search_of_all_strings(spark, docs, texts):
     first = {}
     for i, t in texts:

@@ -15,13 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KEYS = "chunk int, bucket int, keys binary, owners binary"
+#: Text of a chunk on average at most; a task holds one chunk at a time, so its memory does not grow with the table.
+CHUNK_BYTES = 8 << 20
 #: Owner of rows without an id: they come after all others.
 NO_OWNER = np.iinfo(np.int64).max
 
 
-def chunk_count(docs: DataFrame) -> int:
-    """As many chunks as the session has shuffle partitions, which are sized so that one fits a task."""
-    return int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def chunk_count(docs: DataFrame, text: str = "text", most_bytes: int = CHUNK_BYTES) -> int:
+    """So many chunks that one has ``most_bytes`` of text on average, and at least one for every shuffle partition."""
+    size = docs.agg(F.sum(F.octet_length(F.col(text).cast("binary")))).first()[0] or 0
+    return max(-(-size // most_bytes), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def in_chunks(docs: DataFrame, chunks: int, text: str = "text", id_col: str = "doc_id", carry: list[str] | None = None) -> DataFrame:

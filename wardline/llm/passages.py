@@ -75,6 +75,7 @@ def name_pairs(old: Symbols, text: np.ndarray, level: int) -> tuple[Symbols, np.
 def window_symbols(words: np.ndarray, text: np.ndarray, size: int = WINDOW_WORDS) -> np.ndarray:
     """For the window at each word the symbol that it stands for: the highest settled in it, of these the least.
 
+    Symbols are returned scrambled, as the least ones would crowd the low key ranges.
     Windows that run over the end of a text get a value too, which means nothing.
     """
     n, found = len(words), []
@@ -99,7 +100,7 @@ def window_symbols(words: np.ndarray, text: np.ndarray, size: int = WINDOW_WORDS
     if len(left):
         value = np.append(mixed(words, 9) >> np.uint64(2) | np.uint64(LEVELS << 62), np.full(size, none))
         best[left] = np.min([value[left + d] for d in range(size)], axis=0)
-    return best
+    return mixed(best, 10)
 
 
 def _windows(texts: list[bytes], size: int) -> tuple[list[list[bytes]], np.ndarray, np.ndarray, np.ndarray]:
@@ -121,7 +122,7 @@ def repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS, keep_text: bool
     without an id counts as the last of all, rows of equal id do not count as
     earlier than one another, and a null text has no words.
     """
-    count = chunk_count(docs)
+    count = chunk_count(docs, text)
     texts = in_chunks(docs, count, text, id_col, carry)
     result = "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"
     if carry:

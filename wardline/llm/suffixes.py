@@ -142,7 +142,7 @@ def repeated_strings(docs: DataFrame, size: int = STRING_BYTES, places: int = PL
     null.  A null text is empty.  A row without an id comes after all others;
     rows with equal ids count as one document at the same places.
     """
-    count = chunk_count(docs)
+    count = chunk_count(docs, text)
     texts = in_chunks(docs, count, text, id_col)
 
     def anchors(table: pa.Table) -> pa.Table:
