@@ -111,12 +111,18 @@ def test_window_symbols_fill_all_key_ranges_alike():
     assert max(sizes) < 1.2 * min(sizes)
 
 
-def test_repeated_strings_equal_a_search_of_all_strings(spark, docs, texts):
+@pytest.mark.parametrize("most_suffixes", [0, 20, suffixes.MOST_SUFFIXES])
+def test_repeated_strings_equal_a_search_of_all_strings(spark, docs, texts, most_suffixes):
+    # invented lines that many documents have between different texts, one shorter and one longer than a string
+    rng = random.Random(5)
+    short, long = ("".join(rng.choices("abcdefgh ", k=n)) for n in (90, 170))
+    lines = [(None if i % 20 == 0 else 1000 + i // 2, "".join(rng.choices("xyz ", k=rng.randint(0, 60))) + (short, long)[i % 3 > 0] + "".join(rng.choices("uvw ", k=rng.randint(20, 80)))) for i in range(150)]
+    docs, texts = docs.select("doc_id", "text").union(spark.createDataFrame(lines, "doc_id long, text string")), texts + lines
     first = {}
     for i, t in texts:
         b = t.encode()
         for j in range(len(b) - 99):
-            first[b[j : j + 100]] = min(first.get(b[j : j + 100], (float("inf"), 0)), (_order(i), j))
+            first[b[j : j + 100]] = min(first.get(b[j : j + 100], (float("inf"), j)), (_order(i), j))
     expected = []
     for i, t in texts:
         b = t.encode()
@@ -126,7 +132,7 @@ def test_repeated_strings_equal_a_search_of_all_strings(spark, docs, texts):
                 gone[j : j + 100] = b"\1" * 100
         kept = bytes(c for c, g in zip(b, gone, strict=True) if not g)
         expected.append((i, len(b), sum(gone), len([s for s in bytes(gone).split(b"\0") if s]), hashlib.sha256(kept).hexdigest()))
-    found = [tuple(r) for r in suffixes.repeated_strings(docs).drop("kept").collect()]
+    found = [tuple(r) for r in suffixes.repeated_strings(docs, most_suffixes=most_suffixes).drop("kept").collect()]
     assert sorted(found, key=str) == sorted(expected, key=str)
     assert suffixes.repeated_strings(_empty(spark)).count() == 0
 

@@ -52,8 +52,11 @@ def to_buckets(chunk: int, keys: np.ndarray, owners: np.ndarray, buckets: int) -
     return pa.table([pa.array([chunk] * len(b), pa.int32()), pa.array(b, pa.int32()), pa.array(k, pa.binary()), pa.array(o, pa.binary())], ["chunk", "bucket", "keys", "owners"])
 
 
-def meet(sent: DataFrame) -> DataFrame:
-    """For every chunk the keys that other chunks have sent too, with the smallest owner of all, in the form of ``KEYS``."""
+def meet(sent: DataFrame, total: bool = False) -> DataFrame:
+    """For every chunk the keys that other chunks have sent too, with the smallest owner of all, in the form of ``KEYS``.
+
+    If ``total`` is set, the owners are counts, and their sum comes back.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -65,7 +68,8 @@ def meet(sent: DataFrame) -> DataFrame:
         starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
         sizes = np.diff(np.append(starts, len(keys)))
         shared = np.repeat(sizes > 1, sizes)
-        keys, owners, source = keys[shared], np.repeat(owners[starts], sizes)[shared], source[shared]
+        answers = np.add.reduceat(owners, starts) if total and len(starts) else owners[starts]
+        keys, owners, source = keys[shared], np.repeat(answers, sizes)[shared], source[shared]
         order = np.argsort(source, kind="stable")
         keys, owners = keys[order], owners[order]
         cuts = np.searchsorted(source[order], np.arange(len(found) + 1)).tolist()

@@ -10,6 +10,11 @@ merges the runs and yields the common prefixes of neighbours on the way.  They
 tell which suffixes agree on how many bytes.  Together with fingerprints of
 the bytes before the anchors, this settles for every string around an anchor
 whether it also starts earlier.
+
+Suffixes that begin alike have to be merged in one place.  Where there are too
+many of them, as after a line that most documents have, the chunks exchange
+fingerprints of the single strings around these anchors instead, each distinct
+one once with its earliest place.
 """
 
 from __future__ import annotations
@@ -31,8 +36,12 @@ STRING_BYTES = 100
 #: Places that a string's anchor is chosen from; the bytes after an anchor that lie in the string are at least the rest.
 PLACES = 51
 SLICE_BYTES = 2 << 20
-RUNS = "chunk int, bucket int, shared binary, lengths binary, rests binary, before binary, owner binary, row binary, place binary, least binary, most binary"
-SPANS = "chunk int, row binary, start binary, stop binary"
+#: Anchors with the same bytes behind them whose suffixes are merged; of more, the strings are compared one by one.
+MOST_SUFFIXES = 1000
+#: A row has a run of suffixes, or strings with the owners and places where they start first, or the keys of frequent anchors.
+RUNS = "chunk int, bucket int, shared binary, lengths binary, rests binary, before binary, owner binary, row binary, place binary, least binary, most binary, strings binary, frequent binary"
+#: What comes back: spans of rows, or strings that start earlier in another chunk, or the keys as they were sent.
+SPANS = "chunk int, row binary, start binary, stop binary, strings binary, frequent binary"
 
 
 @dataclass
@@ -103,6 +112,33 @@ def _first_of_each(keys: np.ndarray, owners: np.ndarray, places: np.ndarray) ->
     return first
 
 
+def _strings(a: Anchors, chosen: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fingerprints of all strings of the chosen anchors, where they start in the joined texts, and the number of each one's anchor."""
+    at = np.flatnonzero(chosen)
+    n = a.most[at] - a.least[at] + 1
+    anchor = np.repeat(at, n)
+    start = (a.place - a.most)[anchor] + np.arange(len(anchor)) - np.repeat(np.cumsum(n) - n, n)
+    joined = a.joined
+    return np.fromiter((xxh3_64_intdigest(joined[i : i + size]) for i in start.tolist()), np.uint64, len(start)), start, anchor
+
+
+def _earliest(keys: np.ndarray, owners: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct keys with their smallest owner and its smallest place."""
+    order = np.lexsort((places, owners, keys))
+    keys = keys[order]
+    first = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+    return keys[first], owners[order][first], places[order][first]
+
+
+def _known_elsewhere(sent: list[dict]) -> list[tuple]:
+    """Rows of ``SPANS`` with the strings of each chunk that start earlier in another one."""
+    found = [tuple(np.frombuffer(r[c], t) for c, t in (("strings", np.uint64), ("owner", np.int64), ("place", np.int64))) for r in sent]
+    keys, owner, place = (np.concatenate([f[i] for f in found]) for i in range(3))
+    later = ~_first_of_each(keys, owner, place)
+    cuts = np.cumsum([0] + [len(f[0]) for f in found]).tolist()
+    return [(r["chunk"], None, None, None, keys[i:j][later[i:j]].tobytes(), None) for r, i, j in zip(sent, cuts, cuts[1:], strict=False) if later[i:j].any()]
+
+
 def _chunk_anchors(table: pa.Table, size: int, places: int):
     for owner, ids, texts in text_slices(table, SLICE_BYTES):
         a = find_anchors(texts, size, places)
@@ -134,7 +170,7 @@ def resolve(shared: np.ndarray, before: np.ndarray, owner: np.ndarray, place: np
     return start, stop
 
 
-def repeated_strings(docs: DataFrame, size: int = STRING_BYTES, places: int = PLACES, keep_text: bool = False, text: str = "text", id_col: str = "doc_id") -> DataFrame:
+def repeated_strings(docs: DataFrame, size: int = STRING_BYTES, places: int = PLACES, keep_text: bool = False, text: str = "text", id_col: str = "doc_id", most_suffixes: int = MOST_SUFFIXES) -> DataFrame:
     """Removes every byte covered by a string of ``size`` bytes that also starts earlier: in a document with a smaller id, or further ahead in the same one.
 
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept`` for
@@ -148,23 +184,29 @@ def repeated_strings(docs: DataFrame, size: int = STRING_BYTES, places: int = PL
     def anchors(table: pa.Table) -> pa.Table:
         keys = [_anchor_keys(a, size, places) for a, *_ in _chunk_anchors(table, size, places)]
         found, n = np.unique(np.concatenate(keys) if keys else np.zeros(0, np.uint64), return_counts=True)
-        # the owner column says whether the key occurs twice here
-        return to_buckets(table["chunk"][0].as_py(), found, (n < 2).astype(np.int64), count)
+        return to_buckets(table["chunk"][0].as_py(), found, n.astype(np.int64), count)
 
     def runs(table: pa.Table, back: pa.Table) -> pa.Table:
-        known, _ = received(back)
+        known, total = received(back)
         parts = []
         for a, owner, place, rows, _ in _chunk_anchors(table, size, places):
             key = _anchor_keys(a, size, places)
             around, begin, stop = _surroundings(a, size, places)
             parts.append((key, around, owner, place, rows[a.text], a.least, a.most, a, begin, stop))
         if not parts:
-            return _runs([])
+            return _table([], RUNS)
         key, around, owner, place, row, least, most = (np.concatenate([p[i] for p in parts]) for i in range(7))
         values, n = np.unique(key, return_counts=True)
-        chosen = ((found_in(key, known) >= 0) | (n[np.searchsorted(values, key)] > 1)) & _first_of_each(around, owner, place)
-        suffixes, before, offset = [], [], 0
-        for *_, a, begin, stop in parts:
+        at = found_in(values, known)
+        n[at >= 0] = total[at[at >= 0]]
+        n = n[np.searchsorted(values, key)]
+        first = _first_of_each(around, owner, place)
+        chosen, singly = (n > 1) & (n <= most_suffixes) & first, (n > most_suffixes) & first
+        suffixes, before, strings, offset = [], [], [], 0
+        for _, _, own, where, *_, a, begin, stop in parts:
+            if (alone := singly[offset : offset + len(begin)]).any():
+                name, start, anchor = _strings(a, alone, size)
+                strings.append(_earliest(name, own[anchor], where[anchor] - a.place[anchor] + start))
             for i in np.flatnonzero(chosen[offset : offset + len(begin)]).tolist():
                 p = int(a.place[i])
                 suffixes.append(a.joined[p : stop[i]])
@@ -180,11 +222,28 @@ def repeated_strings(docs: DataFrame, size: int = STRING_BYTES, places: int = PL
                 part = order[i:j]
                 own = at[part]
                 columns = (owner[own], row[own], place[own], least[own].astype(np.uint8), most[own].astype(np.uint8))
-                rows.append((chunk, b, *front_coded([suffixes[x] for x in part]), b"".join([before[x] for x in part]), *(c.tobytes() for c in columns)))
-        return _runs(rows)
+                rows.append((chunk, b, *front_coded([suffixes[x] for x in part]), b"".join([before[x] for x in part]), *(c.tobytes() for c in columns), None, None))
+        if strings:
+            name, own, where = _earliest(*(np.concatenate([s[i] for s in strings]) for i in range(3)))
+            bucket = (name >> np.uint64(33)).astype(np.int64) % count
+            order = np.argsort(bucket, kind="stable")
+            cuts = np.searchsorted(bucket[order], np.arange(count + 1)).tolist()
+            for b, (i, j) in enumerate(zip(cuts, cuts[1:], strict=False)):
+                if j > i:
+                    part = order[i:j]
+                    rows.append((chunk, b, *[None] * 4, own[part].tobytes(), None, where[part].tobytes(), None, None, name[part].tobytes(), None))
+            rows.append((chunk, chunk, *[None] * 10, np.unique(key[singly]).tobytes()))
+        return _table(rows, RUNS)
 
     def merged(table: pa.Table) -> pa.Table:
         sent = table.to_pylist()
+        rows = [(r["chunk"], None, None, None, None, r["frequent"]) for r in sent if r["frequent"]]
+        if strings := [r for r in sent if r["strings"]]:
+            rows += _known_elsewhere(strings)
+        sent = [r for r in sent if r["shared"] is not None]
+        return _table(rows + (_repeats(sent) if sent else []), SPANS)
+
+    def _repeats(sent: list[dict]) -> list[tuple]:
         run, at, shared = merge([(r["shared"], decoded(r["shared"], r["lengths"], r["rests"])) for r in sent])
         place_of = np.cumsum([0] + [len(r["lengths"]) for r in sent])[run] + at
         owner, row, place, least, most = (np.concatenate([np.frombuffer(r[c], t) for r in sent])[place_of] for c, t in (("owner", np.int64), ("row", np.uint64), ("place", np.int64), ("least", np.uint8), ("most", np.uint8)))
@@ -194,19 +253,35 @@ def repeated_strings(docs: DataFrame, size: int = STRING_BYTES, places: int = PL
         for i, r in enumerate(sent):
             own = np.flatnonzero((run == i) & (stop > start))
             if len(own):
-                rows.append((r["chunk"], row[own].tobytes(), start[own].tobytes(), stop[own].tobytes()))
-        columns = list(zip(*rows, strict=True)) or [()] * 4
-        return pa.table([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])], ["chunk", "row", "start", "stop"])
+                rows.append((r["chunk"], row[own].tobytes(), start[own].tobytes(), stop[own].tobytes(), None, None))
+        return rows
+
+    def _repeated_singly(parts: list[tuple], first: np.ndarray, frequent: np.ndarray, elsewhere: np.ndarray) -> list[np.ndarray]:
+        """For each part where strings of frequent anchors start that also start earlier."""
+        found, offset = [], 0
+        for _, owner, place, _, a, _ in parts:
+            chosen = first[offset : offset + len(place)] & (found_in(_anchor_keys(a, size, places), frequent) >= 0)
+            offset += len(place)
+            name, start, anchor = _strings(a, chosen, size)
+            found.append((name, owner[anchor], place[anchor] - a.place[anchor] + start, start))
+        name, owner, place = (np.concatenate([f[i] for f in found]) for i in range(3))
+        later = ~_first_of_each(name, owner, place) | (found_in(name, elsewhere) >= 0)
+        cuts = np.cumsum([0] + [len(f[0]) for f in found]).tolist()
+        return [f[3][later[i:j]] for f, i, j in zip(found, cuts, cuts[1:], strict=False)]
 
     def keep(table: pa.Table, back: pa.Table) -> pa.Table:
-        row, start, stop = (np.concatenate([np.frombuffer(v.as_py(), t) for v in back[c]] or [np.zeros(0, t)]) for c, t in (("row", np.uint64), ("start", np.int64), ("stop", np.int64)))
+        columns = (("row", np.uint64), ("start", np.int64), ("stop", np.int64), ("strings", np.uint64), ("frequent", np.uint64))
+        row, start, stop, elsewhere, frequent = (np.concatenate([np.zeros(0, t), *(np.frombuffer(v.as_py(), t) for v in back[c] if v.is_valid)]) for c, t in columns)
         order = np.argsort(row, kind="stable")
         row, start, stop = row[order], start[order], stop[order]
         parts = [(*_surroundings(a, size, places)[:1], owner, place, rows, a, more) for a, owner, place, rows, more in _chunk_anchors(table, size, places)]
         first = _first_of_each(*(np.concatenate([p[i] for p in parts]) for i in range(3)))
+        singly = _repeated_singly(parts, first, np.sort(frequent), np.sort(elsewhere)) if len(frequent) else [np.zeros(0, np.int64)] * len(parts)
         results, offset = [], 0
-        for _, _, place, rows, a, (ids, texts, begins) in parts:
+        for (_, _, place, rows, a, (ids, texts, begins)), strings in zip(parts, singly, strict=True):
             change = np.zeros(len(a.joined) + 1, np.int32)
+            np.add.at(change, strings, 1)
+            np.add.at(change, strings + size, -1)
             again = ~first[offset : offset + len(place)]
             offset += len(place)
             np.add.at(change, (a.place - a.most)[again], 1)
@@ -226,15 +301,15 @@ def repeated_strings(docs: DataFrame, size: int = STRING_BYTES, places: int = PL
         return pa.table([pa.array(c, k) for c, k in zip(zip(*results, strict=True), kinds, strict=True)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
     by_chunk = texts.groupBy("chunk")
-    shared = meet(by_chunk.applyInArrow(anchors, KEYS))
+    shared = meet(by_chunk.applyInArrow(anchors, KEYS), total=True)
     spans = by_chunk.cogroup(shared.groupBy("chunk")).applyInArrow(runs, RUNS).groupBy("bucket").applyInArrow(merged, SPANS)
     return by_chunk.cogroup(spans.groupBy("chunk")).applyInArrow(keep, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
 
-def _runs(rows: list[tuple]) -> pa.Table:
-    names = [c.split()[0] for c in RUNS.split(", ")]
+def _table(rows: list[tuple], schema: str) -> pa.Table:
+    names, kinds = zip(*(c.split() for c in schema.split(", ")), strict=True)
     columns = list(zip(*rows, strict=True)) or [()] * len(names)
-    return pa.table([pa.array(c, pa.int32() if i < 2 else pa.binary()) for i, c in enumerate(columns)], names)
+    return pa.table([pa.array(c, pa.int32() if k == "int" else pa.binary()) for c, k in zip(columns, kinds, strict=True)], list(names))
 
 
 def document_strings(spark: SparkSession, folder: str) -> DataFrame:
