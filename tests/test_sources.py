@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from wardline.plans.cleaning import ingest_raw_extracts
 from wardline.sources.extracts import ingest_csv_extract, read_extracts, write_routed
 
 
@@ -19,6 +20,21 @@ def test_csv_rows_that_do_not_parse_are_quarantined(spark, scratch_dir):
     assert {r.table_name for r in bad.collect()} == {"patient_demographics"}
 
 
+def test_ingest_writes_typed_tables_and_a_quarantine(spark, scratch_dir):
+    from tests.tables import write_extracts
+
+    folder, out = write_extracts(spark, os.path.join(scratch_dir, "raw")), os.path.join(scratch_dir, "tables")
+    # made-up demographics rows; the second has a malformed date
+    with open(os.path.join(folder, "patient_demographics.csv"), "w") as f:
+        f.write("project_id,date_of_birth,sex\n1,2015-01-01,F\n3,not-a-date,M\n")
+    found = {r.table_name: (r.rows_typed, r.rows_quarantined) for r in ingest_raw_extracts(spark, folder, out_dir=out).collect()}
+    assert found["patient_demographics"] == (1, 1)
+    (run,) = os.listdir(out)
+    assert set(os.listdir(os.path.join(out, run, "raw"))) == {*found, "quarantine"}
+    assert dict(spark.read.parquet(os.path.join(out, run, "raw", "patient_demographics", "*")).dtypes)["project_id"] == "bigint"
+    assert "not-a-date" in spark.read.parquet(os.path.join(out, run, "raw", "quarantine", "*")).first().raw_line
+
+
 def test_parquet_extracts_get_the_declared_types(spark, scratch_dir):
     from tests.tables import write_extracts
 

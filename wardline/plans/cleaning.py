@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,9 @@ from wardline import constants as K
 from wardline.functions.dates import date_of, elapsed_minutes, ntz, iso_week, iso_year, month_start, week_start, weekday_name, working_day
 from wardline.functions.text import contains_any
 from wardline.operators.profile import column_profile
-from wardline.plans.outputs import written
+from wardline.plans.outputs import run_folder, written
 from wardline.plans.stages import CLASS_COLS, StudyParams, _ORDER_BLOCK_SQL, study_for, with_stages, working_day_sql
-from wardline.sources.extracts import EXTRACT_SCHEMAS
+from wardline.sources.extracts import EXTRACT_SCHEMAS, checkpoint_dir
 
 
 @written()
@@ -165,22 +166,24 @@ def study_calendar(spark: SparkSession, folder: str, params: StudyParams | None
     )
 
 
-def ingest_raw_extracts(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
-    """Typed-ingest summary of the delivered extract files: rows kept and quarantined per table.
+def ingest_raw_extracts(spark: SparkSession, folder: str, params: StudyParams | None = None, out_dir: str | None = None) -> DataFrame:
+    """Writes typed stage tables and a quarantine of rows that do not parse; returns the rows of each table.
 
-    Parquet extracts are read with the declared schema; CSV extracts
-    (``<name>.csv``) go through :func:`wardline.sources.extracts.ingest_csv_extract`,
-    which quarantines rows that do not parse.  Use
-    :func:`wardline.plans.refresh.ingest_extracts` to write the typed stage
-    tables and the quarantine table.
+    The tables lie in ``raw/<name>`` and ``raw/quarantine`` of a folder for the
+    present input files below ``out_dir`` (default: a place of the running
+    application's own below the checkpoint folder).  CSV extracts
+    (``<name>.csv``) are parsed with the declared schemas, Parquet extracts
+    read with them.
     """
-    from wardline.plans.refresh import typed_extracts
+    from wardline.plans.refresh import ingest_extracts
 
+    root = out_dir or os.path.join(checkpoint_dir(spark), "tables", spark.sparkContext.applicationId)
+    paths = ingest_extracts(spark, folder, run_folder(spark, folder, root, params))
+    quarantine = spark.read.parquet(paths["quarantine"])
     parts = []
-    for name, (typed, bad) in typed_extracts(spark, folder).items():
-        schema = EXTRACT_SCHEMAS[name]
-        n_bad = bad.select(F.count(F.lit(1))).scalar()
-        good = typed.agg(F.count(F.lit(1)).alias("n"), *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in schema.fieldNames()])
+    for name, schema in EXTRACT_SCHEMAS.items():
+        n_bad = quarantine.where(F.col("table_name") == name).select(F.count(F.lit(1))).scalar()
+        good = spark.read.parquet(paths[name]).agg(F.count(F.lit(1)).alias("n"), *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in schema.fieldNames()])
         nulls = F.array(*[F.col(f"null_{c}") for c in schema.fieldNames()])
         parts.append(good.select(
             F.lit(name).alias("table_name"), F.col("n").cast("bigint").alias("rows_typed"),
