@@ -235,6 +235,21 @@ def test_main_text_leaves_out_everything_else():
     assert html.main_text("", weights) == "" and html.main_text("<p", weights) in ("", "<p")
 
 
+@pytest.mark.parametrize("name", ["content has-sidebar", "no-comments", "header-fixed"])
+@pytest.mark.parametrize("tag", ["article", "section"])
+def test_main_text_stays_in_a_wrapper_named_after_its_surroundings(name, tag):
+    # an invented page
+    body = "The river rose all night and the bridge was closed by noon"
+    page = f"<body><div class='{name}'><{tag}><p>{body}</p></{tag}><div class='comments'>Nice post, thanks</div></div><div class='related'><{tag}>More news</{tag}></div><div class='site-footer'>Contact us</div></body>"
+    assert html.main_text(page, html.PageWeights()) == body
+
+
+def test_long_comments_are_not_the_main_text():
+    # an invented page
+    page = f"<body><p>A short note on rivers</p><div class='comments'>{'I disagree with this. ' * 20}</div></body>"
+    assert html.main_text(page, html.PageWeights()) == "A short note on rivers"
+
+
 def test_neighbours_find_nine_of_ten(spark):
     rng = np.random.default_rng(2)
     x = rng.standard_normal((3000, 16)) * rng.uniform(0.5, 2, (3000, 1))

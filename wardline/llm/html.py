@@ -12,6 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 from html import unescape
 from math import log
 
@@ -33,6 +34,8 @@ RAW = re.compile(r"(?:script|style|textarea|title|noscript|template)$")
 MARKUP = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?>[^>\"']+|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>", re.S)
 NAMED = re.compile(r"\b(?:class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 ARTICLE = ("article", "main")
+ARTICLE_TAG = re.compile(r"<(?:article|main)(?=[\s/>])", re.I)
+RAW_ELEMENT = re.compile(r"<(script|style|textarea|title|noscript|template)(?=[\s/>]).*?</\1\s*>", re.I | re.S)
 
 
 @dataclass(frozen=True)
@@ -43,13 +46,48 @@ class PageWeights:
     tag: dict[str, float] = field(default_factory=dict)
 
 
+class _Page:
+    """Tells elements that wrap a page's article from those beside it."""
+
+    def __init__(self, html: str):
+        self.html = html
+
+    @cached_property
+    def articles(self) -> list[int]:
+        return [m.start() for m in ARTICLE_TAG.finditer(self.html)]
+
+    @cached_property
+    def words(self) -> int:
+        return self._words(self.html)
+
+    @staticmethod
+    def _words(html: str) -> int:
+        return len(MARKUP.sub(" ", RAW_ELEMENT.sub(" ", html)).split())
+
+    def wrapped_by(self, start: int, end: int, named: list[str]) -> bool:
+        """Whether an element has all marked articles, or the first one and most words, or just most words where none is marked.
+
+        A name of its own, such as ``comments``, says what the element is, however
+        long; as a part of another, as in ``no-comments``, it may say what is around.
+        """
+        if self.articles:
+            if not start <= self.articles[0] < end:
+                return False
+            if self.articles[-1] < end:
+                return True
+        if any(DROPPED_CLASS.fullmatch(n) for v in named for n in v.split()):
+            return False
+        return 2 * self._words(self.html[start:end]) > self.words
+
+
 def page_parts(html: str) -> Iterator[tuple[str, str, bool]]:
     """Tags as ``(name, "", dropped)``, closing ones with a slash, and text as ``("", text, dropped)``.
 
     An element that is dropped ends at its closing tag; without one it is
     taken for a slip of the author's and only the tag itself is dropped.
+    An element that wraps the article is not dropped for its class or id.
     """
-    at, skip, size = 0, 0, len(html)
+    at, skip, size, page = 0, 0, len(html), _Page(html)
     while at < size:
         found = MARKUP.search(html, at)
         start = found.start() if found else size
@@ -63,8 +101,12 @@ def page_parts(html: str) -> Iterator[tuple[str, str, bool]]:
             continue
         if not slash and name not in VOID:
             raw = RAW.match(name)
-            if at > skip and (name in DROPPED or (rest and any(DROPPED_CLASS.search(a or b or c) for a, b, c in NAMED.findall(rest)) and name not in ("html", "body", *ARTICLE))):
-                skip = max(skip, _end(html, name, at, nested=not raw))
+            if at > skip:
+                named = [v for a, b, c in NAMED.findall(rest) if DROPPED_CLASS.search(v := a or b or c)] if rest and name not in ("html", "body", *ARTICLE) else []
+                if name in DROPPED or named:
+                    end = _end(html, name, at, nested=not raw)
+                    if name in DROPPED or not page.wrapped_by(at, end, named):
+                        skip = max(skip, end)
             if raw:
                 yield name, "", True
                 at = _end(html, name, at, nested=False)
