@@ -39,6 +39,8 @@ def census(
 ) -> DataFrame:
     """Intervals present on each date, without expanding intervals to days.
 
+    Dates may also be whole numbers, such as hours since a fixed time.
+
     Each interval contributes +1 at its start date and -1 the day after its
     end date; a running sum over the change points of each group gives the
     count, which holds until the next change point.  Work is proportional to
@@ -49,7 +51,7 @@ def census(
     """
     ok = df.where(F.col(start_date).isNotNull() & F.col(end_date).isNotNull() & (F.col(end_date) >= F.col(start_date)))
     deltas = ok.select(*by, F.col(start_date).alias("__d"), F.lit(1).alias("__delta")).unionByName(
-        ok.select(*by, F.date_add(F.col(end_date), 1).alias("__d"), F.lit(-1).alias("__delta"))
+        ok.select(*by, (F.col(end_date) + 1).alias("__d"), F.lit(-1).alias("__delta"))
     )
     points = deltas.groupBy(*by, "__d").agg(F.sum("__delta").alias("__delta"))
     w = Window.partitionBy(*by).orderBy("__d")
@@ -63,6 +65,21 @@ def census(
         running = running.where(F.col(count_col) > 0)
     return running.select(
         *by,
-        F.explode(F.sequence(F.col("__d"), F.date_sub(F.col("__next"), 1))).alias(date_col),
+        F.explode(F.sequence(F.col("__d"), F.col("__next") - 1)).alias(date_col),
         F.col(count_col).cast("bigint").alias(count_col),
     )
+
+
+def merge_intervals(df: DataFrame, start: str, end: str, by: Sequence[str]) -> DataFrame:
+    """Joins the intervals of each ``by`` group that overlap or follow each other without a gap.
+
+    ``start`` and ``end`` are dates or whole numbers, both included.  Reversed
+    and open intervals are left out.  A group's intervals meet in one window,
+    so ``by`` should hold the id of a person or thing.
+    """
+    ok = df.where(F.col(end) >= F.col(start)).select(*by, start, end)
+    w = Window.partitionBy(*by).orderBy(start, end)
+    reached = F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    fresh = F.coalesce(F.col(start) > reached + 1, F.lit(True)).cast("int")
+    runs = ok.withColumn("__new", fresh).withColumn("__run", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return runs.groupBy(*by, "__run").agg(F.min(start).alias(start), F.max(end).alias(end)).drop("__run")

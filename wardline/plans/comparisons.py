@@ -17,7 +17,8 @@ from wardline.functions.numeric import ratio
 from wardline.operators.stats import compare_periods, independence_tests
 from wardline.plans.cohort import weekly_day_case_activity, weekly_inpatient_activity, weekly_speciality_bed_days
 from wardline.plans.rates import doses_by_therapeutic_class
-from wardline.plans.stages import StudyParams, study_for
+from wardline.operators.variables import summarise_variables
+from wardline.plans.stages import StudyParams, study_for, with_stages
 
 
 def _long(df: DataFrame, ids: list[str], measures: list[str], extra: dict | None = None) -> DataFrame:
@@ -94,3 +95,50 @@ def drug_class_rate_comparison(spark: SparkSession, folder: str, params: StudyPa
     d = doses_by_therapeutic_class(spark, folder, params=params).where(F.col("date") >= F.lit(st.params.window_start))
     d = d.withColumn("__before", ~F.col("covid"))
     return compare_periods(d, ["patient_class", "drug_class"], "rate", "__before")
+
+
+CHARACTERISTICS = (
+    "sex", "age_years", "hosp_days_adms", "los_days", "admission_type", "admission_source", "total_drugs_ordered",
+    "total_drugs_admin", "drugs_per_los", "theatre_performed_per_adms", "theatre_procedure_ever",
+)
+
+
+def cohort_variable_summary(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
+    """Every characteristic of the cohort's stays, before and during, per class: quartiles or counts as its values call for."""
+    s = study_for(spark, folder, params).study_stays.withColumn("period", F.when(F.col("covid"), "during").otherwise("before"))
+    out = summarise_variables(s, ["patient_class"], "period", ["before", "during"], CHARACTERISTICS)
+    return out.select("patient_class", "variable", "period", "level", "level_number", "kind", "n_valid", "n_missing", "n", "pct", "median", "p25", "p75")
+
+
+# Independent DuckDB SQL, compared with the job in the tests.
+_TEXT = ("sex", "admission_type", "admission_source", "theatre_procedure_ever")
+_CELLS = "\n  UNION ALL ".join(
+    f"SELECT patient_class, covid, '{v}' AS variable, {f'CAST({v} AS VARCHAR)' if v in _TEXT else 'NULL'} AS level, {'NULL' if v in _TEXT else f'CAST({v} AS DOUBLE)'} AS level_number FROM study_stays"
+    for v in CHARACTERISTICS
+)
+COHORT_VARIABLE_SUMMARY_SQL = with_stages(
+    """
+SELECT k.patient_class, k.variable, k.period, NULL AS level, NULL AS level_number, kind, count(coalesce(c.level, CAST(c.level_number AS VARCHAR))) AS n_valid,
+  count(c.variable) - n_valid AS n_missing, NULL AS n, NULL AS pct, quantile_cont(c.level_number, 0.5) AS median, quantile_cont(c.level_number, 0.25) AS p25, quantile_cont(c.level_number, 0.75) AS p75
+FROM kinds k LEFT JOIN cells c ON c.patient_class = k.patient_class AND c.variable = k.variable AND c.covid = (k.period = 'during')
+WHERE kind = 'continuous' GROUP BY ALL
+UNION ALL
+SELECT patient_class, variable, period, level, level_number, kind, n_valid, n_missing, n, CASE WHEN n_valid > 0 THEN 100.0 * n / n_valid END, NULL, NULL, NULL
+FROM (
+  SELECT k.*, l.level, l.level_number, count(c.level) + count(c.level_number) AS n_valid, count(c.variable) - n_valid AS n_missing,
+    count(c.variable) FILTER (WHERE c.level = l.level OR c.level_number = l.level_number) AS n
+  FROM kinds k JOIN (SELECT DISTINCT patient_class, variable, level, level_number FROM cells WHERE level IS NOT NULL OR level_number IS NOT NULL) l
+    ON l.patient_class = k.patient_class AND l.variable = k.variable
+  LEFT JOIN cells c ON c.patient_class = k.patient_class AND c.variable = k.variable AND c.covid = (k.period = 'during')
+  GROUP BY ALL)
+WHERE kind = 'categorical'
+""",
+    ctes=f"""
+cells AS (
+  {_CELLS}),
+kinds AS (
+  SELECT patient_class, variable, unnest(['before', 'during']) AS period,
+    CASE WHEN count(level) + count(level_number) = 0 OR count(DISTINCT level_number) >= 10 THEN 'continuous' ELSE 'categorical' END AS kind
+  FROM cells GROUP BY patient_class, variable)
+""",
+)
