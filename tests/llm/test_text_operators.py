@@ -8,6 +8,7 @@ import collections
 import hashlib
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -244,6 +245,42 @@ def test_main_text_stays_in_a_wrapper_named_after_its_surroundings(name, tag):
     assert html.main_text(page, html.PageWeights()) == body
 
 
+ARTICLE = "<article><p>The river rose all night.</p>{}<p>The bridge was closed by noon.</p></article>"
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [  # invented pages
+        (f"<body><form action=x>{ARTICLE.format('')}<div class=footer>Contact</div></form></body>", ""),
+        ("<body><form><div><p>The river rose all night.</p><p>The bridge was closed by noon.</p></div></form></body>", ""),
+        (f"<body><nav>Home</nav>{ARTICLE.format('<div class=market-share>Shares fell a little.</div>')}</body>", "Shares fell a little."),
+        (f"<body>{ARTICLE.format('<p><a>One</a> <a>two</a> <a>three</a> <a>four</a></p>')}<p>More news</p></body>", "One two three four"),
+        (f"<body>{ARTICLE.format('<div class=share-buttons>Send this</div><div id=ad-1>Buy</div>')}<article class='comment'>I was there and saw it all</article></body>", ""),
+        (f"<body>{ARTICLE.format('<p title=it&#39;s>')}<div class='comments'><article>I was there and saw it</article></div></body>", ""),
+    ],
+)
+def test_marked_articles_are_whole_and_without_their_surroundings(page, text):
+    weights = html.PageWeights({"p": 0.8}, {"a": -2.0, "/a": -2.0})
+    assert html.main_text(page, weights) == " ".join(f"The river rose all night. {text} The bridge was closed by noon.".split())
+
+
+@pytest.mark.parametrize("tag", ["<div>", "<form>", "<script>", "<div class=ad>", "<a href='", "<b", "<p title=\""])
+def test_unclosed_tags_take_linear_time(tag):
+    begin = time.perf_counter()
+    html.main_text((tag + "word ") * (1_000_000 // (len(tag) + 5)), html.PageWeights())
+    assert time.perf_counter() - begin < 8
+
+
+def test_page_texts_of_null_and_empty_pages(spark, tmp_path):
+    rows = [(1, "u", None), (1, "u", None), (2, None, ""), (None, "v", f"<body>{ARTICLE.format('')}</body>")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for name, table in (("some", pages), ("none", pages.limit(0))):
+        table.write.parquet(f"{tmp_path}/{name}/pages.parquet")
+    found = sorted(map(tuple, html.page_texts(spark, f"{tmp_path}/some").collect()), key=str)
+    assert found == [(1, "u", "", 0), (1, "u", "", 0), (2, None, "", 0), (None, "v", "The river rose all night. The bridge was closed by noon.", 56)]
+    assert html.page_texts(spark, f"{tmp_path}/none").count() == 0
+
+
 def test_long_comments_are_not_the_main_text():
     # an invented page
     page = f"<body><p>A short note on rivers</p><div class='comments'>{'I disagree with this. ' * 20}</div></body>"

@@ -12,7 +12,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cached_property
 from html import unescape
 from math import log
 
@@ -24,18 +23,24 @@ from wardline.llm.common import read_table
 
 #: Pages that weights are learnt from at most (on average; they are drawn by a hash of their ids).
 TRAINING_PAGES = 2000
-#: Elements without any main text, and words in the class or id of others that have none.
-DROPPED = set("aside button canvas dialog footer form head header iframe menu nav noscript object script select style svg template textarea".split())
-DROPPED_CLASS = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|footer|header|menu|nav|navbar|newsletter|notice|popup|promo|related|share|sidebar|social|sponsored|subscribe)(?=$|[\s_-])", re.I)
+#: Elements without any main text.
+DROPPED = set("aside button canvas dialog footer form head header iframe menu nav noscript object script select style svg template textarea title".split())
+#: Names of elements around the main text, and what such names are joined with.
+AROUND = "ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|footer|header|menu|nav|navbar|newsletter|notice|popup|promo|related|share|sidebar|social|sponsored|subscribe"
+PARTS = "area|bar|block|box|buttons?|container|form|item|links?|list|section|slot|thread|unit|widget|wrap|wrapper|[0-9]+"
+#: A class or id that says what its element is, and one that may also say what is around it, as in ``no-comments``.
+CLEAR_NAME = re.compile(rf"(?:(?:site|page|post)[_-])?(?:{AROUND})(?:[_-](?:{AROUND}|{PARTS}))*", re.I)
+VAGUE_NAME = re.compile(rf"(?:^|[_-])(?:{AROUND})(?=$|[_-])", re.I)
 #: Elements that stand inside a block of text.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-RAW = re.compile(r"(?:script|style|textarea|title|noscript|template)$")
-MARKUP = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?>[^>\"']+|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>", re.S)
+#: Elements whose content is not markup, with the tags that end them.
+RAW = {n: re.compile(rf"</{n}\s*>", re.I) for n in ("script", "style", "textarea", "title", "noscript", "template")}
+MARKUP = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s<>/]*)((?>=\s*\"[^\"]*\"|=\s*'[^']*'|[^<>=]+|=)*+)>|<[!?/][^<>]*>", re.S)
 NAMED = re.compile(r"\b(?:class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 ARTICLE = ("article", "main")
-ARTICLE_TAG = re.compile(r"<(?:article|main)(?=[\s/>])", re.I)
-RAW_ELEMENT = re.compile(r"<(script|style|textarea|title|noscript|template)(?=[\s/>]).*?</\1\s*>", re.I | re.S)
+#: Share of a page's words that a marked article holds at least; a smaller one is a teaser.
+ARTICLE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -46,89 +51,93 @@ class PageWeights:
     tag: dict[str, float] = field(default_factory=dict)
 
 
-class _Page:
-    """Tells elements that wrap a page's article from those beside it."""
-
-    def __init__(self, html: str):
-        self.html = html
-
-    @cached_property
-    def articles(self) -> list[int]:
-        return [m.start() for m in ARTICLE_TAG.finditer(self.html)]
-
-    @cached_property
-    def words(self) -> int:
-        return self._words(self.html)
+def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
+    """Tags as ``(name, "", attributes)``, closing ones with a slash, and text as ``("", text, "")``."""
+    at, endless = 0, set()
+    for found in iter(lambda: MARKUP.search(html, at), None):
+        if found.start() > at:
+            yield "", html[at : found.start()], ""
+        at = found.end()
+        if not found.group(2):
+            continue
+        name = found.group(2).lower()
+        yield found.group(1) + name, "", found.group(3)
+        if name in RAW and not found.group(1) and name not in endless:
+            end = RAW[name].search(html, at)
+            if end:
+                at = end.end()
+                yield "/" + name, "", ""
+            else:
+                endless.add(name)
+    if at < len(html):
+        yield "", html[at:], ""
 
-    @staticmethod
-    def _words(html: str) -> int:
-        return len(MARKUP.sub(" ", RAW_ELEMENT.sub(" ", html)).split())
 
-    def wrapped_by(self, start: int, end: int, named: list[str]) -> bool:
-        """Whether an element has all marked articles, or the first one and most words, or just most words where none is marked.
+class _Page:
+    """The tokens of a page, where each element ends, and the words before each token."""
 
-        A name of its own, such as ``comments``, says what the element is, however
-        long; as a part of another, as in ``no-comments``, it may say what is around.
-        """
+    def __init__(self, html: str):
+        self.tokens = list(_tokens(html))
+        self.end, self.words, opened = {}, [0], {}
+        for i, (name, text, _) in enumerate(self.tokens):
+            self.words.append(self.words[-1] + len(text.split()))
+            if name[:1] == "/":
+                if opened.get(name[1:]):
+                    self.end[opened[name[1:]].pop()] = i
+            elif name and name not in VOID:
+                opened.setdefault(name, []).append(i)
+        self.articles = [i for i in sorted(self.end) if self.tokens[i][0] in ARTICLE and not any(map(CLEAR_NAME.fullmatch, self.names(i)))]
+
+    def names(self, i: int) -> list[str]:
+        rest = self.tokens[i][2]
+        return [n for a, b, c in NAMED.findall(rest) for n in (a or b or c).split()] if rest else []
+
+    def wraps_article(self, i: int) -> bool:
+        """Whether an element has all marked articles, or the first one and most words, or just most words where none is marked."""
+        end = self.end[i]
         if self.articles:
-            if not start <= self.articles[0] < end:
+            if not i < self.articles[0] < end:
                 return False
             if self.articles[-1] < end:
                 return True
-        if any(DROPPED_CLASS.fullmatch(n) for v in named for n in v.split()):
+        return 2 * (self.words[end] - self.words[i]) > self.words[-1]
+
+    def is_dropped(self, i: int, in_article: bool) -> bool:
+        """Whether an element has no main text: by its kind, or by a name of its own, or outside an article by a part of its name."""
+        name = self.tokens[i][0]
+        if name in DROPPED:
+            return name != "form" or not self.wraps_article(i)
+        if name in ("html", "body"):
             return False
-        return 2 * self._words(self.html[start:end]) > self.words
+        names = self.names(i)
+        if any(map(CLEAR_NAME.fullmatch, names)):
+            return not (self.articles and self.wraps_article(i))
+        return not in_article and name not in ARTICLE and any(map(VAGUE_NAME.search, names)) and not self.wraps_article(i)
 
 
-def page_parts(html: str) -> Iterator[tuple[str, str, bool]]:
+def page_parts(html: str) -> list[tuple[str, str, bool]]:
     """Tags as ``(name, "", dropped)``, closing ones with a slash, and text as ``("", text, dropped)``.
 
     An element that is dropped ends at its closing tag; without one it is
     taken for a slip of the author's and only the tag itself is dropped.
     An element that wraps the article is not dropped for its class or id.
     """
-    at, skip, size, page = 0, 0, len(html), _Page(html)
-    while at < size:
-        found = MARKUP.search(html, at)
-        start = found.start() if found else size
-        if start > at:
-            yield "", html[at:start], start <= skip
-        if not found:
-            return
-        at = found.end()
-        slash, name, rest = found.group(1), (found.group(2) or "").lower(), found.group(3) or ""
-        if not name:
-            continue
-        if not slash and name not in VOID:
-            raw = RAW.match(name)
-            if at > skip:
-                named = [v for a, b, c in NAMED.findall(rest) if DROPPED_CLASS.search(v := a or b or c)] if rest and name not in ("html", "body", *ARTICLE) else []
-                if name in DROPPED or named:
-                    end = _end(html, name, at, nested=not raw)
-                    if name in DROPPED or not page.wrapped_by(at, end, named):
-                        skip = max(skip, end)
-            if raw:
-                yield name, "", True
-                at = _end(html, name, at, nested=False)
-                continue
-        yield slash + name, "", at <= skip
-
-
-def _end(html: str, name: str, at: int, nested: bool) -> int:
-    """Where the element that begins before ``at`` ends; ``at`` if it is never closed."""
-    depth = 1
-    for tag in re.compile(rf"<(/?){re.escape(name)}(?=[\s/>])[^>]*>", re.I).finditer(html, at):
-        depth += -1 if tag.group(1) else nested
-        if not depth:
-            return tag.end()
-    return at
+    page, parts, skip, article = _Page(html), [], -1, -1
+    for i, (name, text, _) in enumerate(page.tokens):
+        if i > skip and i in page.end:
+            if page.is_dropped(i, i <= article):
+                skip = page.end[i]
+            elif name == "article":
+                article = max(article, page.end[i])
+        parts.append((name, text, i <= skip))
+    return parts
 
 
 def learn_weights(pages: list[str]) -> PageWeights:
     """Log-odds of words and tags to lie in the element that a page marks as its article; pages without one are passed over."""
     words, tags = {True: Counter(), False: Counter()}, {True: Counter(), False: Counter()}
     for html in pages:
-        parts = list(page_parts(html))
+        parts = page_parts(html)
         names = [name for name, _, _ in parts]
         mark = next((a for a in ARTICLE if a in names and "/" + a in names), None)
         if not mark:
@@ -152,17 +161,42 @@ def learn_weights(pages: list[str]) -> PageWeights:
     )
 
 
+def _marked(parts: list[tuple[str, str, bool]]) -> list[bool] | None:
+    """Which parts lie in an element that the page marks as its article; None if there is none worth the name."""
+    total = sum(len(text.split()) for _, text, dropped in parts if not dropped)
+    for mark in ARTICLE:
+        depth, inside, words = 0, [], 0
+        for name, text, dropped in parts:
+            if not dropped:
+                depth = max(0, depth + (name == mark) - (name == "/" + mark))
+                words += len(text.split()) if depth else 0
+            inside.append(depth > 0)
+        if words and words >= ARTICLE_SHARE * total:
+            return inside
+    return None
+
+
 def main_text(html: str, weights: PageWeights) -> str:
-    """Text of the best-scoring run of a page: blocks in page order, white space turned into single spaces."""
-    parts, scores, last = [], [], ""
-    for name, text, dropped in page_parts(html):
+    """Text of the best-scoring run of a page: blocks in page order, white space turned into single spaces.
+
+    Where a page marks its article, tags inside cost nothing and words outside
+    count against a run and are left out of it.
+    """
+    found, texts, scores, last = page_parts(html), [], [], ""
+    marked = _marked(found)
+    for i, (name, text, dropped) in enumerate(found):
         if name:
-            parts.append("" if name.strip("/") in INLINE else " ")
-            scores.append(weights.tag.get(name, -0.5))
-            last = name if name.strip("/") not in INLINE else last
-        elif not dropped:
-            parts.append(unescape(text))
-            scores.append(weights.word.get(last, 1.0) * len(text.split()))
+            inline = name.strip("/") in INLINE
+            texts.append("" if inline else " ")
+            scores.append(0.0 if marked and marked[i] else weights.tag.get(name, -0.5))
+            last = last if inline else name
+        elif dropped:
+            texts.append("")
+            scores.append(0.0)
+        else:
+            inside = not marked or marked[i]
+            texts.append(unescape(text) if inside else " ")
+            scores.append(len(text.split()) * (1.0 if marked and inside else weights.word.get(last, 1.0) if inside else -1.0))
     best = total = 0.0
     begin = start = stop = 0
     for i, score in enumerate(scores):
@@ -171,7 +205,7 @@ def main_text(html: str, weights: PageWeights) -> str:
         total += score
         if total > best:
             best, start, stop = total, begin, i + 1
-    return " ".join("".join(parts[start:stop]).split())
+    return " ".join("".join(texts[start:stop]).split())
 
 
 def train_pages(pages: DataFrame, at_most: int = TRAINING_PAGES, html: str = "html", id_col: str = "page_id") -> PageWeights:
