@@ -6,6 +6,7 @@ texts and extra columns whose names clash with those that the operators use.
 
 import collections
 import hashlib
+import itertools
 import os
 import random
 import time
@@ -313,6 +314,36 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert language.LanguageTagger(language.fit_languages([], [])).tag([None, "", "12 3"]) == [("und", 0.0)] * 3
 
 
+def test_long_words_are_read_whole():
+    # two invented languages without blanks; the texts begin and end alike
+    rng = random.Random(4)
+    first, second = ("".join(rng.choices(letters, k=4000)) for letters in ("日本語文字列", "漢中国言葉書"))
+    model = language.fit_languages([first, second], ["a", "b"])
+    edge = first[:20]
+    texts = [edge + "".join(rng.choices(letters, k=300)) + edge for letters in ("日本語文字列", "漢中国言葉書")]
+    assert [found for found, _ in language.LanguageTagger(model).tag(texts)] == ["a", "b"]
+
+
+def test_language_probabilities_equal_all_sequences():
+    rng = np.random.default_rng(5)
+    scores, start, moves, lengths = rng.normal(size=(4, 2, 3)), rng.normal(size=3), rng.normal(size=(3, 3)), [4, 2]
+    near = language._marginals(scores, np.array(lengths), start, moves)
+    for chain, n in enumerate(lengths):
+        sequences = np.array(list(itertools.product(range(3), repeat=n)))
+        value = start[sequences[:, 0]] + sum(scores[t, chain, sequences[:, t]] for t in range(n)) + sum(moves[sequences[:, t], sequences[:, t + 1]] for t in range(n - 1))
+        share = np.exp(value) / np.exp(value).sum()
+        for t in range(n):
+            assert near[t, chain] == pytest.approx([share[sequences[:, t] == k].sum() for k in range(3)])
+
+
+def test_languages_of_odd_tables(spark):
+    model = language.fit_languages(["ab ab", "cd cd"], ["x", "y"])
+    docs = spark.createDataFrame([(1, None, "clash"), (1, "ab", "clash"), (None, "12", "clash")], "doc_id long, text string, lang_pred string")
+    found = docs.select("lang_pred", language.tag_language(model).alias("tag")).select("lang_pred", "tag.*").collect()
+    assert [tuple(r)[:2] for r in found] == [("clash", "und"), ("clash", "x"), ("clash", "und")]
+    assert docs.limit(0).select(language.tag_language(model).alias("tag")).count() == 0
+
+
 def test_toxic_texts_are_found_on_held_out_texts(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     rows = toxicity.document_toxicity(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet").where("toxic is not null"), "doc_id")

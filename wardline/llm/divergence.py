@@ -44,7 +44,7 @@ class Audit:
     #: Sources of a language that one task compares with as many others.
     task_sources: int = 256
     #: Word counts that one task compares, on average.
-    task_counts: int = 500_000
+    task_counts: int = 50_000
 
 
 def distinct_texts(docs: DataFrame) -> DataFrame:
@@ -132,18 +132,16 @@ def _distances(key: tuple, table: pa.Table, task_sources: int) -> pa.Table:
 def source_distances(shares: DataFrame, groups: DataFrame, audit: Audit = Audit()) -> DataFrame:
     """``lang, source, item, value`` for every two sources of a language.
 
-    ``shares`` has a row ``lang, number, term, share`` for each word that a
-    source uses, ``groups`` one for each source with its ``number`` in the
-    language, its share ``unused`` of a word that it does not use, and the
-    language's number of ``words``.  Languages with very many sources are
-    compared block by block, so that no task holds them all.
+    ``groups`` has a row for each source: its ``number`` in the language, its
+    share ``unused`` of a word that it does not use, the language's number of
+    ``words``, its last block of sources (``blocks``), and the number of tasks
+    that share its words (``parts``).  ``shares`` has the same columns and
+    ``term, share`` for each word that a source uses.  Languages with very many
+    sources are compared block by block, so that no task holds them all.
     """
-    sizes = shares.groupBy("lang").agg((F.count("*") / audit.task_counts).cast("int").alias("parts"))
-    blocks = groups.groupBy("lang").agg(F.floor(F.max("number") / audit.task_sources).alias("blocks")).join(sizes, "lang")
-    part = F.pmod(F.xxhash64("term"), F.col("parts") + 1).cast("int")
-    used = shares.join(blocks, "lang").select("lang", "number", "term", "share", "blocks", part.alias("part"))
+    used = shares.select("lang", "number", "term", "share", "blocks", F.pmod(F.xxhash64("term"), "parts").cast("int").alias("part"))
     # each task also learns of the sources without any of its words
-    every = groups.join(blocks, "lang").select("lang", "number", F.lit(None).cast("string").alias("term"), F.col("unused").alias("share"), "blocks", F.explode(F.sequence(F.lit(0), "parts")).alias("part"))
+    every = groups.select("lang", "number", F.lit(None).cast("string").alias("term"), F.col("unused").alias("share"), "blocks", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     rows = used.union(every).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), "blocks"))).withColumn("own", F.floor(F.col("number") / audit.task_sources))
     rows = rows.select("lang", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "part", "number", "term", "share")
 
@@ -152,8 +150,8 @@ def source_distances(shares: DataFrame, groups: DataFrame, audit: Audit = Audit(
 
     apart = rows.groupBy("lang", "low", "high", "part").applyInArrow(compare, "lang string, number long, other long, apart long").groupBy("lang", "number", "other").agg(F.sum("apart").alias("apart"))
     others = groups.select("lang", F.col("number").alias("other"), F.col("source").alias("item"), F.col("unused").alias("other_unused"))
-    pairs = groups.join(others, "lang").filter("number <> other").join(apart, ["lang", "number", "other"], "left")
-    return pairs.select("lang", "source", "item", (F.col("words") * F.abs(F.col("unused") - F.col("other_unused")) + F.coalesce("apart", F.lit(0))).alias("value"))
+    pairs = apart.filter("number <> other").join(groups, ["lang", "number"]).join(others, ["lang", "other"])
+    return pairs.select("lang", "source", "item", (F.col("words") * F.abs(F.col("unused") - F.col("other_unused")) + F.col("apart")).alias("value"))
 
 
 def source_divergence(docs: DataFrame, audit: Audit = Audit()) -> DataFrame:
@@ -171,15 +169,20 @@ def source_divergence(docs: DataFrame, audit: Audit = Audit()) -> DataFrame:
     kept = materialize(counts.filter(F.col("lang_docs") >= audit.min_docs).drop("lang_docs"), "source-terms")
 
     totals = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    langs = kept.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.count_distinct("term").alias("words"))
+    langs = kept.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.count_distinct("term").alias("words"), F.count("*").alias("counts"))
     groups = docs.select("lang", "source").distinct().withColumn("number", F.row_number().over(Window.partitionBy("lang").orderBy("source")).cast("long") - 1)
-    groups = groups.join(totals, ["lang", "source"], "left").join(langs, "lang", "left").fillna(0, ["total", "lang_total", "words"])
-    base = F.col("words") * audit.extra
-    groups = materialize(groups.withColumns({"total": F.col("total") + base, "lang_total": F.col("lang_total") + base}).withColumn("unused", F.when(F.col("words") > 0, _share(F.lit(0), F.col("total"), audit.extra)).otherwise(0)), "sources")
-
-    shares = kept.join(groups, ["lang", "source"]).select("lang", "source", "number", "term", _share(F.col("n"), F.col("total"), audit.extra).alias("share"), _share(F.col("lang_n"), F.col("lang_total"), audit.extra).alias("usual"))
+    groups = groups.join(totals, ["lang", "source"], "left").join(langs, "lang", "left").fillna(0, ["total", "lang_total", "words", "counts"])
+    groups = groups.withColumns({
+        "total": F.col("total") + F.col("words") * audit.extra,
+        "lang_total": F.col("lang_total") + F.col("words") * audit.extra,
+        "parts": (F.col("counts") / audit.task_counts).cast("int") + 1,
+        "blocks": F.floor(F.max("number").over(Window.partitionBy("lang")) / audit.task_sources),
+    })
+    groups = materialize(groups.withColumn("unused", F.when(F.col("words") > 0, _share(F.lit(0), F.col("total"), audit.extra)).otherwise(0)), "sources")
+
+    shares = kept.join(groups, ["lang", "source"]).withColumns({"share": _share(F.col("n"), F.col("total"), audit.extra), "usual": _share(F.col("lang_n"), F.col("lang_total"), audit.extra)})
     first = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    pairs = source_distances(shares.select("lang", "number", "term", "share"), groups, audit).withColumn("rank", F.row_number().over(first))
+    pairs = source_distances(shares, groups, audit).withColumn("rank", F.row_number().over(first))
     terms = shares.filter("share > usual").select("lang", "source", F.col("term").alias("item"), (F.col("share") - F.col("usual")).alias("value"))
     terms = terms.withColumn("rank", F.row_number().over(first)).filter(F.col("rank") <= audit.top_terms)
     columns = ["item", "value", "rank"]

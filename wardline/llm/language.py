@@ -4,11 +4,13 @@ Each word gets a score for every language from its beginning and end, its
 inner letter triples and its own entry in the learnt lexicon; learnt
 transitions say how languages follow one another in code-switched text.  The
 forward-backward algorithm turns both into a probability for each word and
-language, and a text's language is the one with the largest share.
+language, and a text's language is the one with the largest share.  Words of
+more than 16 letters are read in pieces of 16.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,6 +26,8 @@ TRAINING_TEXTS = 600
 BUCKETS = 1 << 15
 CHAIN_WORDS = 64
 UNKNOWN = "und"
+#: Letters of a place in a chain.  Longer words, as in scripts without blanks, take several places.
+PLACE = re.compile(r"\S{1,16}")
 
 
 @dataclass(frozen=True)
@@ -37,11 +41,8 @@ class LanguageModel:
 
 
 def word_features(words: list[str]) -> np.ndarray:
-    """Hash buckets of each word's beginning, end, letter triples and lexicon entry, one row a word; ``BUCKETS`` where there is none.
-
-    Of words over 16 letters the triples and the lexicon entry see the first 16.
-    """
-    letters = np.array([f"^{w[:16]}$" for w in words], "U18").view(np.uint32).reshape(len(words), 18).astype(np.uint64)
+    """Hash buckets of each word's beginning, end, letter triples and lexicon entry, one row a word; ``BUCKETS`` where there is none."""
+    letters = np.array([f"^{w}$" for w in words], "U18").view(np.uint32).reshape(len(words), 18).astype(np.uint64)
     ends = np.array([w[-4:].rjust(4) for w in words], "U4").view(np.uint32).reshape(len(words), 4).astype(np.uint64)
     odd = np.random.default_rng(0).integers(1 << 62, size=18, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     triples = letters[:, :-2] * odd[0] + letters[:, 1:-1] * odd[1] + letters[:, 2:] * odd[2]
@@ -78,7 +79,7 @@ def _marginals(scores: np.ndarray, lengths: np.ndarray, start: np.ndarray, moves
 
 
 def _letters(text: str) -> list[str]:
-    return [w for w in text.lower().split() if any(map(str.isalpha, w))]
+    return [w for w in PLACE.findall(text.lower()) if any(map(str.isalpha, w))]
 
 
 def fit_languages(texts: list[str], languages: list[str], rounds: int = 30, switch_words: int = 12, seed: int = 7) -> LanguageModel:
@@ -154,7 +155,7 @@ class LanguageTagger:
         """Language and its share of each text's words; the unknown language for a text without letters."""
         if len(self.index) > CACHE_ENTRIES:
             self._forget()
-        split = [(t or "").lower().split() for t in texts]
+        split = [PLACE.findall((t or "").lower()) for t in texts]
         numbers = self._numbers([w for words in split for w in words])
         owner = np.repeat(np.arange(len(texts)), [len(w) for w in split])[numbers >= 0]
         numbers = numbers[numbers >= 0]
