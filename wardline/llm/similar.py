@@ -179,7 +179,10 @@ def _links(members: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names), pa.array(grams, pa.binary())], [*names, "grams"])
 
     names = ["row", "cluster", "blocks", "block"]
-    texts = docs.select("doc_id", "text_hash", "text").join(placed, ["doc_id", "text_hash"]).select(*names, "text")
+    # rows without an id are told apart by their text alone
+    nameless = docs.filter("doc_id is null").groupBy("doc_id", "text_hash").agg(F.first("text").alias("text"))
+    texts = docs.filter("doc_id is not null").select("doc_id", "text_hash", "text").union(nameless)
+    texts = texts.join(placed.withColumnsRenamed({"doc_id": "of", "text_hash": "of_hash"}), F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("of_hash"))).select(*names, "text")
     every = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.struct(F.least(i, "block").alias("i"), F.greatest(i, "block").alias("j")))
     work = texts.mapInArrow(sets, "row long, cluster long, blocks int, block int, grams binary").select("cluster", F.explode(every).alias("pair"), "row", "grams")
     key = ["cluster", "pair"]
@@ -202,19 +205,21 @@ def _links(members: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
 
 
 def similar_groups(docs: DataFrame, like: Similarity, text: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """``doc_id, text_hash, n_shingles, component_id`` for every row.
+    """``doc_id, text_hash, n_shingles, component_id, leads`` for every row.
 
     Two texts link when at least ``like.percent`` hundredths of the union of
     their shingle sets is common; a component is named after the smallest id
     that links reach.  Texts without words link with nothing.  A null id never
     names a component unless no other id is there.  Rows of equal id and text
-    are returned as often as they occur.
+    are returned as often as they occur.  ``leads`` marks the row that a
+    component is named after; without any id, one of its texts.
     """
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
     rows = docs.select(F.col(id_col).alias("doc_id"), body.alias("text"), F.xxhash64(text).alias("text_hash"), F.octet_length(body).alias("n_bytes"))
     numbered = rows.withColumn("row", F.monotonically_increasing_id())
     sketches = materialize(_sketches(numbered, like, frequent_grams(rows, like.words)), "sketches")
-    first = sketches.filter("n > 0").groupBy("same").agg(F.min("row").alias("row"), F.min("doc_id").alias("least_id"))
+    least = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("least")
+    first = sketches.filter("n > 0").groupBy("same").agg(F.min("row").alias("row"), least)
     keys = sketches.join(first.select("row"), "row", "left_semi").select("row", "n", F.explode("keys").alias("key"))
     by_size = Window.partitionBy("key").orderBy("n", "row")
     # sets of one key whose sizes can match follow one another
@@ -226,19 +231,24 @@ def similar_groups(docs: DataFrame, like: Similarity, text: str = "text", id_col
     links = materialize(_links(members, rows, like), "links")
     linked = connected_components(links).withColumnRenamed("node", "row")
     named = materialize(first.join(linked, "row", "left").withColumn("component", F.coalesce("component", "row")), "named")
-    names = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    sets = named.join(names, "component").select("same", "component_id")
-    with_words = sketches.filter("n > 0").join(sets, "same").select("doc_id", "text_hash", F.col("n").alias("n_shingles"), "component_id")
-    return with_words.union(sketches.filter("n = 0").select("doc_id", "text_hash", "n", "doc_id"))
+    names = named.groupBy("component").agg(F.min("least").alias("least"))
+    sets = named.select("same", "component").join(names, "component").select("same", "least")
+    leads = F.col("doc_id").eqNullSafe(F.col("least.doc_id")) & (F.col("text_hash") == F.col("least.text_hash"))
+    with_words = sketches.filter("n > 0").join(sets, "same").select("doc_id", "text_hash", F.col("n").alias("n_shingles"), F.col("least.doc_id").alias("component_id"), leads.alias("leads"))
+    return with_words.union(sketches.filter("n = 0").select("doc_id", "text_hash", "n", "doc_id", F.lit(True)))
 
 
 def drop_near_duplicates(docs: DataFrame, like: Similarity | None = None) -> DataFrame:
-    """Keeps one row of each component, that of the smallest id, with the columns of the input."""
+    """Keeps one row of each component, that of the smallest id, with the columns of the input.
+
+    Rows that are equal in id and text stay or go together.
+    """
     groups = similar_groups(docs, like or Similarity())
-    others = groups.filter("doc_id <> component_id").select("doc_id", "text_hash").distinct()
-    return docs.withColumn("text_hash", F.xxhash64("text")).join(others, ["doc_id", "text_hash"], "left_anti").select(*docs.columns)
+    others = groups.filter("not leads").select(F.col("doc_id").alias("__of"), F.col("text_hash").alias("__of_hash")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("__of")) & (F.xxhash64("text") == F.col("__of_hash"))
+    return docs.join(others, same, "left_anti")
 
 
 def document_similarity(spark: SparkSession, folder: str) -> DataFrame:
     """Components of the documents of ``documents`` whose sets of 4-word shingles share 85 hundredths or more."""
-    return similar_groups(read_table(spark, folder, "documents"), Similarity(4, 85)).drop("text_hash")
+    return similar_groups(read_table(spark, folder, "documents"), Similarity(4, 85)).drop("text_hash", "leads")
