@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -20,12 +20,27 @@ def expand_to_days(df: DataFrame, start_date: str, end_date: str, date_col: str
     )
 
 
-def day_buckets(df: DataFrame, start_ts: str, end_ts: str, bucket: str = "__day") -> DataFrame:
-    """Like :func:`expand_to_days` on the dates of two timestamps; used as an equi-join key
-    for point-in-interval joins."""
-    return df.where(F.col(end_ts) >= F.col(start_ts)).withColumn(
-        bucket, F.explode(F.sequence(F.to_date(start_ts), F.to_date(end_ts)))
-    )
+#: Days that an interval may span before it is cut into longer blocks.
+SHORT_DAYS = 8
+
+
+def interval_blocks(df: DataFrame, start_ts: str, end_ts: str) -> DataFrame:
+    """A row for each block of days that an interval touches, numbered by ``__scale`` and ``__block``.
+
+    Blocks are 2 ** scale days long, and an interval is cut into blocks of the
+    length that gives it at most nine, however long it is.  Reversed intervals
+    yield no rows.
+    """
+    first, last = (F.unix_date(F.to_date(c)) for c in (start_ts, end_ts))
+    span = F.datediff(end_ts, start_ts)
+    scale = F.when(span < SHORT_DAYS, 0).otherwise(F.floor(F.log2(span)) - 2).cast("int")
+    cut = df.where(F.col(end_ts) >= F.col(start_ts)).withColumn("__scale", scale)
+    return cut.withColumn("__block", F.explode(F.sequence(block_of(first), block_of(last))))
+
+
+def block_of(day: Column) -> Column:
+    """The block of length 2 ** ``__scale`` that a day, counted from 1970, lies in."""
+    return F.floor(day / F.pow(F.lit(2.0), F.col("__scale")))
 
 
 def census(

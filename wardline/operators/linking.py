@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.operators.intervals import day_buckets
+from wardline.operators.intervals import block_of, interval_blocks
 
 
 def link_on_date(
@@ -52,18 +52,24 @@ def link_in_interval(
     """Pairs each event with every stay of its patient with ``start <= event_ts <= end``.
 
     A pure inequality join would plan a nested loop over all stays and events
-    of a patient; instead stays are bucketed into the calendar days they span
-    and joined to events on (patient, day), leaving the exact time test as a
-    residual condition.  Each (stay, event) pair is produced once, because an
-    event has one day.  ``events`` must not share column names with ``stays``
-    except ``patient``.
+    of a patient; instead stays are cut into blocks of days and joined to
+    events on (patient, block), leaving the exact time test as a residual
+    condition.  Long stays are cut into long blocks (see
+    :func:`interval_blocks`); only events of patients who have such stays are
+    looked up in them too.  Each (stay, event) pair is produced once, because
+    an event lies in one block of each length.  ``events`` must not share
+    column names with ``stays`` except ``patient``.
     """
-    buckets = day_buckets(stays, start, end)
-    ev = events.withColumnRenamed(patient, "__p").withColumn("__eday", F.to_date(F.col(event_ts)))
+    blocks = interval_blocks(stays, start, end)
+    ev = events.where(F.col(event_ts).isNotNull()).withColumnRenamed(patient, "__p")
+    scales = blocks.where("__scale > 0").select(F.col(patient).alias("__sp"), "__scale").distinct()
+    longer = ev.join(scales, F.col("__p") == F.col("__sp")).drop("__sp")
+    ev = ev.withColumn("__scale", F.lit(0)).unionByName(longer).withColumn("__in", block_of(F.unix_date(F.to_date(event_ts)))).withColumnRenamed("__scale", "__length")
     cond = (
         (F.col(patient) == F.col("__p"))
-        & (F.col("__day") == F.col("__eday"))
+        & (F.col("__scale") == F.col("__length"))
+        & (F.col("__block") == F.col("__in"))
         & (F.col(event_ts) >= F.col(start))
         & (F.col(event_ts) <= F.col(end))
     )
-    return buckets.join(ev, cond, "inner").drop("__p", "__eday", "__day")
+    return blocks.join(ev, cond, "inner").drop("__p", "__in", "__block", "__scale", "__length")

@@ -19,10 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from wardline import constants as K
 from wardline.functions.dates import date_of
 from wardline.functions.text import keep_not_matching
-from wardline.operators.cleaning import earliest_record
-from wardline.operators.materialize import materialize
 from wardline.plans.stages import CLASS_COLS, impute_nutrition
-from wardline.sources.extracts import EXTRACT_SCHEMAS
+from wardline.sources.extracts import EXTRACT_SCHEMAS, file_system
 from wardline.streaming.sinks import overwrite_partitions, partition_overwriter
 
 LINK_COLS = (
@@ -62,15 +60,27 @@ def link_doses(doses: DataFrame, stay_days: DataFrame, class_lookup: DataFrame,
     return d.join(days, cond, "inner").select(*LINK_COLS)
 
 
+def first_records(doses: DataFrame) -> DataFrame:
+    """Each ``admin_id`` of a stream once, when it first arrives, with its earliest-documented record of that batch.
+
+    Spark's state store keeps one entry per id, and a batch only touches those
+    of its own ids.  An id is new if the first batch it came in is the latest.
+    """
+    others = [c for c in doses.columns if c not in ("admin_id", "recorded_datetime")]
+    seen = doses.withColumn("__batch", F.current_timestamp()).groupBy("admin_id").agg(
+        F.min(F.struct("recorded_datetime", *others)).alias("__r"), F.min("__batch").alias("__first"), F.max("__batch").alias("__last")
+    )
+    return seen.where("__first = __last").select("admin_id", "__r.*").select(*doses.columns)
+
+
 class DoseLinker:
     """Appends linked doses to ``<table_dir>/linked`` as administrations arrive.
 
-    Each micro-batch keeps, per ``admin_id``, its earliest-documented record,
-    drops ids already seen in earlier batches (an anti join against
-    ``<table_dir>/seen``, which records every id once, linked or not), and
-    links the rest.  Both tables are partitioned by batch id and each batch
-    overwrites only its own partitions, so a batch replayed after a stop
-    writes the same rows again: no dose is lost or repeated.
+    Each ``admin_id`` is linked once (see :func:`first_records`).  The table is
+    partitioned by batch id and each batch overwrites only its own partition,
+    so a batch replayed after a stop writes the same rows again: no dose is
+    lost or repeated.  For more ids than fit into memory, choose the RocksDB
+    state store in ``spark.sql.streaming.stateStore.providerClass``.
     """
 
     def __init__(self, spark: SparkSession, stay_days: DataFrame, class_lookup: DataFrame, table_dir: str,
@@ -80,38 +90,31 @@ class DoseLinker:
         self.class_lookup = class_lookup
         self.blocklist = blocklist
         self.linked_dir = os.path.join(table_dir, "linked")
-        self.seen_dir = os.path.join(table_dir, "seen")
-
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        first = earliest_record(batch, "admin_id", "recorded_datetime")
-        if self._exists(self.seen_dir):
-            prior = self.spark.read.parquet(self.seen_dir).where(F.col("batch_id") < batch_id).select("admin_id")
-            first = first.join(prior, "admin_id", "left_anti")
-        # cut the read of the seen table before overwriting one of its partitions
-        first = materialize(first, "new-doses", columnar=False)
+        none = spark.createDataFrame([], EXTRACT_SCHEMAS["patient_medication_admins"])
+        self.schema = self._link(none).schema.add("batch_id", "long")
+        # readers may come before the first linked dose
+        fs, p, _ = file_system(spark, self.linked_dir)
+        fs.mkdirs(p)
+
+    def _link(self, doses: DataFrame) -> DataFrame:
+        return link_doses(doses, self.stay_days, self.class_lookup, self.blocklist)
+
+    def process_batch(self, first: DataFrame, batch_id: int) -> None:
         tag = F.lit(batch_id).cast("long").alias("batch_id")
-        overwrite_partitions(first.select("admin_id", tag), self.seen_dir, ["batch_id"])
-        linked = link_doses(first, self.stay_days, self.class_lookup, self.blocklist)
-        overwrite_partitions(linked.select("*", tag), self.linked_dir, ["batch_id"])
+        overwrite_partitions(self._link(first).select("*", tag), self.linked_dir, ["batch_id"])
 
     def start(self, admins: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        w = admins.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
+        w = first_records(admins).writeStream.outputMode("update").foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
         return w.start()
 
     def table(self) -> DataFrame:
         """All linked doses so far."""
-        return self.spark.read.parquet(self.linked_dir).select(*LINK_COLS)
+        return self.spark.read.schema(self.schema).parquet(self.linked_dir).select(*LINK_COLS)
 
     def linked_stream(self) -> DataFrame:
         """The linked table as a stream of newly appended rows (for downstream running counts)."""
-        schema = self.table().schema.add("batch_id", "long")
-        return self.spark.readStream.schema(schema).parquet(self.linked_dir)
+        return self.spark.readStream.schema(self.schema).parquet(self.linked_dir)
 
 
 def start_dose_linking(
