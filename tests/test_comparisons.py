@@ -1,5 +1,7 @@
 """Comparison jobs against a brute-force computation from their own inputs."""
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tests.test_stats import _brute_w
 from wardline.operators import tails
-from wardline.plans import cohort, comparisons
+from wardline.plans import cohort, comparisons, linking, rates
 
 
 def _brute(before, during):
@@ -84,3 +86,40 @@ def test_class_matrix_marks_exactly_the_classes_given(spark):
     classes = [c for c in m.columns if c not in ("encounter_key", "date", "patient_class")]
     got = {(r.encounter_key, r.date): {c for c in classes if r[c] == 1} for r in m.collect()}
     assert got == expected
+
+
+def _check_comparison(found, keys, value, rows):
+    """Quartiles, rank sum and p-value of every group against sorting its values; ``rows`` have ``covid`` and ``value``."""
+    groups = {}
+    for r in rows:
+        groups.setdefault(tuple(r[k] for k in keys), ([], []))[r["covid"]].extend([] if r[value] is None else [float(r[value])])
+    assert {tuple(r[k] for k in keys) for r in found} == set(groups)
+    for r in found:
+        before, during = groups[tuple(r[k] for k in keys)]
+        assert (r.n_before, r.n_during) == (len(before), len(during))
+        if before and during:
+            qb, qd, w, p = _brute(before, during)
+            assert (r.p25_before, r.median_before, r.p75_before, r.p25_during, r.median_during, r.p75_during) == pytest.approx((*qb, *qd))
+            assert r.w_statistic == pytest.approx(w)
+            assert r.p_value == (None if math.isnan(p) else pytest.approx(p))
+
+
+def test_casemix_comparison_matches_brute_force(spark):
+    folder = data_dir("sf0.01")
+    rows = []
+    for s in linking.stay_summary(spark, folder).where("patient_class in ('Inpatient', 'Day Case') and start_datetime between '2019-04-23' and '2020-09-06'").collect():
+        values = {"age_years": s.age_years, "hosp_days_adms": s.hosp_days_adms, "drug_admins_per_hosp_days": s.total_drugs_admin / s.hosp_days_adms}
+        rows += [{"patient_class": s.patient_class, "covid": s.covid, "variable": k, "v": v} for k, v in values.items()]
+    _check_comparison(comparisons.casemix_continuous_comparison(spark, folder).collect(), ["patient_class", "variable"], "v", rows)
+
+
+def test_speciality_comparison_matches_brute_force(spark):
+    folder = data_dir("sf0.01")
+    rows = [r.asDict() for r in cohort.weekly_speciality_bed_days(spark, folder).collect()]
+    _check_comparison(comparisons.speciality_bed_day_comparison(spark, folder).collect(), ["patient_class", "tfc_name"], "bed_days", rows)
+
+
+def test_drug_class_comparison_matches_brute_force(spark):
+    folder = data_dir("sf0.01")
+    rows = [r.asDict() for r in rates.doses_by_therapeutic_class(spark, folder).where("date >= '2019-04-23'").collect()]
+    _check_comparison(comparisons.drug_class_rate_comparison(spark, folder).collect(), ["patient_class", "drug_class"], "rate", rows)

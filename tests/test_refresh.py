@@ -5,9 +5,11 @@ import os
 import shutil
 
 from tests.conftest import data_dir
-from wardline.plans import cleaning
+from tests.helpers import rows_of
+from wardline.plans import cleaning, outputs
 from wardline.plans.refresh import refresh
 from wardline.plans.stages import StudyParams, study_for
+from wardline.sources.extracts import EXTRACT_SCHEMAS
 
 
 def _copy(scratch_dir):
@@ -66,3 +68,22 @@ def test_censoring_ignores_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert censored == str(latest)
+
+
+def test_changed_code_leads_to_new_tables(spark, scratch_dir, monkeypatch):
+    folder = _copy(scratch_dir)
+    before = outputs.run_folder(spark, folder, scratch_dir)
+    assert outputs.run_folder(spark, folder, scratch_dir) == before
+    monkeypatch.setattr(outputs, "source_digest", lambda: "changed")
+    assert outputs.run_folder(spark, folder, scratch_dir) != before
+
+
+def test_study_jobs_read_csv(spark, scratch_dir):
+    folder, csv = data_dir("sf0.001"), os.path.join(scratch_dir, "csv")
+    for name in EXTRACT_SCHEMAS:
+        # an empty field and a missing one look the same in these files
+        rows = spark.read.parquet(f"{folder}/{name}.parquet")
+        rows.replace("", None).write.option("header", True).option("nullValue", "NA").option("escape", '"').option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(f"{csv}/{name}.csv")
+    columns = ["encounter_key", "start_datetime", "end_datetime", "patient_class", "tfc_name", "number_of_stays"]
+    expected = cleaning.clean_admissions(spark, folder).select(columns)
+    assert rows_of(cleaning.clean_admissions(spark, csv).select(columns)) == rows_of(expected)

@@ -15,16 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardline import __version__
 from wardline import constants as K
 from wardline.plans.outputs import finished_attempt, run_folder, write_table
-from wardline.sources.extracts import EXTRACT_SCHEMAS, checkpoint_dir, file_system, ingest_csv_extract, read_extracts
+from wardline.sources.extracts import EXTRACT_SCHEMAS, checkpoint_dir, file_system, ingest_csv_extract, read_extract, read_extracts
 
 
 def typed_extracts(spark: SparkSession, folder: str) -> dict[str, tuple[DataFrame, DataFrame]]:
     """(typed rows, quarantined rows) per extract; CSV when ``<name>.csv`` exists, else Parquet."""
     out = {}
-    parquet = None
     quarantine_schema = T.StructType([
         T.StructField("table_name", T.StringType()), T.StructField("source_file", T.StringType()), T.StructField("raw_line", T.StringType()),
         T.StructField("parsed_fields", T.StringType()),
@@ -35,8 +33,7 @@ def typed_extracts(spark: SparkSession, folder: str) -> dict[str, tuple[DataFram
         if fs.exists(p):
             out[name] = ingest_csv_extract(spark, csv, name)
         else:
-            parquet = parquet or read_extracts(spark, folder).by_name()
-            out[name] = (parquet[name], spark.createDataFrame([], quarantine_schema))
+            out[name] = (read_extract(spark, folder, name), spark.createDataFrame([], quarantine_schema))
     return out
 
 
@@ -129,4 +126,4 @@ def refresh(spark: SparkSession, folder: str, out_dir: str, params=None) -> Data
 
 def study_refresh(spark: SparkSession, folder: str, out_dir: str | None = None, params=None) -> DataFrame:
     """Runs :func:`refresh` into ``out_dir`` (default: a folder below the session's checkpoint directory)."""
-    return refresh(spark, folder, out_dir or os.path.join(checkpoint_dir(spark), "study_refresh", f"version={__version__}"), params)
+    return refresh(spark, folder, out_dir or os.path.join(checkpoint_dir(spark), "study_refresh"), params)

@@ -28,8 +28,9 @@ from wardline.operators.cleaning import (
     fill_from_earlier, keep_first_of_key,
 )
 from wardline.operators.intervals import expand_to_days
-from wardline.operators.materialize import materialize
+from wardline.operators.materialize import materialize, shared_folder
 from wardline.operators.linking import link_on_date
+from wardline.plans.outputs import application_folder, finished_attempt, write_table
 from wardline.sources.extracts import Extracts, input_state, read_extracts
 
 CLASS_COLS = ("drug_therapeutic_class_name", "drug_pharmaceutical_class_name", "drug_pharmaceutical_subclass_name")
@@ -135,13 +136,18 @@ class Study:
     extracts: Extracts
     params: StudyParams = field(default_factory=StudyParams)
     persist: bool = True
+    # folder of stage tables under the names of their jobs; without one, stages get folders of their own
+    tables: str | None = None
     _persisted: list = field(default_factory=list, repr=False)
 
     # ---- helpers -------------------------------------------------------
-    def _keep(self, df: DataFrame) -> DataFrame:
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
         """Materialises a shared stage once and cuts its lineage (see :func:`materialize`)."""
         if not self.persist:
             return df
+        if self.tables:
+            spark, table = df.sparkSession, f"{self.tables}/{name}"
+            return spark.read.parquet(finished_attempt(spark, table) or write_table(spark, df, table))
         out = materialize(df)
         if out.is_cached:
             self._persisted.append(out)
@@ -190,7 +196,7 @@ class Study:
             "start_year", "start_year_month", "working_day", "first_day_of_week", "drug_code", "drug_name",
             "medication_order_mode_name", *CLASS_COLS, "admins_this_period",
         ]
-        return self._keep(o.select(*cols).distinct())
+        return self._keep(o.select(*cols).distinct(), "clean_medication_orders")
 
     def orders_of_mode(self, mode: str) -> DataFrame:
         return self.clean_orders.where(F.col("medication_order_mode_name") == F.lit(mode))
@@ -223,7 +229,7 @@ class Study:
     def clean_admissions(self) -> DataFrame:
         """The clean stay table, one row per surviving admission (see :func:`build_clean_admissions`)."""
         a = self.extracts.admissions
-        return self._keep(build_clean_admissions(a, self.extracts.episodes, self.latest_end, self.params.short_stay_minutes))
+        return self._keep(build_clean_admissions(a, self.extracts.episodes, self.latest_end, self.params.short_stay_minutes), "clean_admissions")
 
     @cached_property
     def latest_end(self):
@@ -256,7 +262,7 @@ class Study:
         """
         s = self.clean_admissions
         s = s.withColumns({"__s": date_of("start_datetime"), "__e": F.coalesce(F.col("original_end_date"), self.latest_start)})
-        return self._keep(expand_to_days(s, "__s", "__e").select(*self.STAY_DAY_COLS))
+        return self._keep(expand_to_days(s, "__s", "__e").select(*self.STAY_DAY_COLS), "expand_stay_days")
 
     @cached_property
     def kept_specialities(self) -> DataFrame:
@@ -372,7 +378,7 @@ class Study:
             "encounter_key", "date", "admin_id", "project_id", "patient_class", "tfc_name", "hosp_days_adms",
             F.col("start_datetime").alias("stay_start_datetime"), F.col("end_datetime").alias("stay_end_datetime"),
             "dose_start_datetime", "drug_code", *CLASS_COLS, "adm_no_drugs", "age_years",
-        ))
+        ), "linked_administrations")
 
     # ---- orders on stay-days ------------------------------------------
     @cached_property
@@ -397,7 +403,7 @@ class Study:
             F.col("start_datetime").alias("stay_start_datetime"), F.col("end_datetime").alias("stay_end_datetime"),
             "hosp_days_adms", "order_start_datetime", "drug_code", "drug_name", "drug_therapeutic_class_name",
             "admins_this_period", "adm_no_drugs", "sex", "age_years",
-        ))
+        ), "stay_day_orders")
 
     @cached_property
     def stay_summary(self) -> DataFrame:
@@ -423,6 +429,8 @@ class Study:
             "theatre_procedure_ever": F.col("theatre_performed_per_adms") > 0,
             "drugs_per_los": F.try_divide(F.col("total_drugs_ordered").cast("double"), F.col("los_days")),
         })
+        # both category counts below read the summary; compute it once
+        s = materialize(s, "stay-totals") if self.persist else s
         n = self.params.min_level_rows
         s = lump_min(s, "admission_type", n, keep_original="admission_type_orig")
         s = lump_min(s, "admission_source", n, keep_original="admission_source_orig")
@@ -432,7 +440,7 @@ class Study:
             "admission_source", "admission_type_orig", "admission_source_orig",
             F.col("total_drugs_ordered").cast("bigint"), "total_drugs_admin", "theatre_performed_per_adms",
             "theatre_procedure_ever", "los_days", "los_minutes", "drugs_per_los", "covid",
-        ))
+        ), "stay_summary")
 
     @cached_property
     def study_stays(self) -> DataFrame:
@@ -466,7 +474,9 @@ def study_for(spark: SparkSession, folder: str, params: StudyParams | None = Non
     key = _study_key(spark, folder, params)
     st = _STUDIES.get(key)
     if st is None:
-        st = Study(read_extracts(spark, folder), params or StudyParams())
+        extracts = read_extracts(spark, folder)
+        tables = application_folder(spark, folder, params) if shared_folder(extracts.admissions) else None
+        st = Study(extracts, params or StudyParams(), tables=tables)
         _STUDIES[key] = st
     return st
 

@@ -113,17 +113,18 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*exprs, *extra)
 
 
-def read_extract(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
-    path = os.path.join(folder, f"{name}.{fmt}")
-    if fmt == "parquet":
-        df = spark.read.parquet(path)
-        return _conform(df, EXTRACT_SCHEMAS[name])
-    return ingest_csv_extract(spark, path, name)[0]
-
-
-def read_extracts(spark: SparkSession, folder: str, fmt: str = "parquet") -> Extracts:
-    """Reads the six extracts ``<folder>/<name>.<fmt>`` with their declared schemas."""
-    r = lambda n: read_extract(spark, folder, n, fmt)
+def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Reads ``<folder>/<name>.csv`` where there is one, else ``<folder>/<name>.parquet``."""
+    csv = os.path.join(folder, f"{name}.csv")
+    fs, p, _ = file_system(spark, csv)
+    if fs.exists(p):
+        return ingest_csv_extract(spark, csv, name)[0]
+    return _conform(spark.read.parquet(os.path.join(folder, f"{name}.parquet")), EXTRACT_SCHEMAS[name])
+
+
+def read_extracts(spark: SparkSession, folder: str) -> Extracts:
+    """Reads the six extracts of a folder with their declared schemas."""
+    r = lambda n: read_extract(spark, folder, n)
     return Extracts(
         admissions=r("patient_hospital_admissions"),
         episodes=r("patient_episodes"),
