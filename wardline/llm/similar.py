@@ -139,10 +139,10 @@ def joining_links(rows: np.ndarray, sets: list[np.ndarray], like: Similarity) ->
 
     The number of odd bits in which two sets' sketches differ never exceeds
     the number of elements that only one of them has, which rules out most
-    pairs in one matrix product.
+    pairs before any set is read.
     """
     sizes = np.array([len(s) for s in sets])
-    sketch = np.stack([np.where(np.bincount((s % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) % 2, 1, -1) for s in sets]).astype(np.float32)
+    sketch = np.stack([np.packbits(np.bincount((s % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) % 2 == 1).view(np.uint64) for s in sets])
     group, fragments, links = np.arange(len(sets)), {}, []
 
     def cut(i: int) -> list[np.ndarray]:
@@ -152,7 +152,7 @@ def joining_links(rows: np.ndarray, sets: list[np.ndarray], like: Similarity) ->
 
     for i in range(1, len(sets)):
         apart = like.most_apart(sizes[:i] + sizes[i])
-        close = (SKETCH_BITS - sketch[:i] @ sketch[i]) / 2 <= apart
+        close = np.bitwise_count(sketch[:i] ^ sketch[i]).sum(axis=1, dtype=np.int64) <= apart
         close &= np.abs(sizes[:i] - sizes[i]) <= apart
         while (near := np.flatnonzero(close & (group[:i] != group[i]))).size:
             j = near[0]
