@@ -17,6 +17,7 @@ from wardline.functions.numeric import ratio
 from wardline.operators.stats import compare_periods, independence_tests
 from wardline.plans.cohort import weekly_day_case_activity, weekly_inpatient_activity, weekly_speciality_bed_days
 from wardline.plans.rates import doses_by_therapeutic_class
+from wardline.operators.trends import trend_change
 from wardline.operators.variables import summarise_variables
 from wardline.plans.stages import StudyParams, study_for, with_stages
 
@@ -27,16 +28,31 @@ def _long(df: DataFrame, ids: list[str], measures: list[str], extra: dict | None
     return out.withColumns(extra) if extra else out
 
 
-def weekly_activity_comparison(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
-    """Weekly activity before and during the cutoff period, for inpatients and day cases."""
+def _weekly_measures(spark: SparkSession, folder: str, params: StudyParams | None) -> DataFrame:
+    """All weekly activity measures in long form: ``week, covid, variable, value, stratum``."""
     parts = []
     for stratum, df in ((K.INPATIENT, weekly_inpatient_activity(spark, folder, params=params)), (K.DAY_CASE, weekly_day_case_activity(spark, folder, params=params))):
         measures = [c for c in df.columns if c not in ("week", "covid")]
         parts.append(_long(df, ["week", "covid"], measures, {"stratum": F.lit(stratum)}))
-    long = reduce(DataFrame.unionByName, parts).withColumn("__before", ~F.col("covid"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def weekly_activity_comparison(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
+    """Weekly activity before and during the cutoff period, for inpatients and day cases."""
+    long = _weekly_measures(spark, folder, params).withColumn("__before", ~F.col("covid"))
     return compare_periods(long, ["stratum", "variable"], "value", "__before")
 
 
+def weekly_trend_change(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
+    """How level and trend of each weekly activity measure changed at the cutoff.
+
+    Comparing medians takes a trend that was already there for a change; here
+    the level expected from the earlier trend is compared with the new one.
+    """
+    weeks = F.datediff("week", F.lit(study_for(spark, folder, params).params.cutoff)) / 7
+    return trend_change(_weekly_measures(spark, folder, params).withColumn("t", weeks), ["stratum", "variable"], "t", "covid", "value")
+
+
 def casemix_continuous_comparison(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
     """Age, hospital days and doses per hospital day of cohort stays, before against during, per class."""
     s = study_for(spark, folder, params).study_stays.withColumn(
