@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tests.helpers import duck_rows
 from tests.test_stats import _brute_w
 from wardline.operators import tails
 from wardline.plans import cohort, comparisons, linking, rates
@@ -123,3 +124,52 @@ def test_drug_class_comparison_matches_brute_force(spark):
     folder = data_dir("sf0.01")
     rows = [r.asDict() for r in rates.doses_by_therapeutic_class(spark, folder).where("date >= '2019-04-23'").collect()]
     _check_comparison(comparisons.drug_class_rate_comparison(spark, folder).collect(), ["patient_class", "drug_class"], "rate", rows)
+
+
+def test_seasonal_comparison_matches_brute_force(spark):
+    folder = data_dir("sf0.01")
+    found = {(r.stratum, r.variable): r for r in comparisons.sensitivity_cohort_comparison(spark, folder).collect()}
+    study = {(r.stratum, r.variable): r.relative_change for r in comparisons.weekly_activity_comparison(spark, folder).collect()}
+    season = " OR ".join(f"CAST(start_datetime AS DATE) BETWEEN DATE '{a}' AND DATE '{b}'" for a, b in comparisons.SEASONS)
+    for stratum, sql in (("Inpatient", cohort.WEEKLY_INPATIENT_ACTIVITY_SQL), ("Day Case", cohort.WEEKLY_DAY_CASE_ACTIVITY_SQL)):
+        narrowed = sql.replace("SELECT * FROM stay_summary WHERE", f"SELECT * FROM stay_summary WHERE ({season}) AND")
+        narrowed = narrowed.replace("WHERE admin_id IS NOT NULL AND patient_class", "WHERE encounter_key IN (SELECT encounter_key FROM study_stays) AND admin_id IS NOT NULL AND patient_class")
+        cols, weeks = duck_rows(folder, narrowed)
+        weeks = [dict(zip(cols, w, strict=True)) for w in weeks]
+        rows = [{"stratum": stratum, "variable": c, "covid": w["covid"], "v": w[c]} for w in weeks for c in cols if c not in ("week", "covid")]
+        _check_comparison([r for r in found.values() if r.stratum == stratum], ["stratum", "variable"], "v", rows)
+    assert set(found) == set(study)
+    for key, r in found.items():
+        assert r.study_relative_change == (None if study[key] is None else pytest.approx(study[key]))
+        known = None not in (r.relative_change, study[key])
+        assert r.same_direction == (bool(np.sign(r.relative_change) == np.sign(study[key])) if known else None)
+
+
+def test_report_tables_lay_out_the_comparisons(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from wardline.plans.tables import study_report_tables
+
+    def one(x):
+        return str(Decimal(repr(x)).quantize(Decimal("0.1"), ROUND_HALF_UP))
+
+    folder = data_dir("sf0.01")
+    expected = {}
+    for no, job, name in (
+        (2, comparisons.casemix_continuous_comparison, "variable"), (3, comparisons.speciality_bed_day_comparison, "tfc_name"), (4, comparisons.drug_class_rate_comparison, "drug_class"),
+    ):
+        for r in job(spark, folder).collect():
+            for period in ("before", "during"):
+                q = [r[f"{c}_{period}"] for c in ("median", "p25", "p75")]
+                expected[no, r[name], None, r.patient_class, period] = None if q[0] is None else f"{one(q[0])} ({one(q[1])}, {one(q[2])})"
+            expected[no, r[name], None, r.patient_class, "p"] = r.p_value
+    for r in comparisons.casemix_categorical_comparison(spark, folder).collect():
+        expected[2, r.variable, r.level, r.patient_class, r.period] = f"{r.n} ({one(r.pct)}%)"
+        expected[2, r.variable, r.level, r.patient_class, "p"] = r.p_value
+    rows = study_report_tables(spark, folder).collect()
+    classes = {"Day Case": "day_case", "Inpatient": "inpatient"}
+    assert len({k[:3] for k in expected if k[3] in classes}) == len(rows) == len({r[:3] for r in rows})
+    for r in rows:
+        for name, column in classes.items():
+            for cell in ("before", "during", "p"):
+                assert r[f"{column}_{cell}"] == expected.get((*r[:3], name, cell))

@@ -7,6 +7,8 @@ strata on the driver.
 
 from __future__ import annotations
 
+import dataclasses
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +19,10 @@ from wardline.functions.numeric import ratio
 from wardline.operators.stats import compare_periods, independence_tests
 from wardline.plans.cohort import weekly_day_case_activity, weekly_inpatient_activity, weekly_speciality_bed_days
 from wardline.plans.rates import doses_by_therapeutic_class
+from wardline.operators.survival import compare_durations
 from wardline.operators.trends import trend_change
 from wardline.operators.variables import summarise_variables
-from wardline.plans.stages import StudyParams, study_for, with_stages
+from wardline.plans.stages import StudyParams, study_for, using_study, with_stages
 
 
 def _long(df: DataFrame, ids: list[str], measures: list[str], extra: dict | None = None) -> DataFrame:
@@ -53,6 +56,41 @@ def weekly_trend_change(spark: SparkSession, folder: str, params: StudyParams |
     return trend_change(_weekly_measures(spark, folder, params).withColumn("t", weeks), ["stratum", "variable"], "t", "covid", "value")
 
 
+#: First and last admission dates of the same season in both years: ISO weeks 18 to 36.
+SEASONS = ((dt.date(2019, 4, 29), dt.date(2019, 9, 8)), (dt.date(2020, 4, 27), dt.date(2020, 9, 6)))
+
+
+def sensitivity_cohort_comparison(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
+    """The weekly comparison over the same season of both years, next to the study's own result.
+
+    The study compares most of a year with one summer; if a change keeps its
+    direction when only like weeks are compared, the season did not cause it.
+    """
+    st = study_for(spark, folder, params)
+    start = F.to_date("start_datetime")
+    stays = st.study_stays.where(reduce(lambda a, b: a | b, [start.between(F.lit(first), F.lit(last)) for first, last in SEASONS]))
+    narrow = dataclasses.replace(st)
+    narrow.study_stays = stays
+    narrow.stay_day_orders = st.stay_day_orders
+    narrow.linked_admins = st.linked_admins.join(stays.select("encounter_key"), "encounter_key", "left_semi")
+    with using_study(spark, folder, params, narrow):
+        found = weekly_activity_comparison(spark, folder, params)
+    study = weekly_activity_comparison(spark, folder, params).select("stratum", "variable", F.col("relative_change").alias("study_relative_change"))
+    same = F.signum("relative_change") == F.signum("study_relative_change")
+    return found.join(study, ["stratum", "variable"], "left").withColumn("same_direction", same)
+
+
+def length_of_stay_survival(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
+    """How long inpatients stay before and during the cutoff period, per speciality.
+
+    Patients still in hospital count as unfinished stays, not as discharged
+    when the extract ends.
+    """
+    s = study_for(spark, folder, params).study_stays.where(F.col("patient_class") == K.INPATIENT)
+    s = s.select("tfc_name", "hosp_days_adms", F.isnull("original_end_date").alias("open"), (~F.col("covid")).alias("before"))
+    return compare_durations(s, ["tfc_name"], "hosp_days_adms", "open", "before")
+
+
 def casemix_continuous_comparison(spark: SparkSession, folder: str, params: StudyParams | None = None) -> DataFrame:
     """Age, hospital days and doses per hospital day of cohort stays, before against during, per class."""
     s = study_for(spark, folder, params).study_stays.withColumn(
