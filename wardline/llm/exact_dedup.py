@@ -20,24 +20,40 @@ from wardline.operators.materialize import materialize
 
 BLOCK_BYTES = 4096
 EDGE_BYTES = 48
+#: A key that more than one in so many rows have is frequent; there are always fewer such keys than this.
+FREQUENT_SHARE = 1000
+
+
+def join_counted(rows: DataFrame, counted: DataFrame, key: list[str], total: int) -> DataFrame:
+    """Adds to ``rows`` (``total`` at most) the columns of ``counted``, which has one row a key and how many rows have it as ``n``.
+
+    Rows of a frequent key are dealt over many tasks, and its row of
+    ``counted`` is repeated for each, so a large group of copies is spread.
+    """
+    most = max(1, total // FREQUENT_SHARE)
+    tasks = F.ceil(F.col("n") / most).cast("int")
+    frequent = F.broadcast(counted.filter(F.col("n") > most).select(*key, tasks.alias("tasks")))
+    dealt = rows.join(frequent, key, "left").withColumn("task", F.pmod(F.monotonically_increasing_id(), F.coalesce("tasks", F.lit(1))).cast("int")).drop("tasks")
+    return dealt.join(counted.withColumn("task", F.explode(F.sequence(F.lit(0), tasks - 1))), [*key, "task"]).drop("task")
 
 
 def name_distinct(rows: DataFrame, *cols: str) -> DataFrame:
-    """The distinct values of ``cols``, sorted across the cluster and named by integers in column ``name``."""
+    """The distinct values of ``cols`` with their number of rows ``n``, sorted across the cluster and named by integers in column ``name``."""
     # ranges follow the first bytes, so that the sample which sets their bounds stays small
     ranges = [F.substring(c, 1, 32) if dict(rows.dtypes)[c] == "binary" else F.col(c) for c in cols]
-    return rows.select(*cols).distinct().repartitionByRange(*ranges).sortWithinPartitions(*cols).withColumn("name", F.monotonically_increasing_id())
+    return rows.groupBy(*cols).agg(F.count("*").alias("n")).repartitionByRange(*ranges).sortWithinPartitions(*cols).withColumn("name", F.monotonically_increasing_id())
 
 
 def text_identities(rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``row, identity`` for rows of ``row`` (unique) and ``body`` (binary): two rows share an identity if their bodies are equal."""
     count = F.greatest(F.ceil(F.octet_length("body") / block_bytes), F.lit(1))
     blocks = rows.select("row", F.posexplode(F.transform(F.sequence(F.lit(0), count - 1), lambda i: F.substring("body", (i * block_bytes + 1).cast("int"), F.lit(block_bytes)))).alias("at", "block"))
-    named = materialize(blocks.join(name_distinct(blocks, "block"), "block").select("row", "at", "name"), "names")
+    total = rows.agg(F.sum(count)).first()[0] or 0
+    named = materialize(join_counted(blocks, name_distinct(blocks, "block"), ["block"], total).select("row", "at", "name"), "names")
     while (named.agg(F.max("at")).first()[0] or 0) > 0:
         left, right = (F.max(F.when(F.col("at") % 2 == k, F.col("name"))) for k in (0, 1))
         pairs = named.groupBy("row", F.floor(F.col("at") / 2).cast("int").alias("pair")).agg(left.alias("left"), F.coalesce(right, F.lit(-1)).alias("right"))
-        named = materialize(pairs.join(name_distinct(pairs, "left", "right"), ["left", "right"]).select("row", F.col("pair").alias("at"), "name"), "names")
+        named = materialize(join_counted(pairs, name_distinct(pairs, "left", "right"), ["left", "right"], total).select("row", F.col("pair").alias("at"), "name"), "names")
     return named.select("row", F.col("name").alias("identity"))
 
 
@@ -56,12 +72,13 @@ def mark_exact_duplicates(docs: DataFrame, text: str = "text", id_col: str = "do
     edges = [n.alias("n_bytes"), F.substring("body", 1, EDGE_BYTES).alias("head"), F.substring("body", -EDGE_BYTES, EDGE_BYTES).alias("tail")]
     rows = rows.select("*", *edges)
     key = ["n_bytes", "head", "tail"]
-    seen = rows.groupBy(*key).count()
-    single = rows.join(seen.filter("count = 1"), key, "left_semi").select("doc", "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"))
-    shared = materialize(rows.join(seen.filter("count > 1"), key, "left_semi").select("doc", "doc_id", "body").withColumn("row", F.monotonically_increasing_id()), "shared")
+    total = docs.count()
+    seen = join_counted(rows, rows.groupBy(*key).agg(F.count("*").alias("n")), key, total)
+    single = seen.filter("n = 1").select("doc", "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"))
+    shared = materialize(seen.filter("n > 1").select("doc", "doc_id", "body").withColumn("row", F.monotonically_increasing_id()), "shared")
     named = materialize(shared.select("doc_id", "row").join(text_identities(shared.select("row", "body")), "row"), "identities")
-    groups = named.groupBy("identity").agg(F.max(F.struct("doc_id", "row")).alias("keep"), F.count("*").alias("group_size"))
-    decided = named.join(groups, "identity").select("row", F.col("keep.doc_id").alias("keep_id"), "group_size", (F.col("keep.row") == F.col("row")).alias("kept"))
+    groups = named.groupBy("identity").agg(F.max(F.struct("doc_id", "row")).alias("keep"), F.count("*").alias("n"))
+    decided = join_counted(named, groups, ["identity"], total).select("row", F.col("keep.doc_id").alias("keep_id"), F.col("n").alias("group_size"), (F.col("keep.row") == F.col("row")).alias("kept"))
     return single.unionByName(shared.select("doc", "doc_id", "row").join(decided, "row").drop("row"))
 
 
