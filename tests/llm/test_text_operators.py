@@ -70,6 +70,13 @@ def test_exact_duplicates_equal_a_dictionary_of_texts(spark, docs, texts):
     assert exact_dedup.mark_exact_duplicates(_empty(spark)).count() == 0
 
 
+def test_a_large_group_of_copies_is_spread_and_kept_whole(spark):
+    rows = [(i, "copy " * 2000 if i % 3 else f"other {i}") for i in range(3000)]
+    found = exact_dedup.mark_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).drop("doc").collect()
+    assert len(found) == 3000 and sum(r.kept for r in found) == 1001
+    assert {(r.keep_id, r.group_size) for r in found if r.doc_id % 3} == {(2999, 2000)}
+
+
 def _order(i):
     return float("inf") if i is None else i
 
@@ -306,6 +313,20 @@ def test_neighbours_find_nine_of_ten(spark):
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_neighbours_are_found_across_cells_and_lengths(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_VECTORS", 256)
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK", 20)
+    x = np.random.default_rng(6).standard_normal((2000, 12))
+    x[::7, 8:] = 0
+    rows = [(i, v[:8].tolist() if i % 7 == 0 else v.tolist()) for i, v in enumerate(x)]
+    found = collections.defaultdict(set)
+    for r in neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0).collect():
+        assert r.score == pytest.approx(float(x[r.query_id] @ x[r.vec_id]))
+        found[r.query_id].add(r.vec_id)
+    hits = sum(len(found[q] & set([i for i in np.argsort(-(x @ x[q])).tolist() if i != q][:20])) for q in range(0, 2000, 20))
+    assert len(found) == 100 and hits >= 0.9 * 100 * 20
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     rows = language.document_languages(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang", "text"), "doc_id")

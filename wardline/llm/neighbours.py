@@ -136,13 +136,13 @@ def fit_tree(vectors: DataFrame, seed: int = 5) -> StableTree:
 def usable_vectors(table: DataFrame, id_col: str, vector: str) -> DataFrame:
     """``vec_id, vector`` (doubles) without vectors that are null, zero, or hold null or non-finite components.
 
-    Where vectors differ in length, those of the most frequent length stay.
+    Where vectors differ in length, the shorter ones are filled up with zeros.
     """
     rows = table.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector")).filter("vec_id is not null")
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = rows.filter(finite & F.exists("vector", lambda x: x != 0))
-    length = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    return rows.filter(F.size("vector") == (length["length"] if length else 0))
+    longest = rows.agg(F.max(F.size("vector"))).first()[0] or 0
+    return rows.withColumn("vector", F.concat("vector", F.array_repeat(F.lit(0.0), F.lit(longest) - F.size("vector"))))
 
 
 def nearest_neighbours(table: DataFrame, queries, k: int = 20, id_col: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -168,10 +168,7 @@ def nearest_neighbours(table: DataFrame, queries, k: int = 20, id_col: str = "ve
     placed = materialize(vectors.mapInArrow(cells, "vec_id long, vector array<double>, cell long"), "cells")
     parts = placed.groupBy("cell").agg(F.ceil(F.count("*") / (2 * CELL_VECTORS)).cast("int").alias("parts"))
     asked = placed.filter(queries)
-    blocks = ceil(max(1, asked.count()) / QUERY_BLOCK)
     key = ["cell", "part", "block"]
-    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
-    held = placed.join(parts, "cell").select("cell", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int").alias("part"), every, "vec_id", "vector")
 
     def search(points: pa.Table, wanted: pa.Table) -> pa.Table:
         if not points.num_rows or not wanted.num_rows:
@@ -181,8 +178,12 @@ def nearest_neighbours(table: DataFrame, queries, k: int = 20, id_col: str = "ve
         return pa.table([pa.array(who), pa.array(list(best), pa.list_(pa.int64())), pa.array(list(score), pa.list_(pa.float64()))], ["query_id", "vec_id", "score"])
 
     def visit(wanted: DataFrame) -> DataFrame:
-        dealt = wanted.join(parts, "cell").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        block = F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int").alias("block")
+        # a cell's vectors are copied for each block of the queries that come to this cell, and not at all if none does
+        work = parts.join(wanted.groupBy("cell").agg(F.ceil(F.count("*") / QUERY_BLOCK).cast("int").alias("blocks")), "cell")
+        every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+        held = placed.join(work, "cell").select("cell", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int").alias("part"), every, "vec_id", "vector")
+        dealt = wanted.join(work, "cell").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        block = F.pmod(F.xxhash64("query_id"), F.col("blocks")).cast("int").alias("block")
         # new columns, as both sides of the cogroup come from one table
         dealt = dealt.select(F.col("cell").alias("cell"), "part", block, "query_id", F.col("vector").alias("vector"), "floor")
         return held.groupBy(*key).cogroup(dealt.groupBy(*key)).applyInArrow(search, FOUND)
