@@ -81,7 +81,9 @@ def _order(i):
     return float("inf") if i is None else i
 
 
-def test_repeated_passages_equal_a_search_of_all_windows(spark, docs, texts):
+@pytest.mark.parametrize("most_rows", [5, chunks.MOST_ROWS])
+def test_repeated_passages_equal_a_search_of_all_windows(spark, docs, texts, monkeypatch, most_rows):
+    monkeypatch.setattr(chunks, "MOST_ROWS", most_rows)
     first = {}
     for i, t in texts:
         w = t.encode().split()
@@ -120,8 +122,9 @@ def test_window_symbols_fill_all_key_ranges_alike():
     assert max(sizes) < 1.2 * min(sizes)
 
 
-@pytest.mark.parametrize("most_suffixes", [0, 20, suffixes.MOST_SUFFIXES])
-def test_repeated_strings_equal_a_search_of_all_strings(spark, docs, texts, most_suffixes):
+@pytest.mark.parametrize("most_suffixes, most_rows", [(0, chunks.MOST_ROWS), (20, 5), (suffixes.MOST_SUFFIXES, chunks.MOST_ROWS)])
+def test_repeated_strings_equal_a_search_of_all_strings(spark, docs, texts, monkeypatch, most_suffixes, most_rows):
+    monkeypatch.setattr(chunks, "MOST_ROWS", most_rows)
     # invented lines that many documents have between different texts, one shorter and one longer than a string
     rng = random.Random(5)
     short, long = ("".join(rng.choices("abcdefgh ", k=n)) for n in (90, 170))

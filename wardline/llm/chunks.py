@@ -3,11 +3,16 @@
 Rows are dealt into chunks.  A chunk sends every distinct key once, with its
 smallest owner, however often the key occurs there, so no key is frequent
 enough to overload the task where it meets the other chunks' keys.
+
+A chunk's keys are cut into ranges, one for each bucket.  Among very many
+chunks these would become tiny, so keys then travel by way of wide ranges,
+where those of several chunks are put together before they are cut further.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +22,8 @@ from pyspark.sql import functions as F
 KEYS = "chunk int, bucket int, keys binary, owners binary"
 #: Text of a chunk on average at most; a task holds one chunk at a time, so its memory does not grow with the table.
 CHUNK_BYTES = 8 << 20
+#: Rows that a chunk sends its keys in at most; beyond that they travel in two steps.
+MOST_ROWS = 4096
 #: Owner of rows without an id: they come after all others.
 NO_OWNER = np.iinfo(np.int64).max
 
@@ -43,40 +50,88 @@ def least_owners(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.n
     return keys[first], owners[first]
 
 
+def ranges(chunks: int) -> int:
+    """So many key ranges that a chunk cuts its keys into: one a chunk, or the root of that where rows would become too many."""
+    return chunks if chunks <= MOST_ROWS else ceil(sqrt(chunks))
+
+
+def _cuts(keys: np.ndarray, count: int) -> list[int]:
+    """Where each of ``count`` equal ranges of all keys begins and ends in sorted keys."""
+    ends = np.searchsorted(keys, (np.arange(1, count, dtype=np.float64) / count * 2.0**64).astype(np.uint64))
+    return [0, *ends.tolist(), len(keys)]
+
+
 def to_buckets(chunk: int, keys: np.ndarray, owners: np.ndarray, buckets: int) -> pa.Table:
     """Rows of ``KEYS`` for sorted distinct keys; a bucket holds a range of keys."""
-    ends = np.searchsorted(keys, (np.arange(1, buckets, dtype=np.float64) / buckets * 2.0**64).astype(np.uint64))
-    cuts = [0, *ends.tolist(), len(keys)]
-    rows = [(b, keys[i:j].tobytes(), owners[i:j].tobytes()) for b, (i, j) in enumerate(zip(cuts, cuts[1:], strict=False)) if j > i]
-    b, k, o = zip(*rows, strict=True) if rows else ((), (), ())
-    return pa.table([pa.array([chunk] * len(b), pa.int32()), pa.array(b, pa.int32()), pa.array(k, pa.binary()), pa.array(o, pa.binary())], ["chunk", "bucket", "keys", "owners"])
+    cuts = _cuts(keys, buckets)
+    rows = [(chunk, b, keys[i:j].tobytes(), owners[i:j].tobytes()) for b, (i, j) in enumerate(zip(cuts, cuts[1:], strict=False)) if j > i]
+    return _key_table(rows)
+
+
+def _key_table(rows: list[tuple], *more: str) -> pa.Table:
+    names = ["chunk", "bucket", "keys", "owners", *more]
+    columns = zip(*rows, strict=True) if rows else [()] * len(names)
+    return pa.table([pa.array(c, pa.int32() if i < 2 else pa.binary()) for i, c in enumerate(columns)], names)
+
 
+def _joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
+    return np.concatenate([np.frombuffer(v.as_py(), kind) for v in table[column]])
 
-def meet(sent: DataFrame, total: bool = False) -> DataFrame:
+
+def meet(sent: DataFrame, chunks: int, total: bool = False) -> DataFrame:
     """For every chunk the keys that other chunks have sent too, with the smallest owner of all, in the form of ``KEYS``.
 
     If ``total`` is set, the owners are counts, and their sum comes back.
     """
+    wide = ranges(chunks)
+    schema = KEYS + ", source binary"
+
+    def together(table: pa.Table) -> pa.Table:
+        """Keys of several chunks in one wide range, cut into narrow ones."""
+        keys, owners = _joined(table, "keys", np.uint64), _joined(table, "owners", np.int64)
+        source = np.repeat(table["chunk"].to_numpy(), [len(k.as_py()) // 8 for k in table["keys"]]).astype(np.int32)
+        order = np.argsort(keys, kind="stable")
+        keys, owners, source = keys[order], owners[order], source[order]
+        cuts, group = _cuts(keys, wide * wide), int(source[0]) // wide
+        parts = [(b, slice(cuts[b], cuts[b + 1])) for b in np.flatnonzero(np.diff(cuts)).tolist()]
+        return _key_table([(group, b, keys[p].tobytes(), owners[p].tobytes(), source[p].tobytes()) for b, p in parts], "source")
+
+    def apart(table: pa.Table) -> pa.Table:
+        """The same way back: the answers of one wide range, dealt to their chunks."""
+        table = table.sort_by("bucket")
+        keys, owners, source = (_joined(table, c, t) for c, t in (("keys", np.uint64), ("owners", np.int64), ("source", np.int32)))
+        order = np.argsort(source, kind="stable")
+        keys, owners, source = keys[order], owners[order], source[order]
+        starts = np.flatnonzero(np.append(True, source[1:] != source[:-1])[: len(source)]).tolist()
+        bucket = table["bucket"][0].as_py() // wide
+        return _key_table([(int(source[i]), bucket, keys[i:j].tobytes(), owners[i:j].tobytes()) for i, j in zip(starts, [*starts[1:], len(source)], strict=True)])
 
     def run(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        found = [np.frombuffer(k.as_py(), np.uint64) for k in table["keys"]]
-        keys, owners = np.concatenate(found), np.concatenate([np.frombuffer(o.as_py(), np.int64) for o in table["owners"]])
-        source = np.repeat(np.arange(len(found)), [len(k) for k in found])
+        """Keys of one bucket that several chunks have sent; answers go back in the rows that they came in."""
+        keys, owners = _joined(table, "keys", np.uint64), _joined(table, "owners", np.int64)
+        row = np.repeat(np.arange(table.num_rows), [len(k.as_py()) // 8 for k in table["keys"]])
+        source = _joined(table, "source", np.int32) if relayed else None
         order = np.lexsort((owners, keys))
-        keys, owners, source = keys[order], owners[order], source[order]
+        keys, owners, row = keys[order], owners[order], row[order]
         starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
         sizes = np.diff(np.append(starts, len(keys)))
         shared = np.repeat(sizes > 1, sizes)
         answers = np.add.reduceat(owners, starts) if total and len(starts) else owners[starts]
-        keys, owners, source = keys[shared], np.repeat(answers, sizes)[shared], source[shared]
-        order = np.argsort(source, kind="stable")
-        keys, owners = keys[order], owners[order]
-        cuts = np.searchsorted(source[order], np.arange(len(found) + 1)).tolist()
-        parts = list(zip(cuts, cuts[1:], strict=False))
-        return pa.table([table["chunk"], table["bucket"], pa.array([keys[i:j].tobytes() for i, j in parts], pa.binary()), pa.array([owners[i:j].tobytes() for i, j in parts], pa.binary())], ["chunk", "bucket", "keys", "owners"])
-
-    return sent.groupBy("bucket").applyInArrow(run, KEYS)
+        keys, owners, row, order = keys[shared], np.repeat(answers, sizes)[shared], row[shared], order[shared]
+        back = np.argsort(row, kind="stable")
+        keys, owners, order = keys[back], owners[back], order[back]
+        cuts = np.searchsorted(row[back], np.arange(table.num_rows + 1)).tolist()
+        found = [keys, owners] + ([source[order]] if relayed else [])
+        parts = [pa.array([values[i:j].tobytes() for i, j in zip(cuts, cuts[1:], strict=False)], pa.binary()) for values in found]
+        return pa.table([table["chunk"], table["bucket"], *parts], table.column_names)
+
+    relayed = wide < chunks
+    if not relayed:
+        return sent.groupBy("bucket").applyInArrow(run, KEYS)
+    several = F.floor(F.col("chunk") / wide)
+    narrow = sent.groupBy(several.alias("group"), "bucket").applyInArrow(together, schema)
+    answered = narrow.groupBy("bucket").applyInArrow(run, schema)
+    return answered.groupBy("chunk", F.floor(F.col("bucket") / wide).alias("range")).applyInArrow(apart, KEYS)
 
 
 def received(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:

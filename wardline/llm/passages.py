@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm.chunks import KEYS, chunk_count, found_in, in_chunks, least_owners, meet, received, text_slices, to_buckets
+from wardline.llm.chunks import KEYS, chunk_count, found_in, in_chunks, least_owners, meet, ranges, received, text_slices, to_buckets
 from wardline.llm.common import read_table
 from wardline.llm.grams import joined, mixed, word_hashes
 
@@ -123,6 +123,7 @@ def repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS, keep_text: bool
     earlier than one another, and a null text has no words.
     """
     count = chunk_count(docs, text)
+    buckets = ranges(count)
     texts = in_chunks(docs, count, text, id_col, carry)
     result = "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"
     if carry:
@@ -136,7 +137,7 @@ def repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS, keep_text: bool
                 k, o = least_owners(window_symbols(words, number, size)[starts], owner[number[starts]])
                 keys.append(k)
                 owners.append(o)
-        return _sent(table, keys, owners, count)
+        return _sent(table, keys, owners, buckets)
 
     def windows(table: pa.Table, back: pa.Table) -> pa.Table:
         shared, _ = received(back)
@@ -154,7 +155,7 @@ def repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS, keep_text: bool
             k, o = least_owners(names[open_], own[open_])
             keys.append(k)
             owners.append(o)
-        return _sent(table, keys, owners, count)
+        return _sent(table, keys, owners, buckets)
 
     def keep(table: pa.Table, back: pa.Table) -> pa.Table:
         known, first = received(back)
@@ -183,16 +184,16 @@ def repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS, keep_text: bool
         return found.append_column("row", table["row"]) if carry else found
 
     by_chunk = texts.groupBy("chunk")
-    shared = meet(by_chunk.applyInArrow(symbols, KEYS))
-    first = meet(by_chunk.cogroup(shared.groupBy("chunk")).applyInArrow(windows, KEYS))
+    shared = meet(by_chunk.applyInArrow(symbols, KEYS), count)
+    first = meet(by_chunk.cogroup(shared.groupBy("chunk")).applyInArrow(windows, KEYS), count)
     return by_chunk.cogroup(first.groupBy("chunk")).applyInArrow(keep, result)
 
 
-def _sent(table: pa.Table, keys: list[np.ndarray], owners: list[np.ndarray], count: int) -> pa.Table:
+def _sent(table: pa.Table, keys: list[np.ndarray], owners: list[np.ndarray], buckets: int) -> pa.Table:
     chunk = table["chunk"][0].as_py() if table.num_rows else 0
     if not keys:
-        return to_buckets(chunk, np.zeros(0, np.uint64), np.zeros(0, np.int64), count)
-    return to_buckets(chunk, *least_owners(np.concatenate(keys), np.concatenate(owners)), count)
+        return to_buckets(chunk, np.zeros(0, np.uint64), np.zeros(0, np.int64), buckets)
+    return to_buckets(chunk, *least_owners(np.concatenate(keys), np.concatenate(owners)), buckets)
 
 
 def _several(parts: list[tuple]) -> np.ndarray:

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from xxhash import xxh3_64_intdigest
 
-from wardline.llm.chunks import KEYS, chunk_count, found_in, in_chunks, meet, received, text_slices, to_buckets
+from wardline.llm.chunks import KEYS, chunk_count, found_in, in_chunks, meet, ranges, received, text_slices, to_buckets
 from wardline.llm.common import read_table
 from wardline.llm.grams import mixed
 from wardline.llm.merging import decoded, front_coded, merge
@@ -179,12 +179,13 @@ def repeated_strings(docs: DataFrame, size: int = STRING_BYTES, places: int = PL
     rows with equal ids count as one document at the same places.
     """
     count = chunk_count(docs, text)
+    buckets = ranges(count)
     texts = in_chunks(docs, count, text, id_col)
 
     def anchors(table: pa.Table) -> pa.Table:
         keys = [_anchor_keys(a, size, places) for a, *_ in _chunk_anchors(table, size, places)]
         found, n = np.unique(np.concatenate(keys) if keys else np.zeros(0, np.uint64), return_counts=True)
-        return to_buckets(table["chunk"][0].as_py(), found, n.astype(np.int64), count)
+        return to_buckets(table["chunk"][0].as_py(), found, n.astype(np.int64), buckets)
 
     def runs(table: pa.Table, back: pa.Table) -> pa.Table:
         known, total = received(back)
@@ -301,7 +302,7 @@ def repeated_strings(docs: DataFrame, size: int = STRING_BYTES, places: int = PL
         return pa.table([pa.array(c, k) for c, k in zip(zip(*results, strict=True), kinds, strict=True)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
     by_chunk = texts.groupBy("chunk")
-    shared = meet(by_chunk.applyInArrow(anchors, KEYS), total=True)
+    shared = meet(by_chunk.applyInArrow(anchors, KEYS), count, total=True)
     spans = by_chunk.cogroup(shared.groupBy("chunk")).applyInArrow(runs, RUNS).groupBy("bucket").applyInArrow(merged, SPANS)
     return by_chunk.cogroup(spans.groupBy("chunk")).applyInArrow(keep, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
