@@ -39,8 +39,8 @@ def join_counted(rows: DataFrame, counted: DataFrame, key: list[str], total: int
 
 def name_distinct(rows: DataFrame, *cols: str) -> DataFrame:
     """The distinct values of ``cols`` with their number of rows ``n``, sorted across the cluster and named by integers in column ``name``."""
-    # ranges follow the first bytes, so that the sample which sets their bounds stays small
-    ranges = [F.substring(c, 1, 32) if dict(rows.dtypes)[c] == "binary" else F.col(c) for c in cols]
+    # ranges follow the first bytes, so that the sample which sets their bounds stays small; a hash parts blocks that begin alike
+    ranges = [r for c in cols for r in ([F.substring(c, 1, 32), F.xxhash64(c)] if dict(rows.dtypes)[c] == "binary" else [F.col(c)])]
     return rows.groupBy(*cols).agg(F.count("*").alias("n")).repartitionByRange(*ranges).sortWithinPartitions(*cols).withColumn("name", F.monotonically_increasing_id())
 
 
