@@ -20,6 +20,7 @@ micro-batch after a stop writes the same partitions again.
 from __future__ import annotations
 
 import os
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +28,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardline import constants as K
 from wardline.functions.dates import ntz
-from wardline.plans.stages import CLEAN_ADMISSION_COLS, build_clean_admissions
-from wardline.sources.extracts import EXTRACT_SCHEMAS
+from wardline.operators.materialize import materialize
+from wardline.plans.stages import CLEAN_ADMISSION_COLS, clean_with_treatments, first_treatments
+from wardline.streaming.arrivals import read_arrivals
 from wardline.streaming.sinks import overwrite_partitions
 
 
@@ -36,12 +38,8 @@ def bucket_of(patient: str = "project_id", buckets: int = 64):
     return F.pmod(F.xxhash64(F.col(patient)), F.lit(buckets)).cast("int")
 
 
-def read_admission_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(EXTRACT_SCHEMAS["patient_hospital_admissions"])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+def read_admission_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+    return read_arrivals(spark, "patient_hospital_admissions", source_dir, files_per_batch)
 
 
 class StayMerge:
@@ -57,6 +55,11 @@ class StayMerge:
         self.meta_dir = os.path.join(table_dir, "latest_end")
         self.stays_dir = os.path.join(table_dir, "stays")
 
+    @cached_property
+    def treatments(self) -> DataFrame:
+        """First treatment per admission; episodes are static, so it is found once for all batches."""
+        return materialize(first_treatments(self.episodes), "first-treatments")
+
     def _exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
@@ -85,7 +88,7 @@ class StayMerge:
         if not affected:
             return
         subset = raw.where(F.col("bucket").isin(affected)).drop("batch_id", "bucket")
-        stays = build_clean_admissions(subset, self.episodes, ntz(latest), self.short)
+        stays = clean_with_treatments(subset, self.treatments, ntz(latest), self.short)
         stays = stays.withColumn("bucket", bucket_of(buckets=self.buckets))
         markers = spark.createDataFrame([(b,) for b in affected], "bucket int").select(
             *[F.lit(None).cast(stays.schema[c].dataType).alias(c) for c in CLEAN_ADMISSION_COLS], "bucket"
