@@ -21,6 +21,7 @@ from wardline.functions.dates import date_of
 from wardline.functions.text import keep_not_matching
 from wardline.plans.stages import CLASS_COLS, impute_nutrition
 from wardline.sources.extracts import EXTRACT_SCHEMAS, file_system
+from wardline.streaming.arrivals import read_arrivals
 from wardline.streaming.sinks import overwrite_partitions, partition_overwriter
 
 LINK_COLS = (
@@ -28,13 +29,9 @@ LINK_COLS = (
 )
 
 
-def read_admin_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+def read_admin_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = 1) -> DataFrame:
     """Administrations arriving as Parquet files in ``source_dir``, oldest file first."""
-    return (
-        spark.readStream.schema(EXTRACT_SCHEMAS["patient_medication_admins"])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+    return read_arrivals(spark, "patient_medication_admins", source_dir, files_per_batch)
 
 
 def link_doses(doses: DataFrame, stay_days: DataFrame, class_lookup: DataFrame, blocklist=K.ADMIN_BLOCKLIST) -> DataFrame:
