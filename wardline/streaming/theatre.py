@@ -8,15 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardline.functions.dates import date_of, elapsed_minutes
 from wardline.sources.extracts import EXTRACT_SCHEMAS
+from wardline.streaming.arrivals import read_arrivals
 from wardline.streaming.sinks import partition_overwriter
 
 
-def read_theatre_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(EXTRACT_SCHEMAS["patient_theatre_list"])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+def read_theatre_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+    return read_arrivals(spark, "patient_theatre_list", source_dir, files_per_batch)
 
 
 def theatre_daily_stream(theatre: DataFrame, stay_days: DataFrame) -> DataFrame:
