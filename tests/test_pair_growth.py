@@ -1,7 +1,7 @@
 """Jobs that count linked orders and doses do not keep a row for each pair of stay-day and event (made-up rows)."""
 
-from tests.tables import T, adm, dem, write_extracts
-from wardline.plans import cohort
+from tests.tables import D, T, adm, dem, write_extracts
+from wardline.plans import cohort, rates
 from wardline.plans.stages import study_for
 
 
@@ -24,3 +24,13 @@ def test_stay_totals_need_no_table_of_orders_on_stay_days(spark, scratch_dir):
     assert sorted((r.encounter_key, r.total_drugs_ordered, r.total_drugs_admin) for r in st.stay_summary.collect()) == [(1, 30, 60), (2, 30, 60)]
     assert [r.weekly_bed_days for r in cohort.weekly_bed_days_nights(spark, folder).orderBy("week").collect()] == [1, 5]
     assert "stay_day_orders" not in vars(st)
+
+
+def test_class_rates_read_one_row_per_stay_day_and_class(spark, scratch_dir):
+    folder = _crowded(spark, scratch_dir)
+    st = study_for(spark, folder)
+    days = {(r.date, r.drug_class): r.n for r in rates.therapy_days_by_pharmaceutical_class(spark, folder).collect()}
+    assert days[D(2020, 1, 6), "B"] == 2 and days[D(2020, 1, 5), "B"] == 0
+    # two stay-days with doses and four without
+    assert st.stay_day_doses.count() == 6
+    assert "linked_admins" not in vars(st)

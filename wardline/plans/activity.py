@@ -44,7 +44,7 @@ def _period(st):
 def top_drugs_by_period(spark: SparkSession, folder: str, k: int = 20, params: StudyParams | None = None) -> DataFrame:
     """The k most administered drugs per class and period (ties kept), named from the cleaned orders."""
     st = study_for(spark, folder, params)
-    la = st.linked_admins.where(F.col("admin_id").isNotNull() & F.col("drug_code").isNotNull())
+    la = st.dose_links.where(F.col("admin_id").isNotNull() & F.col("drug_code").isNotNull())
     g = la.groupBy("patient_class", _period(st), "drug_code").agg(F.count(F.lit(1)).alias("doses"))
     w = Window.partitionBy("patient_class", "period").orderBy(F.desc("doses"))
     top = g.withColumn("drug_rank", F.rank().over(w)).where(F.col("drug_rank") <= k)

@@ -63,7 +63,7 @@ def approx_heavy_drugs(spark: SparkSession, folder: str, min_share: float = 0.01
     is within any error bound, and the one-row-per-code result is small.
     """
     st = study_for(spark, folder, params)
-    la = st.linked_admins.where(F.col("admin_id").isNotNull())
+    la = st.dose_links.where(F.col("admin_id").isNotNull())
     period = F.when(F.col("date") < F.lit(st.params.cutoff), F.lit("before")).otherwise(F.lit("during")).alias("period")
     g = la.groupBy(period, "drug_code").agg(F.count(F.lit(1)).alias("doses"))
     total = F.sum("doses").over(Window.partitionBy("period"))
