@@ -1,7 +1,7 @@
 """Jobs that count linked orders and doses do not keep a row for each pair of stay-day and event (made-up rows)."""
 
 from tests.tables import D, T, adm, dem, write_extracts
-from wardline.plans import cohort, rates
+from wardline.plans import cohort, rates, series
 from wardline.plans.stages import study_for
 
 
@@ -26,6 +26,14 @@ def test_stay_totals_need_no_table_of_orders_on_stay_days(spark, scratch_dir):
     assert "stay_day_orders" not in vars(st)
 
 
+def test_daily_doses_need_no_table_of_doses_on_stay_days(spark, scratch_dir):
+    folder = _crowded(spark, scratch_dir)
+    st = study_for(spark, folder)
+    daily = series.seven_day_activity_averages(spark, folder).where("series = 'Doses' AND n > 0").collect()
+    assert [(r.patient_class, r.date, r.n) for r in daily] == [("Inpatient", D(2020, 1, 6), 80)]
+    assert "linked_admins" not in vars(st)
+
+
 def test_class_rates_read_one_row_per_stay_day_and_class(spark, scratch_dir):
     folder = _crowded(spark, scratch_dir)
     st = study_for(spark, folder)
