@@ -42,3 +42,22 @@ def test_class_rates_read_one_row_per_stay_day_and_class(spark, scratch_dir):
     # two stay-days with doses and four without
     assert st.stay_day_doses.count() == 6
     assert "linked_admins" not in vars(st)
+
+
+def test_doses_of_several_classes_keep_one_row_per_stay_day(spark, scratch_dir):
+    drugs = [{"project_id": 10, "start_datetime": T(2020, 1, 6, 12), "drug_code": i, "drug_name": "X"} for i in range(5)]
+    folder = write_extracts(
+        spark, scratch_dir,
+        admissions=[adm(1, 10, T(2020, 1, 5, 9), T(2020, 1, 7, 9)), adm(2, 10, T(2020, 1, 6, 13), T(2020, 1, 8, 9))],
+        demographics=[dem(10)],
+        orders=[d | {"order_id": i, "medication_order_mode_name": "Inpatient", "drug_therapeutic_class_name": f"A{i % 2}", "drug_pharmaceutical_class_name": f"B{i}"}
+                for i, d in enumerate(drugs)],
+        admins=[d | {"admin_id": i, "recorded_datetime": T(2020, 1, 6, 13)} for i, d in enumerate(drugs)],
+    )
+    # the second stay began after the doses of its first day, which therefore has no row
+    rows = study_for(spark, folder).stay_day_doses.collect()
+    assert sorted((r.encounter_key, r.date, r.links, r.doses, len(r.classes)) for r in rows) == [
+        (1, D(2020, 1, 5), 1, 0, 1), (1, D(2020, 1, 6), 5, 5, 5), (1, D(2020, 1, 7), 1, 0, 1), (2, D(2020, 1, 7), 1, 0, 1), (2, D(2020, 1, 8), 1, 0, 1),
+    ]
+    days = {(r.date, r.drug_class): r.n for r in rates.therapy_days_by_pharmaceutical_class(spark, folder).collect()}
+    assert [days[D(2020, 1, 6), f"B{i}"] for i in range(5)] == [1] * 5
