@@ -29,6 +29,10 @@ def test_refresh_follows_inputs_and_parameters(spark, scratch_dir):
     assert {r.status for r in first.values()} == {"built"}
     assert {"weekly_activity_comparison", "casemix_categorical_comparison", "cohort_totals", "dose_series"} <= set(first)
     assert study_for(spark, folder) is shared and "stay_days" not in shared.__dict__
+    # shared stages lie among the tables, and each is written once
+    (run,) = os.listdir(out)
+    tables = {name: os.listdir(os.path.join(out, run, name)) for name in os.listdir(os.path.join(out, run))}
+    assert "stay_day_doses" in tables and {len(attempts) for attempts in tables.values()} == {1}
     again = _by_name(refresh(spark, folder, out))
     assert {r.status for r in again.values()} == {"resumed"}
     assert {k: (r.rows, r.path) for k, r in first.items()} == {k: (r.rows, r.path) for k, r in again.items()}
