@@ -16,9 +16,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wardline.llm import chunks, exact_dedup, html, language, merging, neighbours, packing, passages, pieces, similar, suffixes, toxicity
+from wardline.llm import chunks, components, exact_dedup, html, language, merging, neighbours, packing, passages, pieces, similar, suffixes, toxicity
 from wardline.llm.common import tokenizer_path
 from wardline.llm.components import connected_components
+from wardline.operators.materialize import materialize
 
 SCHEMA = "doc_id long, text string, row string, chunk int, cluster string, name int"
 
@@ -196,6 +197,22 @@ def test_similar_groups_of_an_empty_table(spark):
     assert similar.drop_near_duplicates(_empty(spark)).columns == _empty(spark).columns
 
 
+def test_rounds_of_few_links_are_written_to_one_file(spark, monkeypatch):
+    files = []
+
+    def written(df, *args, **kwargs):
+        files.append(df.rdd.getNumPartitions())
+        return materialize(df, *args, **kwargs)
+
+    monkeypatch.setattr(components, "materialize", written)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = {r.component for r in connected_components(spark.range(50).selectExpr("id a", "id + 1 b")).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert found == {0} and len(files) > 2 and set(files[1:]) == {1}
+
+
 def test_connected_components_follow_long_chains(spark):
     edges = spark.range(200).selectExpr("id as a", "id + 1 as b").where("a <> 99")
     found = {r.node: r.component for r in connected_components(edges).collect()}
