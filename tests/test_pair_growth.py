@@ -1,6 +1,7 @@
 """Jobs that count linked orders and doses do not keep a row for each pair of stay-day and event (made-up rows)."""
 
 from tests.tables import D, T, adm, dem, write_extracts
+from wardline.operators import cleaning
 from wardline.plans import cohort, rates, series
 from wardline.plans.stages import study_for
 
@@ -61,3 +62,19 @@ def test_doses_of_several_classes_keep_one_row_per_stay_day(spark, scratch_dir):
     ]
     days = {(r.date, r.drug_class): r.n for r in rates.therapy_days_by_pharmaceutical_class(spark, folder).collect()}
     assert [days[D(2020, 1, 6), f"B{i}"] for i in range(5)] == [1] * 5
+
+
+def test_only_rows_of_repeated_keys_are_merged(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (None, "c"), (None, "d"), (3, "e")], "id long, v string")
+    merged = []
+
+    def merge(part):
+        merged.append(part.count())
+        return part.distinct()
+
+    expected = [(1, "a"), (2, "b"), (3, "e"), (None, "c"), (None, "d")]
+    by_text = lambda df: sorted(map(tuple, df.collect()), key=str)
+    assert by_text(cleaning.merge_repeats(rows, "id", merge)) == sorted(expected, key=str)
+    monkeypatch.setattr(cleaning, "REPEATED_KEYS", 1)
+    assert by_text(cleaning.merge_repeats(rows, "id", merge)) == sorted(expected, key=str)
+    assert merged == [4, 6]
