@@ -3,7 +3,8 @@
 from tests.tables import D, T, adm, dem, write_extracts
 from wardline.operators import cleaning
 from wardline.plans import cohort, rates, series
-from wardline.plans.stages import study_for
+from wardline.plans.stages import Study, study_for
+from wardline.sources.extracts import read_extracts
 
 
 def _crowded(spark, folder):
@@ -64,6 +65,13 @@ def test_doses_of_several_classes_keep_one_row_per_stay_day(spark, scratch_dir):
     assert [days[D(2020, 1, 6), f"B{i}"] for i in range(5)] == [1] * 5
 
 
+def test_stay_days_meet_doses_that_are_already_gathered(spark, scratch_dir):
+    st = Study(read_extracts(spark, _crowded(spark, scratch_dir)), persist=False)
+    plan = st.stay_day_doses._jdf.queryExecution().optimizedPlan().toString()
+    # the plan is printed from its result down: nothing is grouped after the join
+    assert plan.index("Join") < plan.index("Aggregate")
+
+
 def test_only_rows_of_repeated_keys_are_merged(spark, monkeypatch):
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (None, "c"), (None, "d"), (3, "e")], "id long, v string")
     merged = []
