@@ -104,3 +104,15 @@ def test_stay_merge_equals_batch_cleaning(spark, scratch_dir):
     batch = build_clean_admissions(adms, episodes, adms.select(F.max("end_datetime")).scalar())
     assert sorted(map(tuple, merge.table().collect())) == sorted(map(tuple, batch.collect()))
     assert sorted(r.encounter_key for r in merge.table().collect()) == [2, 4, 6]
+
+
+def test_arriving_events_meet_stay_days_without_a_broadcast_of_them(spark, scratch_dir):
+    folder = write_extracts(spark, scratch_dir, admissions=[adm(1, 10, T(2020, 1, 6, 8), T(2020, 1, 9, 12))], demographics=[dem(10)])
+    st = study_for(spark, folder)
+    arrived = {name: spark.createDataFrame([], EXTRACT_SCHEMAS[name]) for name in ("patient_medication_admins", "patient_theatre_list")}
+    # the tables are small enough to be sent to every task, were that allowed
+    for linked in (
+        doses.link_doses(arrived["patient_medication_admins"], st.stay_days, st.class_lookup),
+        theatre.theatre_daily_stream(arrived["patient_theatre_list"], st.stay_days),
+    ):
+        assert "SortMergeJoin" in linked._jdf.queryExecution().sparkPlan().toString()

@@ -39,16 +39,18 @@ def link_doses(doses: DataFrame, stay_days: DataFrame, class_lookup: DataFrame,
 
     ``stay_days`` (encounter_key, date, project_id, patient_class,
     start_datetime, end_datetime) and ``class_lookup`` (drug_code and the
-    three class names) are the fixed batch inputs.
+    three class names) are the fixed batch inputs.  Stay-days are as many as
+    the hospital's history is long, so they are shuffled, never sent whole to
+    the driver and every task; their compressed files look small enough for that.
     """
     d = doses.where(keep_not_matching("drug_name", blocklist))
     lk = class_lookup.withColumnRenamed("drug_code", "__code")
-    d = impute_nutrition(d.join(lk, F.col("drug_code") == F.col("__code"), "left").drop("__code"))
+    d = impute_nutrition(d.join(F.broadcast(lk), F.col("drug_code") == F.col("__code"), "left").drop("__code"))
     d = d.select(
         "admin_id", F.col("project_id").alias("__p"), date_of("start_datetime").alias("__d"),
         F.col("start_datetime").alias("dose_start_datetime"), "drug_code", *CLASS_COLS,
     )
-    days = stay_days.select("encounter_key", "date", "project_id", "patient_class", "start_datetime", "end_datetime")
+    days = stay_days.select("encounter_key", "date", "project_id", "patient_class", "start_datetime", "end_datetime").hint("merge")
     cond = (
         (F.col("__p") == F.col("project_id"))
         & (F.col("__d") == F.col("date"))

@@ -30,7 +30,8 @@ def theatre_daily_stream(theatre: DataFrame, stay_days: DataFrame) -> DataFrame:
         & (F.col("procedure_cancelled") == 0)
         & (F.col("procedure_not_performed") == 0)
     ).select(F.col("project_id").alias("__p"), date_of("start_datetime").alias("__d"))
-    days = stay_days.select("date", "project_id", "patient_class")
+    # stay-days grow with the hospital's history, so they are shuffled, not sent whole to every task
+    days = stay_days.select("date", "project_id", "patient_class").hint("merge")
     j = t.join(days, (F.col("__p") == F.col("project_id")) & (F.col("__d") == F.col("date")), "inner")
     return j.groupBy("date", "patient_class").agg(F.count(F.lit(1)).alias("theatre_encounter"))
 
