@@ -1,7 +1,7 @@
 """Jobs that count linked orders and doses do not keep a row for each pair of stay-day and event (made-up rows)."""
 
 from tests.tables import D, T, adm, dem, write_extracts
-from wardline.operators import cleaning
+from wardline.operators import cleaning, spreading
 from wardline.plans import cohort, rates, series
 from wardline.plans.stages import Study, study_for
 from wardline.sources.extracts import read_extracts
@@ -72,6 +72,13 @@ def test_stay_days_meet_doses_that_are_already_gathered(spark, scratch_dir):
     assert plan.index("Join") < plan.index("Aggregate")
 
 
+def test_stay_days_are_counted_in_more_tasks_the_more_doses_there_are(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(spreading, "TASK_ROWS", 1)
+    st = Study(read_extracts(spark, _crowded(spark, scratch_dir)), persist=False)
+    assert "RepartitionByExpression [__p#" in (plan := st.stay_day_doses._jdf.queryExecution().optimizedPlan().toString())
+    assert "], 40" in plan
+
+
 def test_only_rows_of_repeated_keys_are_merged(spark, monkeypatch):
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (None, "c"), (None, "d"), (3, "e")], "id long, v string")
     merged = []
