@@ -2,7 +2,7 @@
 
 from tests.tables import D, T, adm, dem, write_extracts
 from wardline.operators import cleaning, spreading
-from wardline.plans import cohort, rates, series
+from wardline.plans import cohort, pathways, rates, series
 from wardline.plans.stages import Study, study_for
 from wardline.sources.extracts import read_extracts
 
@@ -79,6 +79,13 @@ def test_stay_days_are_counted_in_more_tasks_the_more_doses_there_are(spark, scr
     assert "], 40" in plan
 
 
+def test_courses_are_found_in_more_tasks_the_more_doses_there_are(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(spreading, "TASK_ROWS", 1)
+    courses = pathways.treatment_courses(spark, _crowded(spark, scratch_dir))
+    assert courses.rdd.getNumPartitions() == 40
+    assert [tuple(r) for r in courses.collect()] == [(10, "B", D(2020, 1, 6), D(2020, 1, 6), 1, 40, 1)]
+
+
 def test_only_rows_of_repeated_keys_are_merged(spark, monkeypatch):
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (None, "c"), (None, "d"), (3, "e")], "id long, v string")
     merged = []

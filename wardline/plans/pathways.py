@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardline import constants as K
 from wardline.functions.dates import date_of, epoch_micros
 from wardline.functions.numeric import ratio
+from wardline.operators.spreading import spread
 from wardline.plans.stages import StudyParams, study_for, with_stages
 
 READMISSION_DAYS = 30
@@ -85,11 +86,13 @@ def treatment_courses(spark: SparkSession, folder: str, params: StudyParams | No
     order.  A day less its rank among the days with a dose is the same
     throughout a run.
     """
-    doses = study_for(spark, folder, params).linkable_doses
+    st = study_for(spark, folder, params)
     drug_class = ["project_id", "drug_pharmaceutical_class_name"]
     # a code can have several class triples that share the pharmaceutical class
-    once = doses.where("start_date IS NOT NULL AND drug_pharmaceutical_class_name IS NOT NULL").select("admin_id", *drug_class, "start_date", "drug_code").distinct()
+    doses = st.linkable_doses.where("start_date IS NOT NULL AND drug_pharmaceutical_class_name IS NOT NULL").select("admin_id", *drug_class, "start_date", "drug_code")
+    once = spread(doses, st.recorded_doses, *drug_class, "start_date").distinct()
     daily = once.groupBy(*drug_class, "start_date", "drug_code").agg(F.count(F.lit(1)).alias("doses"))
+    daily = spread(daily, st.recorded_doses, *drug_class)
     run = F.date_sub("start_date", F.dense_rank().over(Window.partitionBy(*drug_class).orderBy("start_date")))
     courses = daily.withColumn("run", run).groupBy(*drug_class, "run").agg(
         F.min("start_date").alias("first_date"), F.max("start_date").alias("last_date"), F.sum("doses").alias("doses"), F.count_distinct("drug_code").alias("drugs")
